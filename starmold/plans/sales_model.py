@@ -178,11 +178,14 @@ def build_dimensions(raw: DataFrame) -> Dimensions:
     return Dimensions(retailer, region, state_paths, city, product, sales_method, rows)
 
 
-def build_fact(raw: DataFrame, dims: Dimensions, full_path: bool = False) -> DataFrame:
+def build_fact(raw: DataFrame, dims: Dimensions, full_path: bool = False,
+               numbered: bool = True) -> DataFrame:
     """Swap natural keys for surrogates and number rows 1..N in source order.
 
     Name-only state lookup (the default) can give several fact rows per raw
-    row; they are ordered by state_id after source order.
+    row; they are ordered by state_id after source order. ``numbered=False``
+    skips the numbering (and its shuffle) for consumers that only aggregate:
+    the rows are the same, without transaction_id.
     """
     require_columns(raw, MODEL_INPUT_COLUMNS, "raw sales layer")
     rows = dims.rows
@@ -215,13 +218,16 @@ def build_fact(raw: DataFrame, dims: Dimensions, full_path: bool = False) -> Dat
         .join(products, F.col("product").eqNullSafe(F.col("_p_name")), "left")
         .join(methods, F.col("sales_method").eqNullSafe(F.col("_m_name")), "left")
     )
-    numbered = number_in_order(keyed, ["source_file"], "source_row", ["state_id"], "transaction_id")
-    return numbered.select(*[F.col(c).cast(t).alias(c) for c, t in FACT_SCHEMA])
+    if not numbered:
+        return keyed.select(*[F.col(c).cast(t).alias(c) for c, t in FACT_SCHEMA[1:]])
+    ids = number_in_order(keyed, ["source_file"], "source_row", ["state_id"], "transaction_id")
+    return ids.select(*[F.col(c).cast(t).alias(c) for c, t in FACT_SCHEMA])
 
 
-def build_model(raw: DataFrame, full_path: bool = False) -> SalesModel:
+def build_model(raw: DataFrame, full_path: bool = False, numbered: bool = True) -> SalesModel:
+    """Dimensions and fact of one raw layer; ``numbered=False`` leaves out transaction_id."""
     dims = build_dimensions(raw)
-    fact = build_fact(raw, dims, full_path=full_path)
+    fact = build_fact(raw, dims, full_path=full_path, numbered=numbered)
     return SalesModel(
         retailer=dims.retailer, region=dims.region, state=dims.state, city=dims.city,
         product=dims.product, sales_method=dims.sales_method, fact=fact,
@@ -276,3 +282,84 @@ def fact_full_path_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table with states looked up by (state, region): one row per raw row."""
     raw = raw_sales(spark, tables_dir)
     return build_fact(raw, build_dimensions(raw), full_path=True)
+
+
+# Reference statement of the model in plain SQL (DuckDB dialect), over a view
+# named invoice_rows. Queries over the model append a final SELECT to it.
+SALES_MODEL_SQL = """
+WITH
+region_first AS (
+  SELECT region, source_file AS f, source_row AS r,
+         ROW_NUMBER() OVER (PARTITION BY region ORDER BY source_file, source_row) AS rn
+  FROM invoice_rows),
+region_dim AS (
+  SELECT region AS region_name, CAST(ROW_NUMBER() OVER (ORDER BY f, r) AS INTEGER) AS region_id
+  FROM region_first WHERE rn = 1),
+state_first AS (
+  SELECT state, region, source_file AS f, source_row AS r,
+         ROW_NUMBER() OVER (PARTITION BY state, region ORDER BY source_file, source_row) AS rn
+  FROM invoice_rows),
+state_path AS (
+  SELECT s.state AS state_name, s.region AS region_name, g.region_id,
+         CAST(ROW_NUMBER() OVER (ORDER BY s.f, s.r) AS INTEGER) AS state_id
+  FROM state_first s JOIN region_dim g ON s.region IS NOT DISTINCT FROM g.region_name
+  WHERE s.rn = 1),
+state_dim AS (SELECT state_name, region_id, state_id FROM state_path),
+city_first AS (
+  SELECT city, state, source_file AS f, source_row AS r,
+         ROW_NUMBER() OVER (PARTITION BY city, state ORDER BY source_file, source_row) AS rn
+  FROM invoice_rows),
+city_dim AS (
+  SELECT c.city AS city_name, s.state_id,
+         CAST(ROW_NUMBER() OVER (ORDER BY c.f, c.r, s.state_id) AS INTEGER) AS city_id
+  FROM city_first c JOIN state_dim s ON c.state IS NOT DISTINCT FROM s.state_name
+  WHERE c.rn = 1),
+product_first AS (
+  SELECT product, price_per_unit, source_file AS f, source_row AS r,
+         ROW_NUMBER() OVER (PARTITION BY product ORDER BY source_file, source_row) AS rn
+  FROM invoice_rows),
+product_dim AS (
+  SELECT product AS product_name, price_per_unit,
+         CAST(ROW_NUMBER() OVER (ORDER BY f, r) AS INTEGER) AS product_id
+  FROM product_first WHERE rn = 1),
+method_first AS (
+  SELECT sales_method, source_file AS f, source_row AS r,
+         ROW_NUMBER() OVER (PARTITION BY sales_method ORDER BY source_file, source_row) AS rn
+  FROM invoice_rows),
+sales_method_dim AS (
+  SELECT sales_method AS method_name,
+         CAST(ROW_NUMBER() OVER (ORDER BY f, r) AS INTEGER) AS sales_method_id
+  FROM method_first WHERE rn = 1),
+retailer_dim AS (
+  SELECT DISTINCT retailer_id, retailer AS retailer_name FROM invoice_rows),
+fact AS (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY i.source_file, i.source_row, s.state_id) AS BIGINT)
+           AS transaction_id,
+         i.retailer_id, i.invoice_date, c.city_id, p.product_id, i.units_sold, i.total_sales,
+         i.operating_profit, i.operating_margin, m.sales_method_id, s.region_id
+  FROM invoice_rows i
+  JOIN state_dim s ON i.state IS NOT DISTINCT FROM s.state_name
+  JOIN city_dim c ON i.city IS NOT DISTINCT FROM c.city_name AND c.state_id = s.state_id
+  JOIN product_dim p ON i.product IS NOT DISTINCT FROM p.product_name
+  JOIN sales_method_dim m ON i.sales_method IS NOT DISTINCT FROM m.method_name),
+full_path_fact AS (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY i.source_file, i.source_row) AS BIGINT)
+           AS transaction_id,
+         i.retailer_id, i.invoice_date, c.city_id, p.product_id, i.units_sold, i.total_sales,
+         i.operating_profit, i.operating_margin, m.sales_method_id, s.region_id
+  FROM invoice_rows i
+  JOIN state_path s ON i.state IS NOT DISTINCT FROM s.state_name
+                   AND i.region IS NOT DISTINCT FROM s.region_name
+  JOIN city_dim c ON i.city IS NOT DISTINCT FROM c.city_name AND c.state_id = s.state_id
+  JOIN product_dim p ON i.product IS NOT DISTINCT FROM p.product_name
+  JOIN sales_method_dim m ON i.sales_method IS NOT DISTINCT FROM m.method_name)
+"""
+
+REGION_DIMENSION_SQL = SALES_MODEL_SQL + "SELECT * FROM region_dim"
+STATE_DIMENSION_SQL = SALES_MODEL_SQL + "SELECT * FROM state_dim"
+CITY_DIMENSION_SQL = SALES_MODEL_SQL + "SELECT * FROM city_dim"
+PRODUCT_DIMENSION_SQL = SALES_MODEL_SQL + "SELECT * FROM product_dim"
+SALES_METHOD_DIMENSION_SQL = SALES_MODEL_SQL + "SELECT * FROM sales_method_dim"
+RETAILER_DIMENSION_SQL = SALES_MODEL_SQL + "SELECT * FROM retailer_dim"
+SALES_FACT_SQL = SALES_MODEL_SQL + "SELECT * FROM fact"
+FACT_FULL_PATH_LOOKUP_SQL = SALES_MODEL_SQL + "SELECT * FROM full_path_fact"
