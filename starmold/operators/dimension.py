@@ -5,11 +5,10 @@ member of its own, and lookups match NULL to NULL. A member's surrogate key is
 its dense rank by the position of its first row in source order, where source
 order is a (major, minor) pair such as (file path, row number).
 
-All member sets of a table are found in one scan: a GROUPING SETS aggregate
-takes the first minor position per (member, major) with a hash aggregate
-(partial aggregation runs before the shuffle, so a hot member costs no more
-than a cold one), and a second, much smaller aggregate picks the first
-(major, minor) per member.
+Each member set takes the first minor position per (member, major) with a
+hash aggregate (partial aggregation runs before the shuffle, so a hot member
+costs no more than a cold one), and a second, much smaller aggregate picks
+the first (major, minor) per member.
 """
 
 from __future__ import annotations
@@ -47,52 +46,38 @@ def first_seen_members(
     Output columns: ``_set`` (set name), every key column of every set (NULL
     where the column is not part of the row's set), every carried column (the
     value on the member's first row, NULL included), ``_first_major`` and
-    ``_first_minor``.
+    ``_first_minor``. Each set is one narrow aggregate (only its own columns
+    are read); the sets are unioned into one plan, so their stages run side
+    by side in one job.
     """
     key_cols: list[str] = []
-    for s in sets:
-        for k in s.keys:
-            if k not in key_cols:
-                key_cols.append(k)
     carry_cols: list[str] = []
     for s in sets:
-        for c in s.carry:
-            if c not in carry_cols:
-                carry_cols.append(c)
-    all_cols = [*key_cols, major]
-    gid_of: dict[str, int] = {}
+        key_cols += [k for k in s.keys if k not in key_cols]
+        carry_cols += [c for c in s.carry if c not in carry_cols]
+    types = dict(df.dtypes)
+    parts = []
     for s in sets:
-        grouped = set(s.keys) | {major}
-        gid = 0
-        for c in all_cols:
-            gid = (gid << 1) | (0 if c in grouped else 1)
-        gid_of[s.name] = gid
-    set_name = F.lit(None).cast("string")
-    for name, gid in gid_of.items():
-        set_name = F.when(F.col("_gid") == F.lit(gid), F.lit(name)).otherwise(set_name)
-
-    carried = [F.min_by(F.col(c), F.col(minor)).alias(c) for c in carry_cols]
-    per_major = (
-        df.groupingSets([[*s.keys, major] for s in sets], *all_cols)
-        .agg(F.min(minor).alias(FIRST_MINOR), *carried, F.grouping_id().alias("_gid"))
-        .withColumn(SET_COL, set_name)
-    )
-    first = F.min(F.struct(F.col(major), F.col(FIRST_MINOR), *[F.col(c) for c in carry_cols]))
-    return (
-        per_major.groupBy(SET_COL, *key_cols)
-        .agg(first.alias("_first"))
-        .select(
-            SET_COL,
-            *key_cols,
-            *[F.col(f"_first.{c}").alias(c) for c in carry_cols],
+        carried = [F.min_by(F.col(c), F.col(minor)).alias(c) for c in s.carry]
+        per_major = df.groupBy(*s.keys, major).agg(F.min(minor).alias(FIRST_MINOR), *carried)
+        first = F.min(F.struct(F.col(major), F.col(FIRST_MINOR), *[F.col(c) for c in s.carry]))
+        per_member = per_major.groupBy(*s.keys).agg(first.alias("_first"))
+        parts.append(per_member.select(
+            F.lit(s.name).alias(SET_COL),
+            *[(F.col(k) if k in s.keys else F.lit(None).cast(types[k])).alias(k) for k in key_cols],
+            *[(F.col(f"_first.{c}") if c in s.carry else F.lit(None).cast(types[c])).alias(c)
+              for c in carry_cols],
             F.col(f"_first.{major}").alias(FIRST_MAJOR),
             F.col(f"_first.{FIRST_MINOR}").alias(FIRST_MINOR),
-        )
-    )
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def number_members(members: DataFrame, name: str, ties: Sequence[str] = ()) -> tuple[DataFrame, int]:
-    """Dense key 1..n per ``_set`` by first position (then ``ties``), distributed."""
+    """Dense key 1..n per ``_set`` by first position (then ``ties``)."""
     numbered, rows = dense_sequence(
         members, [FIRST_MAJOR, FIRST_MINOR, *ties], name, group_by=[SET_COL]
     )

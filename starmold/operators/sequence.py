@@ -17,9 +17,10 @@ split into many chunks, so no task holds more than one chunk.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from starmold.session import checkpoint_dir
@@ -35,6 +36,17 @@ def _partitions(df: DataFrame, requested: int | None) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+SMALL_ROWS = 200_000
+
+
+def materialize(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` reliably and return it with its row count (observed while writing)."""
+    checkpoint_dir(df.sparkSession)
+    obs = Observation(f"rows-{uuid.uuid4().hex}")
+    saved = df.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    return saved, int(obs.get["rows"])
+
+
 def running_offset(
     df: DataFrame,
     order_by: Sequence[str],
@@ -42,33 +54,39 @@ def running_offset(
     weight: str | None = None,
     group_by: Sequence[str] = (),
     num_partitions: int | None = None,
+    small_rows: int = SMALL_ROWS,
 ) -> tuple[DataFrame, int]:
     """Add ``name``: the sum of ``weight`` (1 per row when None) over rows before
     this one in ``order_by`` order, within ``group_by``.
 
-    ``group_by`` + ``order_by`` must identify each row. Returns the checkpointed
-    result and its row count.
+    ``group_by`` + ``order_by`` must identify each row. The input is
+    checkpointed once; when it holds at most ``small_rows`` rows (a checked
+    bound) one window per group does the work, otherwise the rows are
+    range-partitioned and only per-partition totals meet in one task.
+    Returns the result and its row count.
     """
-    checkpoint_dir(df.sparkSession)
+    saved, rows = materialize(df)
     group_by = list(group_by)
-    keys = group_by + list(order_by)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    if rows <= small_rows:
+        before = Window.partitionBy(*group_by).orderBy(*order_by).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        return saved.withColumn(name, F.coalesce(F.sum(w).over(before), F.lit(0)).cast("long")), rows
+    keys = group_by + list(order_by)
     n = _partitions(df, num_partitions)
     ranged = (
-        df.withColumn("_w", w)
+        saved.withColumn("_w", w)
         .repartitionByRange(n, *keys)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    totals = ranged.groupBy("_pid", *group_by).agg(
-        F.sum("_w").alias("_pw"), F.count(F.lit(1)).alias("_pn")
-    )
+    totals = ranged.groupBy("_pid", *group_by).agg(F.sum("_w").alias("_pw"))
     before = Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1
     )
     pid_offsets = totals.withColumn("_po", F.coalesce(F.sum("_pw").over(before), F.lit(0)))
     collected = pid_offsets.collect()
-    rows = sum(r["_pn"] for r in collected)
     offsets = df.sparkSession.createDataFrame(
         [tuple(r[c] for c in ["_pid", *group_by, "_po"]) for r in collected],
         pid_offsets.select("_pid", *group_by, "_po").schema,
