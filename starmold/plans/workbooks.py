@@ -50,8 +50,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 def load_current(files: DataFrame, cells: DataFrame, schema: SheetSchema = SALES_SHEET) -> LoadResult:
     """Type the current drop of every path."""
-    current = current_drops(files)
-    return load_workbooks(current, cells, schema, drop_rows=current.count())
+    return load_workbooks(current_drops(files), cells, schema)
 
 
 def raw_rows(result: LoadResult) -> DataFrame:
@@ -201,7 +200,7 @@ def daily_refresh_history_of(files: DataFrame, cells: DataFrame,
     drops = _daily_drops(files).filter(
         F.col("next_day").isNull() | (F.col("next_day") > F.col("day"))
     )
-    result = load_workbooks(drops, cells, schema, drop_rows=drops.count())
+    result = load_workbooks(drops, cells, schema)
     loaded = result.files.filter(F.col("status") == "loaded").select("file_id")
     active = drops.join(loaded, "file_id", "inner").select("file_id", "day", "next_day")
     days = files.select(F.to_date("dropped_at").alias("day")).distinct()

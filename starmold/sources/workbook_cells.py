@@ -30,7 +30,7 @@ from starmold.functions.conform import (
     text_date,
     text_number,
 )
-from starmold.operators.sequence import broadcast_if_small
+from starmold.operators.sequence import broadcast_if_small, materialize
 
 DATA_SHEET = 1
 HEADER_ROW = 1
@@ -158,29 +158,36 @@ def target_column(conformed: Column, schema: SheetSchema) -> Column:
     return F.when(conformed.isin(*schema.required), conformed).otherwise(out)
 
 
-def _typed_value(kind: Column, text: Column, number: Column, date1904: Column, dtype: str):
-    """(canonical text of the typed value, cell is untypeable) for one target type."""
-    token = kind.isin("e", "z") | ((kind == "s") & text.isin(*NULL_TOKENS))
+def _parse_cells(cells: DataFrame) -> DataFrame:
+    """Add each cell's readings once: missing-value flag, rendered text, number and date."""
+    kind, text, number = F.col("kind"), F.col("text"), F.col("number")
     numeric_kind = kind.isin("n", "d", "b")
+    return (
+        cells.withColumn("_tok", kind.isin("e", "z") | ((kind == "s") & text.isin(*NULL_TOKENS)))
+        .withColumn("_txt", render_cell(kind, text, number, F.col("date1904")))
+        .withColumn("_num", F.when(kind == "s", text_number(text)).when(numeric_kind, number))
+        .withColumn("_dt", F.when(kind == "s", text_date(text))
+                    .when(numeric_kind, serial_to_date(number, F.col("date1904"))))
+    )
+
+
+def _typed_value(dtype: str):
+    """(canonical text of the typed value, cell is untypeable) for one target type,
+    over the readings added by :func:`_parse_cells`."""
+    tok, num, dt = F.col("_tok"), F.col("_num"), F.col("_dt")
     if dtype == "string":
-        value = F.when(~token, render_cell(kind, text, number, date1904))
-        return value, F.lit(False)
+        return F.when(~tok, F.col("_txt")), F.lit(False)
     if dtype in ("int", "double"):
-        parsed = F.when(kind == "s", text_number(text)).when(numeric_kind, number)
-        bad = (~token) & (
-            parsed.isNull() | F.isnan(parsed) | (F.abs(parsed) == F.lit(float("inf")))
-            | ((~fits_int32(parsed)) if dtype == "int" else F.lit(False))
-        )
+        unusable = num.isNull() | F.isnan(num) | (F.abs(num) == F.lit(float("inf")))
         if dtype == "int":
-            value = F.when(~token & ~bad, F.round(parsed, 0).cast("long").cast("string"))
+            unusable = unusable | ~fits_int32(num)
+            value = F.round(num, 0).cast("long").cast("string")
         else:
-            value = F.when(~token & ~bad, parsed.cast("string"))
-        return value, F.coalesce(bad, F.lit(False))
+            value = num.cast("string")
+        bad = ~tok & unusable
+        return F.when(~tok & ~unusable, value), bad
     if dtype == "date":
-        parsed = F.when(kind == "s", text_date(text)).when(numeric_kind, serial_to_date(number, date1904))
-        bad = (~token) & parsed.isNull()
-        value = F.when(~token & ~bad, F.date_format(parsed, "yyyy-MM-dd"))
-        return value, F.coalesce(bad, F.lit(False))
+        return F.when(~tok & dt.isNotNull(), F.date_format(dt, "yyyy-MM-dd")), ~tok & dt.isNull()
     raise ValueError(f"unsupported declared type {dtype}")
 
 
@@ -199,15 +206,15 @@ class LoadResult:
     rejected_cells: DataFrame  # file_id, row_no, col_no, column, kind, text
 
 
-def load_workbooks(drops: DataFrame, cells: DataFrame, schema: SheetSchema,
-                   drop_rows: int | None = None) -> LoadResult:
+def load_workbooks(drops: DataFrame, cells: DataFrame, schema: SheetSchema) -> LoadResult:
     """Type the first sheet of each given drop under ``schema``.
 
     A file is rejected, loading no rows, when it has no cells, lacks a required
-    column, or holds a cell that cannot take its column's type.
+    column, or holds a cell that cannot take its column's type. The per-file
+    status (one row per drop) is checkpointed once; the typed rows stay lazy
+    and are computed by whoever writes them.
     """
-    n = drop_rows if drop_rows is not None else drops.count()
-    meta = drops.select("file_id", "path", "dropped_at", "date1904")
+    meta, n = materialize(drops.select("file_id", "path", "dropped_at", "date1904"))
     in_scope = cells.select(*CELL_COLUMNS).join(
         broadcast_if_small(meta.select("file_id"), n), "file_id", "inner"
     )
@@ -218,8 +225,9 @@ def load_workbooks(drops: DataFrame, cells: DataFrame, schema: SheetSchema,
         "column", target_column(conform_header_col(F.col("header")), schema)
     ).filter(F.col("column").isNotNull())
     first_col = Window.partitionBy("file_id", "column").orderBy("col_no")
+    type_of = F.create_map(*[x for c in schema.columns for x in (F.lit(c), F.lit(schema.types[c]))])
     col_map = headers.withColumn("_k", F.row_number().over(first_col)).filter("_k = 1").select(
-        "file_id", "col_no", "column"
+        "file_id", "col_no", "column", type_of[F.col("column")].alias("_dtype")
     )
     present = col_map.groupBy("file_id").agg(F.collect_set("column").alias("_present"))
     missing = F.array_except(
@@ -231,11 +239,11 @@ def load_workbooks(drops: DataFrame, cells: DataFrame, schema: SheetSchema,
     )
     value: Column = F.lit(None).cast("string")
     bad: Column = F.lit(False)
-    for name, dtype in [(c, schema.types[c]) for c in schema.columns]:
-        v, b = _typed_value(F.col("kind"), F.col("text"), F.col("number"), F.col("date1904"), dtype)
-        value = F.when(F.col("column") == F.lit(name), v).otherwise(value)
-        bad = F.when(F.col("column") == F.lit(name), b).otherwise(bad)
-    typed = data.withColumn("_value", value).withColumn("_bad", bad)
+    for dtype in sorted(set(schema.types[c] for c in schema.columns)):
+        v, b = _typed_value(dtype)
+        value = F.when(F.col("_dtype") == F.lit(dtype), v).otherwise(value)
+        bad = F.when(F.col("_dtype") == F.lit(dtype), b).otherwise(bad)
+    typed = _parse_cells(data).withColumn("_value", value).withColumn("_bad", F.coalesce(bad, F.lit(False)))
 
     rejected_cells = typed.filter("_bad").select(
         "file_id", "row_no", "col_no", "column", "kind",
@@ -269,6 +277,7 @@ def load_workbooks(drops: DataFrame, cells: DataFrame, schema: SheetSchema,
         .select("file_id", "path", "dropped_at", "status", "reasons", "missing", "bad_cells",
                 "rows", "header_cells", "last_row")
     )
+    status, _ = materialize(status)
 
     loaded = status.filter(F.col("status") == "loaded").select("file_id", "path", "dropped_at", "last_row")
     frame = _row_frame(loaded)
