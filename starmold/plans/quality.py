@@ -554,3 +554,19 @@ NAME_VARIANT_GROUPS_SQL = " UNION ALL ".join(
     f"FROM invoice_rows WHERE {a} IS NOT NULL GROUP BY 2 HAVING COUNT(DISTINCT {a}) > 1"
     for a in NAME_ATTRIBUTES
 )
+
+
+def _profile_text(expr: str, dtype: str) -> str:
+    if dtype == "double":
+        return (f"CASE WHEN {expr} = floor({expr}) THEN CAST(CAST({expr} AS BIGINT) AS VARCHAR) "
+                f"ELSE CAST({expr} AS VARCHAR) END")
+    return f"CAST({expr} AS VARCHAR)"
+
+
+RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(COUNT(*) AS BIGINT) AS rows, "
+    f"CAST(COUNT(*) - COUNT({c}) AS BIGINT) AS nulls, CAST(COUNT(DISTINCT {c}) AS BIGINT) AS distinct_values, "
+    f"{_profile_text(f'MIN({c})', t)} AS min_value, {_profile_text(f'MAX({c})', t)} AS max_value "
+    f"FROM invoice_rows"
+    for c, t in RAW_SCHEMA
+)

@@ -484,3 +484,57 @@ SELECT path, CAST(COUNT(*) AS BIGINT) AS drops,
        list_sort(list_filter(list(file_id), lambda x: x <> arg_max(file_id, (dropped_at, file_id))))
          AS replaced_file_ids
 FROM workbook_files GROUP BY path"""
+
+_DECLARED_ROWS = ", ".join(
+    f"({i}, '{h}', '{c}')" for i, (h, c) in enumerate(SALES_SHEET.declared.items())
+)
+HEADER_DRIFT_REPORT_SQL = f"""
+WITH
+cur AS (
+  SELECT * FROM workbook_files
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY path ORDER BY dropped_at DESC, file_id DESC) = 1),
+books AS (
+  SELECT f.file_id, f.path FROM cur f
+  WHERE EXISTS (SELECT 1 FROM sheet_cells c WHERE c.file_id = f.file_id)),
+hdr AS (
+  SELECT c.file_id, c.col_no, c.text AS header,
+         CASE WHEN c.text = 'Operating Proft' THEN 'operating_profit'
+              ELSE replace(lower(trim(c.text)), ' ', '_') END AS conf
+  FROM sheet_cells c JOIN books b USING (file_id)
+  WHERE c.sheet_no = 1 AND c.row_no = 1 AND c.kind = 's' AND c.text IS NOT NULL),
+decl(pos, header, conf) AS (VALUES {_DECLARED_ROWS})
+SELECT b.file_id, b.path,
+  COALESCE((SELECT list_sort(list(d.conf)) FROM decl d
+            WHERE d.conf NOT IN (SELECT h.conf FROM hdr h WHERE h.file_id = b.file_id)), []) AS missing,
+  COALESCE((SELECT list_sort(list(h.header)) FROM hdr h
+            WHERE h.file_id = b.file_id AND h.conf NOT IN (SELECT conf FROM decl)), []) AS extra,
+  COALESCE((SELECT list_sort(list(h.header)) FROM hdr h JOIN decl d ON d.conf = h.conf
+            WHERE h.file_id = b.file_id AND h.header <> d.header), []) AS variant,
+  COALESCE((SELECT list(d.pos ORDER BY h.col_no) <> list_sort(list(d.pos)) FROM hdr h
+            JOIN decl d ON d.conf = h.conf WHERE h.file_id = b.file_id), FALSE) AS reordered
+FROM books b"""
+
+WORKBOOK_SCAN_SQL = """
+WITH
+cells AS (
+  SELECT c.*, f.date1904 FROM sheet_cells c JOIN workbook_files f USING (file_id) WHERE c.sheet_no = 1),
+rendered AS (
+  SELECT file_id, row_no, col_no, kind,
+         CASE WHEN kind IN ('s', 'e') THEN text
+              WHEN kind = 'n' AND number = floor(number) THEN CAST(CAST(number AS BIGINT) AS VARCHAR)
+              WHEN kind = 'n' THEN CAST(number AS VARCHAR)
+              WHEN kind = 'd' THEN CAST(CAST(CASE WHEN date1904 THEN DATE '1904-01-01'
+                   ELSE DATE '1899-12-30' END + CAST(floor(number) AS INTEGER) AS DATE) AS VARCHAR)
+              WHEN kind = 'b' THEN CASE WHEN number <> 0 THEN 'TRUE' ELSE 'FALSE' END END AS v
+  FROM cells WHERE kind <> 'z'),
+hdr AS (SELECT file_id, col_no, v AS header FROM rendered WHERE row_no = 1 AND v IS NOT NULL),
+last AS (SELECT file_id, MAX(row_no) AS last_row FROM rendered WHERE row_no > 1 GROUP BY file_id),
+frame AS (
+  SELECT l.file_id, r.row_no FROM last l,
+  LATERAL (SELECT unnest(generate_series(2, l.last_row)) AS row_no) r),
+vals AS (
+  SELECT r.file_id, r.row_no, map_from_entries(list({'key': h.header, 'value': r.v})) AS cells
+  FROM rendered r JOIN hdr h ON h.file_id = r.file_id AND h.col_no = r.col_no
+  WHERE r.row_no > 1 AND r.v IS NOT NULL GROUP BY r.file_id, r.row_no)
+SELECT f.file_id, CAST(f.row_no AS INTEGER) AS source_row, COALESCE(v.cells, MAP {}) AS cells
+FROM frame f LEFT JOIN vals v ON v.file_id = f.file_id AND v.row_no = f.row_no"""

@@ -13,7 +13,7 @@ QUERIES = [
     "duplicate_source_rows", "state_region_fanout", "revenue_conservation_check",
     "retailer_id_conflicts", "city_name_collisions", "name_variant_groups", "product_name_typos",
     "product_price_history", "referential_integrity_check", "null_member_report",
-    "sales_arithmetic_check", "raw_table_scan",
+    "sales_arithmetic_check", "raw_table_scan", "raw_column_profile",
 ]
 
 
