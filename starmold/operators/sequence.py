@@ -72,7 +72,10 @@ def running_offset(
         before = Window.partitionBy(*group_by).orderBy(*order_by).rowsBetween(
             Window.unboundedPreceding, -1
         )
-        return saved.withColumn(name, F.coalesce(F.sum(w).over(before), F.lit(0)).cast("long")), rows
+        numbered, _ = materialize(
+            saved.withColumn(name, F.coalesce(F.sum(w).over(before), F.lit(0)).cast("long"))
+        )
+        return numbered, rows
     keys = group_by + list(order_by)
     n = _partitions(df, num_partitions)
     ranged = (

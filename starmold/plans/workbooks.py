@@ -19,6 +19,7 @@ from starmold.plans.sales_model import (
     MODEL_TABLES,
     RAW_COLUMNS,
     RAW_SCHEMA,
+    SALES_MODEL_SQL,
     SalesModel,
     build_model,
 )
@@ -538,3 +539,31 @@ vals AS (
   WHERE r.row_no > 1 AND r.v IS NOT NULL GROUP BY r.file_id, r.row_no)
 SELECT f.file_id, CAST(f.row_no AS INTEGER) AS source_row, COALESCE(v.cells, MAP {}) AS cells
 FROM frame f LEFT JOIN vals v ON v.file_id = f.file_id AND v.row_no = f.row_no"""
+
+# The model statement over the loaded rows instead of the stored raw layer.
+_MODEL_OVER_LOAD = SALES_MODEL_SQL.replace("invoice_rows", "load_rows").strip()
+assert _MODEL_OVER_LOAD.startswith("WITH")
+FULL_REFRESH_SQL = WORKBOOK_LOAD_CTES_SQL.rstrip() + ",\n" + _MODEL_OVER_LOAD[len("WITH"):] + "\nSELECT * FROM fact"
+
+RAW_UPSERT_BY_PATH_SQL = WORKBOOK_LOAD_CTES_SQL + f"""
+SELECT {_RAW_SELECT} FROM invoice_rows
+WHERE source_file NOT IN (SELECT path FROM loaded)
+UNION ALL
+SELECT {_RAW_SELECT} FROM load_rows"""
+
+_TABLE_COLUMNS = {"retailer": 2, "region": 2, "state": 3, "city": 3, "product": 3, "sales_method": 2,
+                  "sales_transaction": 11}
+_TABLE_VIEWS = {"retailer": "retailer_dim", "region": "region_dim", "state": "state_dim", "city": "city_dim",
+                "product": "product_dim", "sales_method": "sales_method_dim", "sales_transaction": "fact"}
+LOAD_AUDIT_SQL = WORKBOOK_LOAD_CTES_SQL.rstrip() + ",\n" + _MODEL_OVER_LOAD[len("WITH"):] + """
+SELECT 'load' AS stage, path AS name,
+       CAST(CASE WHEN len(reasons) = 0 THEN COALESCE(last_row - 1, 0) ELSE 0 END AS BIGINT) AS rows_read,
+       CAST(header_cells AS INTEGER) AS columns_read,
+       CAST(CASE WHEN len(reasons) = 0 THEN COALESCE(last_row - 1, 0) ELSE 0 END AS BIGINT) AS rows_written,
+       CASE WHEN len(reasons) = 0 THEN 'loaded' ELSE 'rejected' END AS status
+FROM status
+""" + "".join(
+    f"UNION ALL SELECT 'publish', '{t}', (SELECT COUNT(*) FROM load_rows), {n}, "
+    f"(SELECT COUNT(*) FROM {_TABLE_VIEWS[t]}), 'published'\n"
+    for t, n in _TABLE_COLUMNS.items()
+)

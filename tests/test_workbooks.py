@@ -9,7 +9,8 @@ from starmold.plans import workbooks
 from tests.oracle import assert_same_rows
 
 QUERIES = ["workbook_load", "rejected_cells", "rejected_workbooks", "late_invoice_rows",
-           "file_arrival_catalog", "header_drift_report", "workbook_scan"]
+           "file_arrival_catalog", "header_drift_report", "workbook_scan", "full_refresh",
+           "raw_upsert_by_path", "load_audit"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
