@@ -141,10 +141,28 @@ def _model_as_of(spark: SparkSession, warehouse: Warehouse, batch_id: int) -> Mo
     return ModelTables(*[table(n) for n in names])
 
 
+def _newer_than_applied(spark: SparkSession, drops: DataFrame, warehouse: Warehouse,
+                        batch_id: int) -> DataFrame:
+    """Drops of this batch that are newer than every drop already applied at their path."""
+    latest = _latest_per_path(drops)
+    applied = _read_or_none(spark, warehouse.path("processed", "_applied_drops"))
+    if applied is None:
+        return latest
+    seen = applied.filter(F.col("batch") < F.lit(batch_id)).groupBy(F.col("path").alias("_p")).agg(
+        F.max(F.struct("dropped_at", "file_id")).alias("_last"))
+    newer = F.col("_last").isNull() | (F.struct("dropped_at", "file_id") > F.col("_last"))
+    return latest.join(seen, F.col("path") == F.col("_p"), "left").filter(newer).drop("_p", "_last")
+
+
 def refresh_batch(spark: SparkSession, drops: DataFrame, cells: DataFrame, warehouse: Warehouse,
                   batch_id: int) -> None:
-    """Apply one batch of drops to the published model, written under its batch id."""
-    rows = load_workbooks(_latest_per_path(drops), cells, SALES_SHEET).rows
+    """Apply one batch of drops to the published model, written under its batch id.
+
+    A drop not newer than one already applied at its path is skipped, so a
+    late-arriving older drop never reaches the model.
+    """
+    todo = _newer_than_applied(spark, drops, warehouse, batch_id)
+    rows = load_workbooks(todo, cells, SALES_SHEET).rows
     inc = model_increment(_model_as_of(spark, warehouse, batch_id), rows)
     for name, df in [("retailer", inc.retailer), ("region", inc.region), ("state", inc.state),
                      ("city", inc.city), ("product", inc.product), ("sales_method", inc.sales_method),
@@ -152,6 +170,9 @@ def refresh_batch(spark: SparkSession, drops: DataFrame, cells: DataFrame, wareh
         (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(warehouse.path("processed", name)))
+    (todo.select("file_id", "path", "dropped_at").withColumn("batch", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+     .parquet(warehouse.path("processed", "_applied_drops")))
 
 
 def publish_base_for_stream(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -> None:

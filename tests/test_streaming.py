@@ -89,3 +89,26 @@ def test_arrival_ingest_restarts_without_loss_or_double_loads(spark, medium_dir,
     assert_same_rows(arrival.current_raw_layer(spark, log), medium_dir, workbooks.WORKBOOK_LOAD_SQL)
     logged = spark.read.parquet(f"{log}/files")
     assert logged.count() == logged.select("file_id").distinct().count() == len(ids)
+
+
+def test_model_refresh_stream_equals_incremental_update(spark, medium_dir, tmp_path):
+    from starmold.plans import incremental
+    from starmold.plans.publish import Warehouse
+
+    files = spark.read.parquet(f"{medium_dir}/workbook_files.parquet")
+    cells = spark.read.parquet(f"{medium_dir}/sheet_cells.parquet")
+    raw = spark.read.parquet(f"{medium_dir}/invoice_rows.parquet")
+    ids = [r.file_id for r in files.orderBy("dropped_at", "file_id").select("file_id").collect()]
+    staged, landing = _landing(spark, tmp_path, files, [F.col("file_id") == i for i in ids], "drop")
+    wh = Warehouse(str(tmp_path / "wh"))
+    arrival.publish_base_for_stream(spark, raw, wh)
+    ckpt = str(tmp_path / "ckpt")
+    for p in staged[:1]:
+        _land(p, landing)
+    arrival.run_model_refresh(raw_streams.stream_folder(spark, landing, files.schema, 1), cells, wh, ckpt)
+    for p in staged[1:]:
+        _land(p, landing)
+    arrival.run_model_refresh(raw_streams.stream_folder(spark, landing, files.schema, 1), cells, wh, ckpt)
+    streamed = spark.read.parquet(wh.path("processed", "sales_transaction")).drop("batch")
+    expected = incremental.incremental_model_update(spark, medium_dir)
+    assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
