@@ -159,15 +159,18 @@ def target_column(conformed: Column, schema: SheetSchema) -> Column:
 
 
 def _parse_cells(cells: DataFrame) -> DataFrame:
-    """Add each cell's readings once: missing-value flag, rendered text, number and date."""
-    kind, text, number = F.col("kind"), F.col("text"), F.col("number")
+    """Add each cell's readings once: missing-value flag, and only the reading its
+    column's type needs (rendered text, number or date)."""
+    kind, text, number, dtype = F.col("kind"), F.col("text"), F.col("number"), F.col("_dtype")
     numeric_kind = kind.isin("n", "d", "b")
     return (
         cells.withColumn("_tok", kind.isin("e", "z") | ((kind == "s") & text.isin(*NULL_TOKENS)))
-        .withColumn("_txt", render_cell(kind, text, number, F.col("date1904")))
-        .withColumn("_num", F.when(kind == "s", text_number(text)).when(numeric_kind, number))
-        .withColumn("_dt", F.when(kind == "s", text_date(text))
-                    .when(numeric_kind, serial_to_date(number, F.col("date1904"))))
+        .withColumn("_txt", F.when(dtype == "string", render_cell(kind, text, number, F.col("date1904"))))
+        .withColumn("_num", F.when(dtype.isin("int", "double"),
+                                   F.when(kind == "s", text_number(text)).when(numeric_kind, number)))
+        .withColumn("_dt", F.when(dtype == "date",
+                                  F.when(kind == "s", text_date(text))
+                                  .when(numeric_kind, serial_to_date(number, F.col("date1904")))))
     )
 
 
