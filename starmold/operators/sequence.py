@@ -133,16 +133,21 @@ def number_in_order(
     ties: Sequence[str],
     name: str,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    count_source: DataFrame | None = None,
 ) -> DataFrame:
     """Number every row 1..N, gapless, in (major..., minor, ties...) order.
 
     ``minor`` must be an integer column; rows sharing (major, minor) are told
     apart by ``ties``. Works for any table size and any skew in ``major``.
+    ``count_source``, when given, must hold the same (major, minor) rows as
+    ``df`` with fewer columns; chunk sizes are counted from it, so the
+    counting pass reads only what it needs.
     """
     chunk: Column = F.floor(F.col(minor) / F.lit(chunk_rows))
     tagged = df.withColumn("_chunk", chunk)
     chunk_cols = [*major, "_chunk"]
-    counts = tagged.groupBy(*chunk_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    source = (count_source if count_source is not None else df).withColumn("_chunk", chunk)
+    counts = source.groupBy(*chunk_cols).agg(F.count(F.lit(1)).alias("_rows"))
     offsets, chunks = running_offset(counts, chunk_cols, "_offset", weight="_rows")
     renamed = [f"_k{i}" for i in range(len(chunk_cols))]
     offsets = broadcast_if_small(

@@ -220,7 +220,9 @@ def build_fact(raw: DataFrame, dims: Dimensions, full_path: bool = False,
     )
     if not numbered:
         return keyed.select(*[F.col(c).cast(t).alias(c) for c, t in FACT_SCHEMA[1:]])
-    ids = number_in_order(keyed, ["source_file"], "source_row", ["state_id"], "transaction_id")
+    fanned = src.select("source_file", "source_row", "state", "region").join(states, state_on, "left")
+    ids = number_in_order(keyed, ["source_file"], "source_row", ["state_id"], "transaction_id",
+                          count_source=fanned.select("source_file", "source_row"))
     return ids.select(*[F.col(c).cast(t).alias(c) for c, t in FACT_SCHEMA])
 
 
