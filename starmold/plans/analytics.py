@@ -107,5 +107,5 @@ def row_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next three months of revenue per region from the monthly history of the fact."""
-    model = _model(spark, tables_dir)
+    model = _model(spark, tables_dir, ("region_id",))
     return monthly_revenue_forecast_of(model.fact, model.region)

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from starmold.plans.sales_model import SALES_MODEL_SQL, SalesModel, build_model, raw_sales
 
 
-def _model(spark: SparkSession, tables_dir: str) -> SalesModel:
-    return build_model(raw_sales(spark, tables_dir), numbered=False)
+def _model(spark: SparkSession, tables_dir: str, keys=(), dimensions=()) -> SalesModel:
+    """The parts of the model a measure reads: the fact without transaction_id,
+    with only the listed foreign keys, and the listed dimensions."""
+    return build_model(raw_sales(spark, tables_dir), numbered=False, keys=keys, dimensions=dimensions)
 
 
 def _orders() -> Column:
@@ -313,12 +315,12 @@ def avg_units_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_sales_method(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales method with the most orders."""
-    return best_sales_method_of(_model(spark, tables_dir))
+    return best_sales_method_of(_model(spark, tables_dir, ("sales_method_id",)))
 
 
 def dashboard_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four headline metrics in one row."""
-    return dashboard_metrics_of(_model(spark, tables_dir))
+    return dashboard_metrics_of(_model(spark, tables_dir, ("sales_method_id",)))
 
 
 def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,22 +330,22 @@ def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per region through the fact's region key."""
-    return sales_by_region_of(_model(spark, tables_dir))
+    return sales_by_region_of(_model(spark, tables_dir, ("region_id",)))
 
 
 def top_products_by_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five products with the highest revenue."""
-    return top_products_by_sales_of(_model(spark, tables_dir))
+    return top_products_by_sales_of(_model(spark, tables_dir, ("product_id",)))
 
 
 def revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and orders per state row reached through the fact's city."""
-    return revenue_by_state_of(_model(spark, tables_dir))
+    return revenue_by_state_of(_model(spark, tables_dir, ("city_id",)))
 
 
 def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, orders and units per city key."""
-    return revenue_by_city_of(_model(spark, tables_dir))
+    return revenue_by_city_of(_model(spark, tables_dir, ("city_id",)))
 
 
 def revenue_by_retailer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,17 +355,17 @@ def revenue_by_retailer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_by_retailer_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue per retailer table row, joined on the id."""
-    return revenue_by_retailer_name_of(_model(spark, tables_dir))
+    return revenue_by_retailer_name_of(_model(spark, tables_dir, (), ("retailer",)))
 
 
 def monthly_revenue_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and orders per month and sales method."""
-    return monthly_revenue_by_method_of(_model(spark, tables_dir))
+    return monthly_revenue_by_method_of(_model(spark, tables_dir, ("sales_method_id",)))
 
 
 def top_products_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three highest-revenue products within each region."""
-    return top_products_per_region_of(_model(spark, tables_dir))
+    return top_products_per_region_of(_model(spark, tables_dir, ("region_id", "product_id")))
 
 
 def revenue_yoy_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,22 +375,22 @@ def revenue_yoy_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative revenue per region, month by month."""
-    return running_revenue_by_month_of(_model(spark, tables_dir))
+    return running_revenue_by_month_of(_model(spark, tables_dir, ("region_id",)))
 
 
 def margin_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average margin, profit and revenue per product."""
-    return margin_by_product_of(_model(spark, tables_dir))
+    return margin_by_product_of(_model(spark, tables_dir, ("product_id",)))
 
 
 def revenue_rollup_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue at city, state, region and total level in one result."""
-    return revenue_rollup_geography_of(_model(spark, tables_dir))
+    return revenue_rollup_geography_of(_model(spark, tables_dir, ("region_id", "city_id")))
 
 
 def units_by_product_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and orders per product and month."""
-    return units_by_product_month_of(_model(spark, tables_dir))
+    return units_by_product_month_of(_model(spark, tables_dir, ("product_id",)))
 
 
 # Reference statements (DuckDB dialect) over the model SQL ----------------------

@@ -370,13 +370,13 @@ def duplicate_source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_region_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """States under several regions and what the name-only lookup adds."""
     raw = raw_sales(spark, tables_dir)
-    return state_region_fanout_of(raw, build_model(raw, numbered=False))
+    return state_region_fanout_of(raw, build_model(raw, numbered=False, keys=("city_id",), dimensions=()))
 
 
 def revenue_conservation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and revenue per state: raw layer against fact."""
     raw = raw_sales(spark, tables_dir)
-    return revenue_conservation_check_of(raw, build_model(raw, numbered=False))
+    return revenue_conservation_check_of(raw, build_model(raw, numbered=False, keys=("city_id",), dimensions=()))
 
 
 def retailer_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

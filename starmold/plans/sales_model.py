@@ -127,65 +127,97 @@ class Dimensions:
     rows: int
 
     @property
-    def state(self) -> DataFrame:
+    def state(self) -> DataFrame | None:
+        if self.state_paths is None:
+            return None
         return self.state_paths.select("state_name", "region_id", "state_id")
 
 
-def build_dimensions(raw: DataFrame) -> Dimensions:
-    """All six dimensions from one scan of the raw layer."""
-    require_columns(raw, MODEL_INPUT_COLUMNS, "raw sales layer")
-    members = first_seen_members(raw.select(*MODEL_INPUT_COLUMNS), MEMBER_SETS)
-    numbered, rows = number_members(members, "_id")
+ALL_DIMENSIONS = ("retailer", "region", "state", "city", "product", "sales_method")
+# Dimensions another one is built from.
+DIMENSION_PARENTS = {"state": ("region",), "city": ("state",)}
+# Fact key columns and the dimension each one is looked up in.
+FACT_KEYS = {"city_id": "city", "product_id": "product", "sales_method_id": "sales_method",
+             "region_id": "state"}
 
-    region = member_frame(numbered, "region", {"region": "region_name", "_id": "region_id"})
-    small_region = broadcast_if_small(region, rows)
-    state_members = member_frame(
-        numbered, "state",
-        {"state": "state_name", "region": "region_name", "_id": "state_id",
-         FIRST_MAJOR: FIRST_MAJOR, FIRST_MINOR: FIRST_MINOR},
-    )
-    state_paths = state_members.join(
-        small_region, state_members["region_name"].eqNullSafe(small_region["region_name"]), "left"
-    ).select(
-        state_members["state_name"], state_members["region_name"], small_region["region_id"],
-        state_members["state_id"],
-    )
-    small_states = broadcast_if_small(state_paths, rows)
 
-    city_pairs = member_frame(
-        numbered, "city",
-        {"city": "city_name", "state": "state_key", FIRST_MAJOR: FIRST_MAJOR,
-         FIRST_MINOR: FIRST_MINOR},
-    )
-    city_fanned = city_pairs.join(
-        small_states, city_pairs["state_key"].eqNullSafe(small_states["state_name"]), "inner"
-    ).select(
-        "city_name", small_states["state_id"], FIRST_MAJOR, FIRST_MINOR,
-    )
-    city_numbered, _ = dense_sequence(city_fanned, [FIRST_MAJOR, FIRST_MINOR, "state_id"], "city_id")
-    city = city_numbered.select("city_name", "state_id", F.col("city_id").cast("int").alias("city_id"))
+def _with_parents(names) -> set[str]:
+    wanted = set(names)
+    todo = list(wanted)
+    while todo:
+        for parent in DIMENSION_PARENTS.get(todo.pop(), ()):
+            if parent not in wanted:
+                wanted.add(parent)
+                todo.append(parent)
+    return wanted
 
-    product = member_frame(
-        numbered, "product",
-        {"product": "product_name", "price_per_unit": "price_per_unit", "_id": "product_id"},
-    )
-    sales_method = member_frame(
-        numbered, "sales_method", {"sales_method": "method_name", "_id": "sales_method_id"}
-    )
-    retailer = member_frame(
-        numbered, "retailer", {"retailer_id": "retailer_id", "retailer": "retailer_name"}
-    )
+
+def build_dimensions(raw: DataFrame, only=ALL_DIMENSIONS) -> Dimensions:
+    """Dimensions from one pass over the raw layer; ``only`` limits which are built
+    (their parents are built too). Dimensions not built are None."""
+    require_columns(raw, MODEL_INPUT_COLUMNS, "raw sales layer")
+    wanted = _with_parents(only)
+    sets = [m for m in MEMBER_SETS if m.name in wanted]
+    needed = sorted({c for m in sets for c in (*m.keys, *m.carry)} | {"source_file", "source_row"})
+    members = first_seen_members(raw.select(*needed), sets)
+    numbered, rows = number_members(members, "_id")
+
+    region = state_paths = city = product = sales_method = retailer = None
+    if "region" in wanted:
+        region = member_frame(numbered, "region", {"region": "region_name", "_id": "region_id"})
+    if "state" in wanted:
+        small_region = broadcast_if_small(region, rows)
+        state_members = member_frame(
+            numbered, "state",
+            {"state": "state_name", "region": "region_name", "_id": "state_id",
+             FIRST_MAJOR: FIRST_MAJOR, FIRST_MINOR: FIRST_MINOR},
+        )
+        state_paths = state_members.join(
+            small_region, state_members["region_name"].eqNullSafe(small_region["region_name"]), "left"
+        ).select(
+            state_members["state_name"], state_members["region_name"], small_region["region_id"],
+            state_members["state_id"],
+        )
+    if "city" in wanted:
+        small_states = broadcast_if_small(state_paths, rows)
+        city_pairs = member_frame(
+            numbered, "city",
+            {"city": "city_name", "state": "state_key", FIRST_MAJOR: FIRST_MAJOR,
+             FIRST_MINOR: FIRST_MINOR},
+        )
+        city_fanned = city_pairs.join(
+            small_states, city_pairs["state_key"].eqNullSafe(small_states["state_name"]), "inner"
+        ).select(
+            "city_name", small_states["state_id"], FIRST_MAJOR, FIRST_MINOR,
+        )
+        city_numbered, _ = dense_sequence(city_fanned, [FIRST_MAJOR, FIRST_MINOR, "state_id"], "city_id")
+        city = city_numbered.select("city_name", "state_id", F.col("city_id").cast("int").alias("city_id"))
+    if "product" in wanted:
+        product = member_frame(
+            numbered, "product",
+            {"product": "product_name", "price_per_unit": "price_per_unit", "_id": "product_id"},
+        )
+    if "sales_method" in wanted:
+        sales_method = member_frame(
+            numbered, "sales_method", {"sales_method": "method_name", "_id": "sales_method_id"}
+        )
+    if "retailer" in wanted:
+        retailer = member_frame(
+            numbered, "retailer", {"retailer_id": "retailer_id", "retailer": "retailer_name"}
+        )
     return Dimensions(retailer, region, state_paths, city, product, sales_method, rows)
 
 
 def build_fact(raw: DataFrame, dims: Dimensions, full_path: bool = False,
-               numbered: bool = True) -> DataFrame:
+               numbered: bool = True, keys=tuple(FACT_KEYS)) -> DataFrame:
     """Swap natural keys for surrogates and number rows 1..N in source order.
 
     Name-only state lookup (the default) can give several fact rows per raw
     row; they are ordered by state_id after source order. ``numbered=False``
     skips the numbering (and its shuffle) for consumers that only aggregate:
-    the rows are the same, without transaction_id.
+    the rows are the same, without transaction_id. ``keys`` limits which
+    foreign keys are looked up; the state lookup always runs, since it
+    decides how many fact rows each raw row gives.
     """
     require_columns(raw, MODEL_INPUT_COLUMNS, "raw sales layer")
     rows = dims.rows
@@ -196,43 +228,51 @@ def build_fact(raw: DataFrame, dims: Dimensions, full_path: bool = False,
         ),
         rows,
     )
-    cities = broadcast_if_small(
-        dims.city.select(F.col("city_name").alias("_c_name"), F.col("state_id").alias("_c_state"),
-                         "city_id"),
-        rows,
-    )
-    products = broadcast_if_small(
-        dims.product.select(F.col("product_name").alias("_p_name"), "product_id"), rows
-    )
-    methods = broadcast_if_small(
-        dims.sales_method.select(F.col("method_name").alias("_m_name"), "sales_method_id"), rows
-    )
     src = raw.select(*MODEL_INPUT_COLUMNS)
     state_on = F.col("state").eqNullSafe(F.col("_s_name"))
     if full_path:
         state_on = state_on & F.col("region").eqNullSafe(F.col("_s_region"))
-    keyed = (
-        src.join(states, state_on, "left")
-        .join(cities, F.col("city").eqNullSafe(F.col("_c_name"))
-              & F.col("state_id").eqNullSafe(F.col("_c_state")), "left")
-        .join(products, F.col("product").eqNullSafe(F.col("_p_name")), "left")
-        .join(methods, F.col("sales_method").eqNullSafe(F.col("_m_name")), "left")
-    )
+    keyed = src.join(states, state_on, "left")
+    if "city_id" in keys:
+        cities = broadcast_if_small(
+            dims.city.select(F.col("city_name").alias("_c_name"), F.col("state_id").alias("_c_state"),
+                             "city_id"),
+            rows,
+        )
+        keyed = keyed.join(cities, F.col("city").eqNullSafe(F.col("_c_name"))
+                           & F.col("state_id").eqNullSafe(F.col("_c_state")), "left")
+    if "product_id" in keys:
+        products = broadcast_if_small(
+            dims.product.select(F.col("product_name").alias("_p_name"), "product_id"), rows
+        )
+        keyed = keyed.join(products, F.col("product").eqNullSafe(F.col("_p_name")), "left")
+    if "sales_method_id" in keys:
+        methods = broadcast_if_small(
+            dims.sales_method.select(F.col("method_name").alias("_m_name"), "sales_method_id"), rows
+        )
+        keyed = keyed.join(methods, F.col("sales_method").eqNullSafe(F.col("_m_name")), "left")
+    present = [(c, t) for c, t in FACT_SCHEMA[1:] if c not in FACT_KEYS or c in keys]
     if not numbered:
-        return keyed.select(*[F.col(c).cast(t).alias(c) for c, t in FACT_SCHEMA[1:]])
+        return keyed.select(*[F.col(c).cast(t).alias(c) for c, t in present])
     fanned = src.select("source_file", "source_row", "state", "region").join(states, state_on, "left")
     ids = number_in_order(keyed, ["source_file"], "source_row", ["state_id"], "transaction_id",
                           count_source=fanned.select("source_file", "source_row"))
-    return ids.select(*[F.col(c).cast(t).alias(c) for c, t in FACT_SCHEMA])
+    return ids.select(*[F.col(c).cast(t).alias(c) for c, t in [FACT_SCHEMA[0], *present]])
 
 
-def build_model(raw: DataFrame, full_path: bool = False, numbered: bool = True) -> SalesModel:
-    """Dimensions and fact of one raw layer; ``numbered=False`` leaves out transaction_id."""
-    dims = build_dimensions(raw)
-    fact = build_fact(raw, dims, full_path=full_path, numbered=numbered)
+def build_model(raw: DataFrame, full_path: bool = False, numbered: bool = True,
+                keys=tuple(FACT_KEYS), dimensions=ALL_DIMENSIONS) -> SalesModel:
+    """Dimensions and fact of one raw layer; ``numbered=False`` leaves out transaction_id.
+
+    ``keys`` and ``dimensions`` restrict the build to what a consumer reads;
+    the defaults build the whole model.
+    """
+    needed = set(dimensions) | {FACT_KEYS[k] for k in keys} | {"state"}
+    dims = build_dimensions(raw, only=tuple(needed))
+    fact = build_fact(raw, dims, full_path=full_path, numbered=numbered, keys=keys)
     return SalesModel(
-        retailer=dims.retailer, region=dims.region, state=dims.state, city=dims.city,
-        product=dims.product, sales_method=dims.sales_method, fact=fact,
+        retailer=dims.retailer, region=dims.region, state=dims.state if dims.state_paths is not None else None,
+        city=dims.city, product=dims.product, sales_method=dims.sales_method, fact=fact,
         state_paths=dims.state_paths, dimension_rows=dims.rows,
     )
 
