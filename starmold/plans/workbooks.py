@@ -26,8 +26,6 @@ from starmold.plans.sales_model import (
 from starmold.session import scratch_path
 from starmold.sources.tables import read_table
 from starmold.sources.workbook_cells import (
-    DATA_SHEET,
-    HEADER_ROW,
     LoadResult,
     SheetSchema,
     current_drops,
