@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from starmold.session import checkpoint_dir
 
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Assumed width of variable-length values when estimating a broadcast's size.
+VARIABLE_WIDTH_BYTES = 64
 DEFAULT_CHUNK_ROWS = 100_000
 
 
@@ -121,9 +123,21 @@ def dense_sequence(
     return result.withColumn(name, (F.col("_before") + 1)).drop("_before"), rows
 
 
-def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the row count is known to be below ``limit``."""
-    return F.broadcast(df) if rows <= limit else df
+# Widths of fixed-size column types, in bytes.
+FIXED_WIDTH_BYTES = {"byte": 1, "boolean": 1, "short": 2, "integer": 4, "float": 4, "date": 4,
+                     "long": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8}
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A row's size from its schema: fixed widths, and a set width for strings and nested values."""
+    return 16 + sum(FIXED_WIDTH_BYTES.get(f.dataType.typeName(), VARIABLE_WIDTH_BYTES)
+                    for f in df.schema.fields)
+
+
+def broadcast_if_small(df: DataFrame, rows: int, limit_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast only when ``rows`` (a counted bound) times the row size fits ``limit_bytes``;
+    otherwise leave the join to a shuffle (and to adaptive execution)."""
+    return F.broadcast(df) if rows * estimated_row_bytes(df) <= limit_bytes else df
 
 
 def number_in_order(
