@@ -395,7 +395,7 @@ typ AS (
                           + CAST(floor(c.number) AS INTEGER) AS DATE) END AS dt
   FROM cells c JOIN colmap m ON m.file_id = c.file_id AND m.col_no = c.col_no
   WHERE c.row_no > 1 AND c.kind <> 'z'),
-judged AS (
+checked AS (
   SELECT *,
          CASE WHEN tok THEN FALSE
               WHEN col IN ({_INT_COLS}) THEN num IS NULL OR abs(round(num)) > 2147483647
@@ -409,7 +409,7 @@ bad_cells AS (
          CASE WHEN kind IN ('s', 'e') THEN text
               WHEN number = floor(number) THEN CAST(CAST(number AS BIGINT) AS VARCHAR)
               ELSE CAST(number AS VARCHAR) END AS text
-  FROM judged WHERE bad),
+  FROM checked WHERE bad),
 stats AS (
   SELECT f.file_id, f.path, f.dropped_at,
          (SELECT COUNT(*) FROM sheet_cells s WHERE s.file_id = f.file_id) AS n_cells,
@@ -444,7 +444,7 @@ vals AS (
                    ELSE DATE '1899-12-30' END + CAST(floor(number) AS INTEGER) AS DATE) AS VARCHAR)
               WHEN number = floor(number) THEN CAST(CAST(number AS BIGINT) AS VARCHAR)
               ELSE CAST(number AS VARCHAR) END AS v
-  FROM judged),
+  FROM checked),
 load_rows AS (
   SELECT
     MAX(CASE WHEN v.col = 'retailer' THEN v.v END) AS retailer,
