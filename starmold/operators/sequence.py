@@ -1,12 +1,14 @@
 """Gapless numbering and running offsets without moving all rows into one task.
 
 A global ``row_number()`` over an unpartitioned window collects every row in
-one task. Here the rows are range-partitioned by the order columns, the
-partitioned result is checkpointed (range bounds are sampled, so two jobs over
-an uncheckpointed plan could disagree), and each row's offset is the sum of the
+one task. ``running_offset`` first checkpoints its input and counts it while
+doing so. Up to ``SMALL_ROWS`` rows (a counted bound) one window per group
+does the work. Beyond that the rows are range-partitioned by the order
+columns and checkpointed again (range bounds are sampled, so two jobs over an
+uncheckpointed plan could disagree); each row's offset is the sum of the
 weights of earlier range partitions plus a running sum inside its own
-partition. Only the per-partition totals, one row per partition and group,
-are combined in a single task.
+partition, and only the per-partition totals, one row per partition and
+group, are combined in a single task.
 
 ``number_in_order`` applies this to large tables ordered by a coarse key and a
 fine integer key (a file and a row in it): rows are bucketed into chunks of at
@@ -29,6 +31,8 @@ BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 # Assumed width of variable-length values when estimating a broadcast's size.
 VARIABLE_WIDTH_BYTES = 64
 DEFAULT_CHUNK_ROWS = 100_000
+# Largest input numbered by one window per group instead of by range partitions.
+SMALL_ROWS = 200_000
 
 
 def _partitions(df: DataFrame, requested: int | None) -> int:
@@ -38,8 +42,6 @@ def _partitions(df: DataFrame, requested: int | None) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-SMALL_ROWS = 200_000
-
 
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``df`` reliably and return it with its row count (observed while writing)."""
