@@ -8,9 +8,10 @@ batch leaves the same result:
   rewrite the small complete result each batch;
 * dedup keeps, per group of rows equal in every business column, the row
   first in source order. Each batch min-merges its candidates into a result
-  table partitioned by a hash bucket of the business columns; only the
-  buckets a batch touches are rewritten. A min-merge gives the same table
-  whatever the batch boundaries, arrival order or replays.
+  table partitioned by invoice month: repeats share their invoice date, so
+  they always meet in one partition, and a batch of monthly sheets rewrites
+  only the months it holds. A min-merge gives the same table whatever the
+  batch boundaries, arrival order or replays.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from starmold.plans.sales_model import BUSINESS_COLUMNS, RAW_COLUMNS
 from starmold.session import scratch_path
 
-DEDUP_BUCKETS = 64
+DEDUP_PARTITION = "_invoice_month"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
@@ -87,8 +88,9 @@ def streaming_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFram
 
 # Dedup ----------------------------------------------------------------------------
 
-def _bucket(cols) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(DEDUP_BUCKETS)).cast("int")
+def _invoice_month() -> F.Column:
+    """The dedup partition: invoice month as text, 'none' for rows without a date."""
+    return F.coalesce(F.date_format("invoice_date", "yyyy-MM"), F.lit("none"))
 
 
 def first_of_each_group(rows: DataFrame, keys=BUSINESS_COLUMNS) -> DataFrame:
@@ -107,16 +109,18 @@ def first_of_each_group(rows: DataFrame, keys=BUSINESS_COLUMNS) -> DataFrame:
 
 
 def merge_first_rows(batch: DataFrame, result_path: str, staging_path: str, exists: bool) -> None:
-    """Min-merge the batch's first rows into the bucketed result table."""
-    candidates = first_of_each_group(batch).withColumn("_bucket", _bucket(BUSINESS_COLUMNS))
+    """Min-merge the batch's first rows into the month-partitioned result table."""
+    candidates = first_of_each_group(batch).withColumn(DEDUP_PARTITION, _invoice_month())
     if exists:
-        touched = candidates.select("_bucket").distinct()
-        current = batch.sparkSession.read.parquet(result_path).join(F.broadcast(touched), "_bucket", "left_semi")
-        merged = first_of_each_group(current.drop("_bucket").unionByName(candidates.drop("_bucket")))
-        candidates = merged.withColumn("_bucket", _bucket(BUSINESS_COLUMNS))
-    candidates.select(*RAW_COLUMNS, "_bucket").write.mode("overwrite").parquet(staging_path)
+        # At most one row per month of history: a small, bounded broadcast.
+        touched = candidates.select(DEDUP_PARTITION).distinct()
+        current = batch.sparkSession.read.parquet(result_path).join(
+            F.broadcast(touched), DEDUP_PARTITION, "left_semi")
+        merged = first_of_each_group(current.drop(DEDUP_PARTITION).unionByName(candidates.drop(DEDUP_PARTITION)))
+        candidates = merged.withColumn(DEDUP_PARTITION, _invoice_month())
+    candidates.select(*RAW_COLUMNS, DEDUP_PARTITION).write.mode("overwrite").parquet(staging_path)
     (batch.sparkSession.read.parquet(staging_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(result_path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(DEDUP_PARTITION).parquet(result_path))
 
 
 def run_row_dedup(rows: DataFrame, result_path: str, work_dir: str, available_now: bool = True):

@@ -69,7 +69,7 @@ def test_dedup_keeps_first_in_source_order_across_batches(spark, small_dir, tmp_
     for p in staged[1:]:
         _land(p, landing)
     raw_streams.run_row_dedup(stream(), result, work)
-    out = spark.read.parquet(result).drop("_bucket")
+    out = spark.read.parquet(result).drop(raw_streams.DEDUP_PARTITION)
     assert_same_rows(out.select(*raw.columns), small_dir, raw_streams.STREAMING_ROW_DEDUP_SQL)
 
 
