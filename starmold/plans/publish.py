@@ -89,3 +89,36 @@ def publish_set(
         if audit is not None:
             audit.record("publish", name, rows_read, len(staged[name].columns), counts[name], "published")
     return counts
+
+
+def publish_catalog(
+    spark: SparkSession,
+    database: str,
+    tables: Mapping[str, DataFrame],
+    order: list[str],
+    validate: Callable[[Mapping[str, DataFrame]], None] | None = None,
+    audit: AuditLog | None = None,
+    rows_read: int | None = None,
+) -> dict[str, int]:
+    """Publish into catalog tables ``<database>.<table>``, creating the database when absent.
+
+    Tables are first written as ``<table>__staging``, validated together, and
+    only then replace the published tables in ``order`` (the fact last).
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    counts: dict[str, int] = {}
+    staged: dict[str, DataFrame] = {}
+    for name in order:
+        obs = Observation(f"catalog-{uuid.uuid4().hex}")
+        (tables[name].observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+         .format("parquet").saveAsTable(f"{database}.{name}__staging"))
+        counts[name] = int(obs.get["rows"])
+        staged[name] = spark.table(f"{database}.{name}__staging")
+    if validate is not None:
+        validate(staged)
+    for name in order:
+        staged[name].write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}__staging")
+        if audit is not None:
+            audit.record("publish", name, rows_read, len(staged[name].columns), counts[name], "published")
+    return counts

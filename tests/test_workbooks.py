@@ -48,3 +48,17 @@ def test_full_refresh_rerun_is_identical(spark, medium_dir, scratch_dir):
     assert publish[-1]["rows_written"] == len(first_rows)
     raw_rows = spark.read.parquet(wh.path("raw", workbooks.RAW_TABLE)).count()
     assert all(r["rows_read"] == raw_rows for r in publish)
+
+
+def test_catalog_publish_creates_layers(spark, small_dir):
+    from starmold.plans.publish import publish_catalog
+    from starmold.plans.sales_model import MODEL_TABLES, build_model
+
+    raw = spark.read.parquet(f"{small_dir}/invoice_rows.parquet")
+    model = build_model(raw)
+    counts = publish_catalog(spark, "processed_test", model.tables(), list(MODEL_TABLES))
+    assert spark.table("processed_test.sales_transaction").count() == counts["sales_transaction"]
+    names = {t.name for t in spark.catalog.listTables("processed_test")}
+    assert names == set(MODEL_TABLES)
+    again = publish_catalog(spark, "processed_test", model.tables(), list(MODEL_TABLES))
+    assert again == counts
