@@ -15,9 +15,10 @@ of the current drop of each path: the latest logged drop by (dropped_at,
 file_id), so a re-dropped path replaces its earlier rows, and a path whose
 latest drop was rejected has no rows.
 
-Downstream, the row log is itself a file stream: daily revenue with a
-watermark, and model refresh that appends each batch's increment to a
-published model keyed by batch id.
+Downstream, the row log is itself a file stream: daily revenue that drops
+rows older than a watermark (applied explicitly, since Spark's own watermark
+only guarantees to keep rows within it), and model refresh that appends each
+batch's increment to a published model keyed by batch id.
 """
 
 from __future__ import annotations
@@ -94,31 +95,55 @@ def arrival_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Daily revenue with a watermark ---------------------------------------------------
 
-def daily_revenue(rows: DataFrame, watermark: str = "60 days") -> DataFrame:
-    """Revenue and rows per invoice day; rows later than the watermark are dropped."""
-    stamped = rows.withColumn("_event", F.col("invoice_date").cast("timestamp")).filter(
-        F.col("_event").isNotNull()
-    )
-    return (
-        stamped.withWatermark("_event", watermark)
-        .groupBy(F.window("_event", "1 day").alias("day"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("total_sales").cast("bigint").alias("revenue"))
-        .select(F.to_date(F.col("day.start")).alias("invoice_date"), "rows", "revenue")
+def _daily_partials(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("invoice_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("total_sales").alias("revenue"),
+        F.count("total_sales").alias("revenue_values"),
     )
 
 
-def run_daily_revenue(rows: DataFrame, result_path: str, checkpoint: str, watermark: str = "60 days",
+def daily_revenue_batch(batch: DataFrame, out_dir: str, batch_id: int, delay_days: int) -> None:
+    """Aggregate one batch after dropping rows older than the watermark.
+
+    The watermark is the latest invoice date seen in earlier batches minus
+    ``delay_days``. The batch writes its daily partial sums and its latest
+    date under its batch id, so a replay rewrites the same output.
+    """
+    spark = batch.sparkSession
+    seen = _read_or_none(spark, f"{out_dir}/progress")
+    dated = batch.filter(F.col("invoice_date").isNotNull())
+    if seen is not None:
+        latest = seen.filter(F.col("batch") < F.lit(batch_id)).agg(F.max("latest")).first()[0]
+        if latest is not None:
+            dated = dated.filter(F.col("invoice_date") >= F.date_sub(F.lit(latest), delay_days))
+    part = f"batch={batch_id:012d}"
+    _daily_partials(dated).write.mode("overwrite").parquet(f"{out_dir}/partials/{part}")
+    batch.agg(F.max("invoice_date").alias("latest")).write.mode("overwrite").parquet(
+        f"{out_dir}/progress/{part}")
+
+
+def run_daily_revenue(rows: DataFrame, out_dir: str, checkpoint: str, delay_days: int = 60,
                       available_now: bool = True):
-    """Append each finished day's revenue to ``result_path`` once the watermark passes it."""
-    writer = (
-        daily_revenue(rows, watermark).writeStream.outputMode("append").format("parquet")
-        .option("path", result_path).option("checkpointLocation", checkpoint)
-    )
+    """Keep daily revenue of a row stream, dropping rows more than ``delay_days`` late."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        daily_revenue_batch(batch, out_dir, batch_id, delay_days)
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Revenue and rows per invoice day from the partials kept so far."""
+    partials = spark.read.parquet(f"{out_dir}/partials")
+    return partials.groupBy("invoice_date").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.when(F.sum("revenue_values") > 0, F.sum("revenue")).cast("bigint").alias("revenue"),
+    )
+
+
 def windowed_revenue_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily revenue over streamed workbook rows, with rows past a 60-day watermark dropped."""
+    """Daily revenue over streamed workbook rows; rows dated more than 60 days before the
+    latest date of earlier batches are dropped."""
     files_schema = read_table(spark, tables_dir, "workbook_files").schema
     cells = read_table(spark, tables_dir, "sheet_cells")
     base = scratch_path(spark, "daily-revenue")
@@ -126,8 +151,8 @@ def windowed_revenue_with_watermark(spark: SparkSession, tables_dir: str) -> Dat
                        cells, f"{base}/log", f"{base}/ingest-checkpoint")
     row_schema = spark.read.parquet(f"{base}/log/rows").schema
     rows = stream_folder(spark, f"{base}/log/rows", row_schema, 1)
-    run_daily_revenue(rows, f"{base}/result", f"{base}/checkpoint")
-    return spark.read.schema("invoice_date date, rows bigint, revenue bigint").parquet(f"{base}/result")
+    run_daily_revenue(rows, f"{base}/daily", f"{base}/checkpoint")
+    return daily_revenue(spark, f"{base}/daily")
 
 
 # Model refresh ----------------------------------------------------------------------

@@ -112,3 +112,28 @@ def test_model_refresh_stream_equals_incremental_update(spark, medium_dir, tmp_p
     streamed = spark.read.parquet(wh.path("processed", "sales_transaction")).drop("batch")
     expected = incremental.incremental_model_update(spark, medium_dir)
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
+
+
+def test_watermark_drops_rows_older_than_it(spark, tmp_path):
+    import datetime as dt
+
+    schema = "invoice_date date, total_sales int"
+    # Made-up rows in three arrivals: June, then a January row (late) with July 1st, then December.
+    batches = [
+        [(dt.date(2024, 6, d), 10) for d in range(1, 31)],
+        [(dt.date(2024, 1, 15), 999), (dt.date(2024, 7, 1), 20)],
+        [(dt.date(2024, 12, 31), 30)],
+    ]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, rows in enumerate(batches):
+        staged = str(tmp_path / f"staged-{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staged)
+        _land(staged, str(landing))
+    out_dir = str(tmp_path / "daily")
+    stream = raw_streams.stream_folder(spark, str(landing), spark.createDataFrame([], schema).schema, 1)
+    arrival.run_daily_revenue(stream, out_dir, str(tmp_path / "ckpt"), delay_days=60)
+    out = {r.invoice_date: (r.rows, r.revenue) for r in arrival.daily_revenue(spark, out_dir).collect()}
+    assert dt.date(2024, 1, 15) not in out
+    assert out[dt.date(2024, 6, 1)] == (1, 10) and out[dt.date(2024, 7, 1)] == (1, 20)
+    assert len([d for d in out if d.month == 6]) == 30 and out[dt.date(2024, 12, 31)] == (1, 30)
