@@ -64,6 +64,20 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return int(obs.get["rows"])
 
 
+def write_counted_partitioned(df: DataFrame, path: str, column: str, touched_only: bool = False) -> int:
+    """Write ``df`` partitioned by ``column`` and return the rows written.
+
+    With ``touched_only`` only the partitions present in ``df`` are replaced
+    (dynamic partition overwrite); otherwise the whole table is.
+    """
+    obs = Observation(f"write-{uuid.uuid4().hex}")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(column)
+    if touched_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+    return int(obs.get["rows"])
+
+
 def publish_set(
     spark: SparkSession,
     warehouse: Warehouse,

@@ -9,11 +9,19 @@ refresh then rebuilds and publishes the model from that raw layer.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmold.functions.conform import SALES_HEADERS, conform_header_col
-from starmold.plans.publish import AuditLog, Warehouse, publish_set, write_counted
+from starmold.plans.publish import (
+    AuditLog,
+    Warehouse,
+    publish_set,
+    write_counted,
+    write_counted_partitioned,
+)
 from starmold.plans.quality import assert_referential_integrity
 from starmold.plans.sales_model import (
     MODEL_TABLES,
@@ -41,6 +49,35 @@ SALES_SHEET = SheetSchema(
 )
 
 RAW_TABLE = "sales_raw"
+# The raw table is partitioned by a hash bucket of source_file, so replacing
+# the rows of a few paths rewrites only the buckets that hold them.
+RAW_BUCKETS = 256
+BUCKET_COLUMN = "source_bucket"
+
+
+def source_bucket(col: str = "source_file"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(RAW_BUCKETS)).cast("int")
+
+
+RAW_TABLE_DDL = ", ".join(f"{c} {t}" for c, t in RAW_SCHEMA) + f", {BUCKET_COLUMN} int"
+
+
+def _raw_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The landed raw table under its declared schema (also when it holds no rows)."""
+    return spark.read.schema(RAW_TABLE_DDL).parquet(warehouse.path("raw", RAW_TABLE))
+
+
+def read_raw(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The landed raw table, in raw-layer columns."""
+    return _raw_table(spark, warehouse).select(*RAW_COLUMNS)
+
+
+def write_raw(rows: DataFrame, path: str, touched_only: bool = False) -> int:
+    """Write raw rows partitioned by source bucket; ``touched_only`` replaces just the
+    buckets present in ``rows`` (dynamic partition overwrite), else the whole table."""
+    writer_df = rows.select(*RAW_COLUMNS).withColumn(BUCKET_COLUMN, source_bucket())
+    obs_rows = write_counted_partitioned(writer_df, path, BUCKET_COLUMN, touched_only)
+    return obs_rows
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -128,7 +165,7 @@ def late_invoice_rows_of(result: LoadResult, days: int = 60) -> DataFrame:
 def land_raw(result: LoadResult, warehouse: Warehouse, audit: AuditLog | None = None) -> int:
     """Replace the raw table with the loaded rows, as a whole; record per-file counts."""
     rows = raw_rows(result)
-    written = write_counted(rows, warehouse.path("raw", RAW_TABLE))
+    written = write_raw(rows, warehouse.path("raw", RAW_TABLE))
     write_counted(result.files.select("file_id", "path", "status", "reasons", "bad_cells", "rows",
                                       "header_cells"),
                   warehouse.path("raw", "_load_files"))
@@ -164,7 +201,7 @@ def full_refresh_into(spark: SparkSession, files: DataFrame, cells: DataFrame,
     audit = AuditLog()
     result = load_current(files, cells)
     land_raw(result, warehouse, audit)
-    raw = warehouse.read(spark, "raw", RAW_TABLE)
+    raw = read_raw(spark, warehouse)
     publish_model(spark, raw, warehouse, audit)
     return warehouse.read(spark, "processed", "sales_transaction"), audit
 
@@ -177,6 +214,30 @@ def upsert_raw(existing: DataFrame, result: LoadResult) -> DataFrame:
     return kept.select(*RAW_COLUMNS).unionByName(new_rows)
 
 
+def upsert_raw_table(spark: SparkSession, warehouse: Warehouse, result: LoadResult) -> int:
+    """Merge loaded drops into the landed raw table, rewriting only the buckets of their paths.
+
+    The merged buckets are staged first, so the raw table is never read and
+    overwritten by the same job. Rejected drops change nothing.
+    """
+    loaded = result.files.filter(F.col("status") == "loaded").select("path")
+    # One bucket id per loaded path, at most RAW_BUCKETS values: a bounded collect.
+    touched = sorted({r[0] for r in loaded.select(source_bucket("path")).distinct().collect()})
+    if not touched:
+        return 0
+    current = read_raw_buckets(spark, warehouse, touched)
+    merged = upsert_raw(current, result)
+    staging = f"{warehouse.root.rstrip('/')}/_staging/raw-upsert-{uuid.uuid4().hex}"
+    write_raw(merged, staging)
+    return write_raw(spark.read.parquet(staging), warehouse.path("raw", RAW_TABLE), touched_only=True)
+
+
+def read_raw_buckets(spark: SparkSession, warehouse: Warehouse, buckets: list[int]) -> DataFrame:
+    """Raw rows of the given source buckets only (partition pruning)."""
+    table = _raw_table(spark, warehouse)
+    return table.filter(F.col(BUCKET_COLUMN).isin(*buckets)).select(*RAW_COLUMNS)
+
+
 def _daily_drops(files: DataFrame) -> DataFrame:
     """Each drop with its day, the day its path gets a later drop, and its order on the path."""
     by_path = Window.partitionBy("path").orderBy("dropped_at", "file_id")
@@ -290,7 +351,7 @@ def workbook_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, cells = _inputs(spark, tables_dir)
     warehouse = Warehouse(scratch_path(spark, "warehouse"))
     land_raw(load_current(files, cells), warehouse)
-    return warehouse.read(spark, "raw", RAW_TABLE)
+    return read_raw(spark, warehouse)
 
 
 def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,12 +403,12 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_upsert_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw layer with current drops merged in by path; the merged table is written."""
     files, cells = _inputs(spark, tables_dir)
-    existing = read_table(spark, tables_dir, "invoice_rows")
     warehouse = Warehouse(scratch_path(spark, "warehouse"))
+    write_raw(read_table(spark, tables_dir, "invoice_rows"), warehouse.path("raw", RAW_TABLE))
     result = load_current(files, cells)
-    write_counted(upsert_raw(existing, result), warehouse.path("raw", RAW_TABLE))
+    upsert_raw_table(spark, warehouse, result)
     write_counted(rejected_workbooks_of(result), warehouse.path("raw", "_rejected_files"))
-    return warehouse.read(spark, "raw", RAW_TABLE)
+    return read_raw(spark, warehouse)
 
 
 def daily_refresh_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,3 +62,24 @@ def test_catalog_publish_creates_layers(spark, small_dir):
     assert names == set(MODEL_TABLES)
     again = publish_catalog(spark, "processed_test", model.tables(), list(MODEL_TABLES))
     assert again == counts
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, medium_dir, scratch_dir):
+    import os
+
+    files = spark.read.parquet(f"{medium_dir}/workbook_files.parquet")
+    cells = spark.read.parquet(f"{medium_dir}/sheet_cells.parquet")
+    wh = workbooks.Warehouse(scratch_dir)
+    table = wh.path("raw", workbooks.RAW_TABLE)
+    workbooks.write_raw(spark.read.parquet(f"{medium_dir}/invoice_rows.parquet"), table)
+    before = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("source_bucket=")}
+    result = workbooks.load_current(files, cells)
+    workbooks.upsert_raw_table(spark, wh, result)
+    touched = {f"source_bucket={r[0]}" for r in result.files.filter("status = 'loaded'")
+               .select(workbooks.source_bucket("path")).distinct().collect()}
+    after = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("source_bucket=")}
+    untouched = set(before) - touched
+    assert untouched and all(before[d] == after[d] for d in untouched)
+    merged = workbooks.read_raw(spark, wh)
+    expected = workbooks.upsert_raw(spark.read.parquet(f"{medium_dir}/invoice_rows.parquet"), result)
+    assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
