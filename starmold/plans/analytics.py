@@ -109,3 +109,100 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next three months of revenue per region from the monthly history of the fact."""
     model = _model(spark, tables_dir, ("region_id",))
     return monthly_revenue_forecast_of(model.fact, model.region)
+
+
+# Retailer segments ------------------------------------------------------------------
+
+PRODUCT_HASH_BUCKETS = 32
+
+
+def retailer_features(raw: DataFrame, buckets: int = PRODUCT_HASH_BUCKETS) -> tuple[DataFrame, list[str]]:
+    """Per retailer: order share of each sales method and of each product hash bucket.
+
+    Hashing products into a fixed number of buckets keeps the feature width
+    fixed however many products there are. Returns the features and the
+    sales methods in feature order.
+    """
+    # Distinct methods: a handful of names, collected to fix the feature order.
+    methods = [r[0] for r in raw.select("sales_method").distinct().orderBy("sales_method").collect()
+               if r[0] is not None]
+    rows = raw.filter(F.col("retailer").isNotNull()).withColumn(
+        "_b", F.pmod(F.xxhash64("product"), F.lit(buckets)).cast("int"))
+    counts = rows.groupBy("retailer").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col("sales_method") == F.lit(m)).alias(f"_m{i}") for i, m in enumerate(methods)],
+        *[F.count_if(F.col("_b") == F.lit(b)).alias(f"_b{b}") for b in range(buckets)],
+    )
+    shares = [F.col(f"_m{i}") / F.col("_n") for i in range(len(methods))] + [
+        F.col(f"_b{b}") / F.col("_n") for b in range(buckets)]
+    out = counts.select("retailer", F.col("_n").alias("orders"), F.array(*shares).alias("features"))
+    return out, methods
+
+
+def retailer_segments_of(raw: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Retailers grouped by sales-method and product mix with k-means (Spark ML).
+
+    One row per non-NULL retailer name: its segment, order count and the
+    share of its orders per sales method (names exact, so case variants are
+    separate methods).
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    features, methods = retailer_features(raw)
+    data = features.withColumn("vector", array_to_vector("features"))
+    n = data.count()
+    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="vector", predictionCol="segment").fit(data)
+    segmented = model.transform(data)
+    return segmented.select(
+        "retailer", F.col("segment").cast("int"), F.col("orders").cast("bigint"),
+        F.map_from_arrays(F.array(*[F.lit(m) for m in methods]),
+                          F.slice("features", 1, len(methods))).alias("method_shares"),
+    )
+
+
+def retailer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retailer segments by sales-method and product mix."""
+    return retailer_segments_of(raw_sales(spark, tables_dir))
+
+
+# Margin model ---------------------------------------------------------------------
+
+def margin_model_of(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Learn operating margin from product, method, region and price; flag rows far off.
+
+    A linear model (Spark ML) on one-hot product, method and region and the
+    log price, fitted on rows with a margin. Every raw row gets its expected
+    margin and residual; ``flagged`` marks residuals beyond ``threshold``
+    times the residual standard deviation.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    cats = ["product", "sales_method", "region"]
+    prepared = raw.select(
+        "source_file", "source_row", *[F.coalesce(F.col(c), F.lit("<none>")).alias(c) for c in cats],
+        F.log1p(F.greatest(F.coalesce(F.col("price_per_unit"), F.lit(0)), F.lit(0))).alias("log_price"),
+        "operating_margin",
+    )
+    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
+    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
+                                handleInvalid="keep"))
+    stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["log_price"], outputCol="x"))
+    stages.append(LinearRegression(featuresCol="x", labelCol="operating_margin", predictionCol="expected",
+                                   regParam=0.01))
+    train = prepared.filter(F.col("operating_margin").isNotNull())
+    model = Pipeline(stages=stages).fit(train)
+    scored = model.transform(prepared).withColumn("residual", F.col("operating_margin") - F.col("expected"))
+    sd = scored.agg(F.stddev("residual")).first()[0] or 0.0
+    return scored.select(
+        "source_file", "source_row", F.col("operating_margin"), F.col("expected").alias("expected_margin"),
+        "residual",
+        F.coalesce(F.abs(F.col("residual")) > F.lit(threshold * sd), F.lit(False)).alias("flagged"),
+    )
+
+
+def margin_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected margin per raw row and whether its actual margin looks wrong."""
+    return margin_model_of(raw_sales(spark, tables_dir))

@@ -31,3 +31,39 @@ def test_planted_outlier_scores_highest(spark):
     assert scored.count() == len(rows)
     top = scored.orderBy(F.col("score").desc_nulls_last()).first()
     assert top.source_row == 60 and top.z_price_per_unit is None
+
+
+def _sales_rows(spark, rows):
+    cols = ("retailer string, product string, sales_method string, region string, price_per_unit int, "
+            "operating_margin double, source_file string, source_row int")
+    return spark.createDataFrame(rows, cols)
+
+
+def test_segments_separate_distinct_mixes(spark):
+    # Made-up retailers: A* sell tents online, B* sell caps in outlets.
+    rows, n = [], 0
+    for r in ("A1", "A2", "A3"):
+        for _ in range(20):
+            n += 1
+            rows.append((r, "Tent", "Online", "West", 100, 0.2, "f", n))
+    for r in ("B1", "B2", "B3"):
+        for _ in range(20):
+            n += 1
+            rows.append((r, "Cap", "Outlet", "West", 10, 0.2, "f", n))
+    seg = {r.retailer: r.segment for r in analytics.retailer_segments_of(_sales_rows(spark, rows), k=2).collect()}
+    assert seg["A1"] == seg["A2"] == seg["A3"] != seg["B1"] == seg["B2"] == seg["B3"]
+
+
+def test_margin_model_learns_and_flags_planted_error(spark):
+    # Made-up rows: margin set by method (0.1 online, 0.3 outlet) plus small noise; one row is wrong.
+    rows = []
+    for i in range(400):
+        method = "Online" if i % 2 else "Outlet"
+        margin = (0.1 if method == "Online" else 0.3) + ((i % 7) - 3) * 0.002
+        rows.append(("R", f"P{i % 5}", method, "West", 10 + i % 3, margin, "f", i))
+    rows.append(("R", "P1", "Online", "West", 11, 0.9, "f", 999))
+    out = {r.source_row: r for r in analytics.margin_model_of(_sales_rows(spark, rows)).collect()}
+    assert out[999].flagged
+    assert sum(r.flagged for r in out.values()) <= 5
+    held = [abs(r.expected_margin - (0.1 if i % 2 else 0.3)) for i, r in out.items() if i != 999]
+    assert max(held) < 0.02
