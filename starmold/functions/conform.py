@@ -70,11 +70,6 @@ def null_tokens(col: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     return F.when(~col.isin(*tokens), col)
 
 
-def round_half_away(col: Column) -> Column:
-    """Round a double to a whole number, halves away from zero (as decimal text)."""
-    return F.round(col, 0)
-
-
 def to_int32(col: Column) -> Column:
     """Round half away from zero and cast to int; NULL when outside 32 bits or NaN."""
     r = F.round(col.cast("double"), 0)

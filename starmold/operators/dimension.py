@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmold.operators.sequence import dense_sequence
@@ -89,13 +89,3 @@ def member_frame(numbered: DataFrame, set_name: str, columns: Mapping[str, str])
     return numbered.filter(F.col(SET_COL) == F.lit(set_name)).select(
         *[F.col(src).alias(dst) for src, dst in columns.items()]
     )
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Join condition matching NULL to NULL for each (left column, right column)."""
-    cond: Column | None = None
-    for lcol, rcol in pairs:
-        c = left[lcol].eqNullSafe(right[rcol])
-        cond = c if cond is None else cond & c
-    assert cond is not None
-    return cond

@@ -33,7 +33,6 @@ from starmold.plans.sales_model import (
     MODEL_INPUT_COLUMNS,
     SalesModel,
     build_dimensions,
-    build_model,
     raw_sales,
 )
 from starmold.plans.workbooks import load_current, publish_model
@@ -291,8 +290,3 @@ def model_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = Warehouse(scratch_path(spark, "warehouse"))
     publish_model(spark, raw_sales(spark, tables_dir), warehouse)
     return warehouse.read(spark, "processed", "sales_transaction")
-
-
-def rebuild_from_scratch(old_rows: DataFrame, new_rows: DataFrame) -> SalesModel:
-    """A full rebuild over old rows then new rows in arrival order (for comparison)."""
-    return build_model(_combined_order(old_rows, new_rows))
