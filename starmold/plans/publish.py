@@ -110,29 +110,38 @@ def publish_catalog(
     database: str,
     tables: Mapping[str, DataFrame],
     order: list[str],
+    root: str,
     validate: Callable[[Mapping[str, DataFrame]], None] | None = None,
     audit: AuditLog | None = None,
     rows_read: int | None = None,
-) -> dict[str, int]:
-    """Publish into catalog tables ``<database>.<table>``, creating the database when absent.
-
-    Tables are first written as ``<table>__staging``, validated together, and
-    only then replace the published tables in ``order`` (the fact last).
+) -> dict[str, str]:
+    """Publish into catalog tables ``<database>.<table>`` without copying data.
+
+    Each run writes every table once, into a new folder under ``root``;
+    after all are written and validated, each catalog table is pointed at its
+    new folder in ``order`` (the fact last). Repointing is a metadata change,
+    so readers of a table see its old rows or its new ones, never a mix.
+    Folders of earlier runs are left in place. Returns the new locations.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    run = uuid.uuid4().hex
+    locations: dict[str, str] = {}
     counts: dict[str, int] = {}
-    staged: dict[str, DataFrame] = {}
+    written: dict[str, DataFrame] = {}
     for name in order:
-        obs = Observation(f"catalog-{uuid.uuid4().hex}")
-        (tables[name].observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-         .format("parquet").saveAsTable(f"{database}.{name}__staging"))
-        counts[name] = int(obs.get["rows"])
-        staged[name] = spark.table(f"{database}.{name}__staging")
+        path = f"{root.rstrip('/')}/{database}/{name}/{run}"
+        counts[name] = write_counted(tables[name], path)
+        locations[name] = path
+        written[name] = spark.read.parquet(path)
     if validate is not None:
-        validate(staged)
+        validate(written)
     for name in order:
-        staged[name].write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}__staging")
+        qualified = f"{database}.{name}"
+        if spark.catalog.tableExists(qualified):
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{locations[name]}'")
+            spark.catalog.refreshTable(qualified)
+        else:
+            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{locations[name]}'")
         if audit is not None:
-            audit.record("publish", name, rows_read, len(staged[name].columns), counts[name], "published")
-    return counts
+            audit.record("publish", name, rows_read, len(written[name].columns), counts[name], "published")
+    return locations

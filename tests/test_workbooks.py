@@ -50,18 +50,21 @@ def test_full_refresh_rerun_is_identical(spark, medium_dir, scratch_dir):
     assert all(r["rows_read"] == raw_rows for r in publish)
 
 
-def test_catalog_publish_creates_layers(spark, small_dir):
+def test_catalog_publish_repoints_tables(spark, small_dir, scratch_dir):
     from starmold.plans.publish import publish_catalog
     from starmold.plans.sales_model import MODEL_TABLES, build_model
 
     raw = spark.read.parquet(f"{small_dir}/invoice_rows.parquet")
     model = build_model(raw)
-    counts = publish_catalog(spark, "processed_test", model.tables(), list(MODEL_TABLES))
-    assert spark.table("processed_test.sales_transaction").count() == counts["sales_transaction"]
-    names = {t.name for t in spark.catalog.listTables("processed_test")}
-    assert names == set(MODEL_TABLES)
-    again = publish_catalog(spark, "processed_test", model.tables(), list(MODEL_TABLES))
-    assert again == counts
+    first = publish_catalog(spark, "processed_test", model.tables(), list(MODEL_TABLES), scratch_dir)
+    n = spark.table("processed_test.sales_transaction").count()
+    assert n == spark.read.parquet(first["sales_transaction"]).count()
+    assert {t.name for t in spark.catalog.listTables("processed_test")} == set(MODEL_TABLES)
+    smaller = build_model(raw.filter("source_row % 2 = 0"))
+    second = publish_catalog(spark, "processed_test", smaller.tables(), list(MODEL_TABLES), scratch_dir)
+    assert second["sales_transaction"] != first["sales_transaction"]
+    assert spark.table("processed_test.sales_transaction").count() == smaller.fact.count() < n
+    assert spark.read.parquet(first["sales_transaction"]).count() == n
 
 
 def test_upsert_rewrites_only_touched_buckets(spark, medium_dir, scratch_dir):
