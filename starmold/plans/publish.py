@@ -1,11 +1,18 @@
-"""Publishing layers to a warehouse folder, with row counts recorded on the way.
-
-Layout: ``<root>/raw/<table>`` and ``<root>/processed/<table>``, Parquet.
-A publish first writes every table of the set into a staging folder of its
-own run, validates them there, and only then replaces the final tables in
-order (the fact last). A failure before the swap leaves the published tables
-untouched. Row counts come from ``DataFrame.observe`` on the writes, so no
-extra pass over the data is needed.
+"""Publishing layers, with row counts recorded on the way.
+
+Two targets:
+
+* Folders (``publish_set``): ``<root>/raw/<table>`` and
+  ``<root>/processed/<table>``, Parquet. Every table of the set is first
+  written into a staging folder of its own run and validated there; only then
+  are the final tables replaced in order (the fact last). A failure before
+  the swap leaves the published tables untouched.
+* Catalog tables (``publish_catalog``): every table is written once into a new
+  folder of its run, validated, and the catalog table is then repointed to it
+  (fact last), so nothing is copied.
+
+Row counts come from ``DataFrame.observe`` on the writes, so no extra pass
+over the data is needed.
 """
 
 from __future__ import annotations
