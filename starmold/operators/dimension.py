@@ -33,6 +33,7 @@ class MemberSet:
     name: str
     keys: tuple[str, ...]
     carry: tuple[str, ...] = ()
+    ordered: bool = True  # False: distinct members only, no first position (one hash aggregate)
 
 
 def first_seen_members(
@@ -58,6 +59,15 @@ def first_seen_members(
     types = dict(df.dtypes)
     parts = []
     for s in sets:
+        if not s.ordered:
+            parts.append(df.groupBy(*s.keys).agg(F.lit(1).alias("_one")).select(
+                F.lit(s.name).alias(SET_COL),
+                *[(F.col(k) if k in s.keys else F.lit(None).cast(types[k])).alias(k) for k in key_cols],
+                *[F.lit(None).cast(types[c]).alias(c) for c in carry_cols],
+                F.lit(None).cast(types[major]).alias(FIRST_MAJOR),
+                F.lit(None).cast(types[minor]).alias(FIRST_MINOR),
+            ))
+            continue
         carried = [F.min_by(F.col(c), F.col(minor)).alias(c) for c in s.carry]
         per_major = df.groupBy(*s.keys, major).agg(F.min(minor).alias(FIRST_MINOR), *carried)
         first = F.min(F.struct(F.col(major), F.col(FIRST_MINOR), *[F.col(c) for c in s.carry]))

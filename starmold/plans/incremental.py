@@ -112,7 +112,7 @@ def model_increment(base: ModelTables, new_rows: DataFrame) -> Increment:
         MemberSet("state", ("state", "region")),
         MemberSet("product", ("product",), ("price_per_unit",)),
         MemberSet("sales_method", ("sales_method",)),
-        MemberSet("retailer", ("retailer_id", "retailer")),
+        MemberSet("retailer", ("retailer_id", "retailer"), ordered=False),
     )
     members, _ = materialize(first_seen_members(rows, sets, major="_batch", minor="source_row"))
 

@@ -79,7 +79,7 @@ MEMBER_SETS = (
     MemberSet("city", ("city", "state")),
     MemberSet("product", ("product",), ("price_per_unit",)),
     MemberSet("sales_method", ("sales_method",)),
-    MemberSet("retailer", ("retailer_id", "retailer")),
+    MemberSet("retailer", ("retailer_id", "retailer"), ordered=False),
 )
 
 
