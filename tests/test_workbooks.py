@@ -86,3 +86,27 @@ def test_upsert_rewrites_only_touched_buckets(spark, medium_dir, scratch_dir):
     merged = workbooks.read_raw(spark, wh)
     expected = workbooks.upsert_raw(spark.read.parquet(f"{medium_dir}/invoice_rows.parquet"), result)
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
+
+
+def test_failed_publish_leaves_published_tables(spark, small_dir, scratch_dir):
+    import pytest
+
+    from starmold.plans.publish import publish_set
+    from starmold.plans.sales_model import MODEL_TABLES, build_model
+
+    raw = spark.read.parquet(f"{small_dir}/invoice_rows.parquet")
+    wh = workbooks.Warehouse(scratch_dir)
+    workbooks.publish_model(spark, raw, wh)
+    before = sorted(tuple(r) for r in wh.read(spark, "processed", "sales_transaction").collect())
+
+    with pytest.raises(ValueError, match="city"):
+        workbooks.publish_model(spark, raw.drop("city"), wh)
+
+    def reject(staged):
+        raise ValueError("validation failed")
+
+    smaller = build_model(raw.filter("source_row % 2 = 0"))
+    with pytest.raises(ValueError, match="validation failed"):
+        publish_set(spark, wh, "processed", smaller.tables(), list(MODEL_TABLES), reject)
+    after = sorted(tuple(r) for r in wh.read(spark, "processed", "sales_transaction").collect())
+    assert after == before
