@@ -110,3 +110,19 @@ def test_failed_publish_leaves_published_tables(spark, small_dir, scratch_dir):
         publish_set(spark, wh, "processed", smaller.tables(), list(MODEL_TABLES), reject)
     after = sorted(tuple(r) for r in wh.read(spark, "processed", "sales_transaction").collect())
     assert after == before
+
+
+def test_scan_keeps_first_column_of_a_repeated_header(spark):
+    from starmold.sources.workbook_cells import scan_workbooks
+
+    # Made-up cells: header "Region" twice, a number, a date serial, a styled-empty cell and a blank row.
+    files = spark.createDataFrame([(1, False)], "file_id bigint, date1904 boolean")
+    cells = spark.createDataFrame([
+        (1, 1, 1, 1, "s", "Region", None), (1, 1, 1, 2, "s", "Region", None), (1, 1, 1, 3, "s", "Units", None),
+        (1, 1, 1, 4, "s", "Day", None),
+        (1, 1, 2, 1, "s", "West", None), (1, 1, 2, 2, "s", "East", None), (1, 1, 2, 3, "n", None, 4.0),
+        (1, 1, 2, 4, "d", None, 43985.0),
+        (1, 1, 4, 3, "n", None, 2.5), (1, 1, 5, 1, "z", None, None),
+    ], "file_id bigint, sheet_no int, row_no int, col_no int, kind string, text string, number double")
+    rows = {r.source_row: r.cells for r in scan_workbooks(files, cells).collect()}
+    assert rows == {2: {"Region": "West", "Units": "4", "Day": "2020-06-03"}, 3: {}, 4: {"Units": "2.5"}}
