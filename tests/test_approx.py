@@ -51,3 +51,20 @@ def test_sample_is_about_one_percent(spark, medium_dir):
     n = spark.read.parquet(f"{medium_dir}/invoice_rows.parquet").count()
     sd = math.sqrt(n * 0.01 * 0.99)
     assert abs(sampled - 0.01 * n) <= 6 * sd
+
+
+def test_distinct_products_sketch_and_exact_branches(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    # Made-up rows: 3,000 distinct products in January (sketch), 40 in February (exact), NULL dates.
+    big = spark.range(0, 9000).select(
+        F.lit(dt.date(2024, 1, 10)).alias("invoice_date"), F.concat(F.lit("P"), (F.col("id") % 3000).cast("string")).alias("product"))
+    small = spark.range(0, 400).select(
+        F.lit(dt.date(2024, 2, 10)).alias("invoice_date"), F.concat(F.lit("Q"), (F.col("id") % 40).cast("string")).alias("product"))
+    none = spark.range(0, 5).select(F.lit(None).cast("date").alias("invoice_date"), F.lit("R").alias("product"))
+    got = {(r.year, r.month): r.products
+           for r in approx.approx_distinct_products_by_month_of(big.unionByName(small).unionByName(none)).collect()}
+    assert abs(got[(2024, 1)] - 3000) <= round(0.05 * 3000)
+    assert got[(2024, 2)] == 40 and got[(None, None)] == 1
