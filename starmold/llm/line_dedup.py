@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmold.llm.hashing import line_bounds, piece_hashes, row_chunks, strip, text_bytes
 from starmold.session import scratch_path
@@ -88,15 +89,16 @@ class LineRuns:
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame, common: DataFrame, min_chars: int = 1,
-               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    r"""(doc_id, text, n_lines, n_dropped): each document without its lines in ``common``.
+               id_col: str = "doc_id", text_col: str = "text", carry: str | None = None) -> DataFrame:
+    r"""(doc_id, text, n_lines, n_dropped[, carried]): each document without its lines in ``common``.
 
     ``lines`` are the documents' ``document_lines``. Lines that stay are joined by \n;
-    n_lines counts those before dropping.
+    n_lines counts those before dropping. ``carry`` names a column to pass through as ``carried``.
     """
     found = (lines.select("doc_id", F.explode("keys").alias("key")).join(common, "key", "left_semi")
              .groupBy("doc_id").agg(F.collect_set("key").alias("drop")))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                       *([F.col(carry).alias("carried")] if carry else [])).where("doc_id is not null")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,15 +119,17 @@ def drop_lines(docs: DataFrame, lines: DataFrame, common: DataFrame, min_chars:
                     n_dropped.append(j - i - int(stay.sum()))
                     texts.append(b"\n".join(whole[s:e] for s, e in zip(starts[i:j][stay], ends[i:j][stay], strict=True)))
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.binary()).cast(pa.string()),
-                                   pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())],
-                                  ["doc_id", "text", "n_lines", "n_dropped"])
+                                   pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64()), *batch.columns[3:]],
+                                  ["doc_id", "text", "n_lines", "n_dropped", *["carried"] * bool(carry)])
 
-    return rows.join(found, "doc_id", "left").select("doc_id", "text", "drop").mapInArrow(
-        clean, "doc_id long, text string, n_lines long, n_dropped long")
+    schema = T.StructType().add("doc_id", "long").add("text", "string").add("n_lines", "long").add("n_dropped", "long")
+    if carry:
+        schema.add("carried", rows.schema["carried"].dataType)
+    return rows.join(found, "doc_id", "left").select("doc_id", "text", "drop", *rows.columns[2:]).mapInArrow(clean, schema)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
-                        batches: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                        batches: int = 4, id_col: str = "doc_id", text_col: str = "text", carry: str | None = None) -> DataFrame:
     """Drop every line that at least ``min_docs`` documents of ``docs`` share.
 
     The documents' line keys are written once; they enter the runs in ``batches`` by id.
@@ -137,4 +141,4 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 10
     runs = LineRuns(spark, f"{folder}/runs", fanout=batches)
     for k in range(batches):
         runs.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k))
-    return drop_lines(docs, lines, runs.common(min_docs), min_chars, id_col, text_col)
+    return drop_lines(docs, lines, runs.common(min_docs), min_chars, id_col, text_col, carry)

@@ -6,8 +6,7 @@ of a bounded number of labelled documents: features are cut into quantile bins,
 split is chosen from histograms of gradients. Every tree is complete, so the model is three
 flat arrays, and a batch of documents walks down a tree with a few numpy operations.
 
-Null and empty texts get a score like any other. Every row is scored. Columns other than id
-and text are ignored.
+Null and empty texts get a score like any other, and every row is scored.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmold.llm.hashing import line_bounds, piece_hashes, row_chunks, text_bytes, word_bounds
@@ -138,11 +137,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", mo
     return fit_trees(np.stack(rows.x), rows.label.to_numpy(float))
 
 
-def score_quality(docs: DataFrame, model: Trees, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, score): the probability of good quality, from 0 to 1."""
+def quality_score(model: Trees, text: Column) -> Column:
+    """The probability of good quality of a text column, from 0 to 1."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array(model.score(text_statistics(batch.column(1))))], ["doc_id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(text_statistics(texts)))
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(read, "doc_id long, score double")
+    return score(text)

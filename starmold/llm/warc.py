@@ -56,7 +56,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column, id_col: str
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     rows = pages.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"\s", "%20").alias("url"),
-        F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("at"), payload.alias("payload"),
+        F.date_format(F.to_utc_timestamp(captured_at, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("at"), payload.alias("payload"),
         F.octet_length(payload).cast("string").alias("bytes"), F.sha2(F.encode(payload, "UTF-8"), 256).alias("digest"))
     repeated = (rows.where(F.col("bytes").cast("long") >= REVISIT_BYTES).groupBy("digest")
                 .agg(F.min("id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
