@@ -17,20 +17,23 @@ or one that repeats another. Other columns are ignored.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from starmold.llm.hashing import piece_hashes, row_chunks, text_bytes
 from starmold.session import scratch_path
 
-#: Distinct text pieces whose token ids a task remembers.
-REMEMBERED = 1_000_000
+#: Distinct stretches of text whose token ids a Python worker remembers.
+REMEMBERED = 500_000
 
 #: Chunks in which pieces of one length are numbered.
 CHUNKS = 64
@@ -52,11 +55,32 @@ def _breaks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+#: How byte-level BPE splits text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _ranks(tokenizer_json: str) -> dict[bytes, int]:
+    """The vocabulary of a byte-level BPE definition, by the bytes of each token.
+
+    Token ids must be in the order of the merges, as they are in vocabularies trained that way.
+    """
+    model = json.loads(tokenizer_json)["model"]
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the file writes as themselves
+    byte = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in shown)}
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the token ids are not in the order of the merges")
+    return {bytes(byte[c] for c in token): n for token, n in model["vocab"].items() if all(c in byte for c in token)}
+
+
 class FastTokens:
-    """Token ids of whole texts; repeated stretches of text are tokenized once."""
+    """Token ids of whole texts; repeated stretches of text are tokenized once.
+
+    Strings of special tokens are ordinary text.
+    """
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=_ranks(tokenizer_json), special_tokens={})
         self._forget()
 
     def _forget(self) -> None:
@@ -64,10 +88,10 @@ class FastTokens:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = list(map(self.tokenizer.encode_ordinary, texts))
         count = np.fromiter(map(len, found), np.int64, len(found))
         first = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(count.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(count.sum()))])
         order = np.argsort(all_keys := np.concatenate([self.keys, keys]), kind="stable")
         self.keys = all_keys[order]
         self.first, self.count = np.concatenate([self.first, first])[order], np.concatenate([self.count, count])[order]
@@ -94,6 +118,12 @@ class FastTokens:
         return ids, total[np.searchsorted(starts, offsets)]
 
 
+@lru_cache(maxsize=1)
+def _tokens(tokenizer_json: str) -> FastTokens:
+    """One for all tasks of a Python worker."""
+    return FastTokens(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int = 2, with_ids: bool = True,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32[, ids]): each document's tokens, in pieces that fit.
@@ -103,7 +133,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = FastTokens(tokenizer_json)
+        tokens = _tokens(tokenizer_json)
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             for a, b in row_chunks(offsets):
