@@ -131,10 +131,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", mo
         for batch in batches:
             yield pa.record_batch([batch.column(0), pa.array(list(text_statistics(batch.column(1))), pa.list_(pa.float64()))], ["label", "x"])
 
-    rows = learning_rows(docs, labels, label, most).orderBy("doc_id").select("label", "text").mapInArrow(read, "label int, x array<double>").toPandas()
-    if not len(rows):
+    rows = learning_rows(docs, labels, label, most).orderBy("doc_id").select("label", "text").mapInArrow(read, "label int, x array<double>").toArrow()
+    if not rows.num_rows:
         return Trees(np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)), 0.0)
-    return fit_trees(np.stack(rows.x), rows.label.to_numpy(float))
+    return fit_trees(np.array(rows["x"].to_pylist()), rows["label"].to_numpy().astype(float))
 
 
 def quality_score(model: Trees, text: Column) -> Column:
