@@ -98,7 +98,9 @@ def _repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
                 row, key, *_ = anchors(data, offsets, length)
                 own = names[a:a + len(offsets) - 1]
                 new = np.array([not (x in seen or seen.add(x)) for x in own.tolist()], bool)
-                yield pa.record_batch([pa.array(key[new[row]]), pa.array(own[row][new[row]])], ["key", "hash"])
+                pairs, times = np.unique(np.column_stack([own[row][new[row]], key[new[row]]]), axis=0, return_counts=True)
+                pairs = np.repeat(pairs, np.minimum(times, 2), axis=0)  # twice says that it is repeated
+                yield pa.record_batch([pa.array(pairs[:, 1]), pa.array(pairs[:, 0])], ["key", "hash"])
 
     by_key = Window.partitionBy("key").orderBy("hash")
     return (texts.select("hash", "text").mapInArrow(read, "key long, hash long")
