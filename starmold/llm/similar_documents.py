@@ -9,7 +9,7 @@ is handled once however many documents are in it. The join of the classes is exa
 2. In each posting list, every class is compared with the first one. This joins up most of a
    large group of near copies with one comparison for each member.
 3. Lists whose classes are still in different components are joined through an R-tree. Its
-   points are the classes' counts of runs in 64 groups; the sum of the smaller counts bounds an
+   points are the classes' counts of runs in 256 groups; the sum of the smaller counts bounds an
    overlap from above, for points as for the corners of tree nodes, so most pairs are never formed.
    Long lists are cut into tiles, and pairs of tiles that are one component already are left out.
 
@@ -24,6 +24,7 @@ id repeats. Other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from starmold.llm.hashing import mix, shingles, words_of
 from starmold.session import scratch_path
 
 #: Coordinates of a class in the R-tree, and children of a tree node.
-GROUPS, CHILDREN = 64, 16
+GROUPS, CHILDREN = 256, 16
 
 #: Groups (as a power of two) and rows of the table that ranks runs by frequency.
 RANK_BITS, RANK_ROW = 20, 1 << 14
@@ -199,45 +200,49 @@ def _open_lists(shared: DataFrame, component: DataFrame, points: DataFrame) -> D
     """Posting lists that hold several components, each set of classes once, cut into pairs of tiles."""
     lists = (shared.select("key", "class").distinct().join(component, F.col("class") == F.col("node"), "left")
              .select("key", "class", F.coalesce("component", "class").alias("component")))
-    kept = (lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+    kept = (lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.min("class").alias("lead"),
                                      F.bit_xor(F.xxhash64("class")).alias("members"))
-            .where("low != high").groupBy("members", "n").agg(F.min("key").alias("key")).select("key"))
+            .where("low != high").groupBy("members", "n").agg(F.min("key").alias("key"), F.first("lead").alias("lead")).select("key", "lead"))
     number = F.row_number().over(Window.partitionBy("key").orderBy("component", "class"))
-    tiled = lists.join(kept, "key", "left_semi").withColumn("tile", F.floor((number - 1) / TILE))
+    tiled = lists.join(kept, "key").withColumn("tile", F.floor((number - 1) / TILE))
     tiles = tiled.groupBy("key", "tile").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     other = tiles.select("key", F.col("tile").alias("tile_b"), F.col("low").alias("low_b"), F.col("high").alias("high_b"))
     several = F.least("low", "low_b") != F.greatest("high", "high_b")
     blocks = (tiles.join(other, "key").where((F.col("tile") <= F.col("tile_b")) & several)
               .select("key", F.col("tile").alias("i"), F.col("tile_b").alias("j"), F.explode(F.array_distinct(F.array("tile", "tile_b"))).alias("tile")))
-    return tiled.join(blocks, ["key", "tile"]).join(points, "class").select("key", "i", "j", "class", "component", "n", "counts")
+    return tiled.join(blocks, ["key", "tile"]).join(points, "class").select("lead", "key", "i", "j", "class", "component", "n", "counts")
 
 
 def _tree_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of classes in different components that an R-tree for each list can't rule out."""
+    """Pairs (a, b) of classes in different components that an R-tree for each list can't rule out.
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(rows: list[tuple]) -> np.ndarray:
-            name, component, n, counts = (np.array(x) for x in zip(*rows, strict=True))
-            found = CountTree(n, counts, percent).pairs()
-            found = np.sort(name[found[component[found[:, 0]] != component[found[:, 1]]]].reshape(-1, 2), axis=1)
-            return found
+    Near copies meet in many lists, mostly with the same lowest class (``lead``). These lists
+    go to one task, which keeps each pair once.
+    """
 
-        current, rows = None, []
-        for batch in batches:
-            found = [np.zeros((0, 2), np.int64)]
-            heads = zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True)
-            points = zip(*(batch.column(k).to_numpy(zero_copy_only=False) for k in range(3, 7)), strict=True)
-            for head, point in zip(heads, points, strict=True):
-                if head != current and rows:
-                    found.append(pairs(rows))
+    def pairs(names: np.ndarray, part: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        found = CountTree(sizes, counts, percent).pairs()
+        return np.sort(names[found[part[found[:, 0]] != part[found[:, 1]]]], axis=1)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, head, rows = [np.zeros((0, 2), np.int64)], (None,), []
+        for batch in chain(batches, [None]):
+            heads = [(None,)] if batch is None else list(zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True))
+            points = [None] if batch is None else zip(*(batch.column(k).to_numpy(zero_copy_only=False) for k in range(4, 8)), strict=True)
+            for new, point in zip(heads, points, strict=True):
+                if new != head and rows:
+                    found.append(pairs(*(np.array(x) for x in zip(*rows, strict=True))))
                     rows = []
-                current = head
+                if new[0] != head[0] or len(found) > 500:
+                    once = np.unique(np.concatenate(found), axis=0)
+                    found = [once]
+                    if new[0] != head[0] or len(once) > 1_000_000:
+                        yield pa.record_batch(list(map(pa.array, once.T)), ["a", "b"])
+                        found = [once[:0]]
+                head = new
                 rows.append(point)
-            yield pa.record_batch(list(map(pa.array, np.concatenate(found).T)), ["a", "b"])
-        if rows:
-            yield pa.record_batch(list(map(pa.array, pairs(rows).T)), ["a", "b"])
 
-    return lists.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(join, "a long, b long").distinct()
+    return lists.repartition("lead").sortWithinPartitions("lead", "key", "i", "j").mapInArrow(join, "a long, b long").distinct()
 
 
 def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = 80, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
