@@ -1,9 +1,8 @@
 """Approximate and sampled measures over the raw layer.
 
-Sketches keep the shuffle small when groups are huge: a HyperLogLog per
+Sketches keep the shuffle small when groups are huge: a theta sketch per
 month instead of a (month, product) distinct, quantile sketches per product
-instead of sorting every product's rows. Where a tolerance demands exact
-answers for small groups, an exact pass runs over those groups only.
+instead of sorting every product's rows.
 """
 
 from __future__ import annotations
@@ -13,39 +12,18 @@ from pyspark.sql import functions as F
 
 from starmold.plans.sales_model import raw_sales
 
-EXACT_BELOW = 150
+#: Size of a theta sketch as a power of two; counts below it are exact.
+SKETCH_BITS = 14
 
 
-def approx_distinct_products_by_month_of(raw: DataFrame, rsd: float = 0.01,
-                                         exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct products per (year, month) by HyperLogLog; small months are counted exactly.
+def approx_distinct_products_by_month_of(raw: DataFrame) -> DataFrame:
+    """Distinct products per (year, month) from one theta sketch a month.
 
-    Months whose sketch estimate is under ``exact_below`` get an exact count of
-    their distinct products, computed over those months' rows only.
+    Sketches skip empty strings, so each name gets a character in front.
     """
-    months = raw.select(
-        F.year("invoice_date").cast("int").alias("year"),
-        F.month("invoice_date").cast("int").alias("month"),
-        "product",
-    )
-    estimates = months.groupBy("year", "month").agg(
-        F.approx_count_distinct("product", rsd).alias("estimate")
-    )
-    small = estimates.filter(F.col("estimate") < exact_below).select(
-        F.col("year").alias("_y"), F.col("month").alias("_m")
-    )
-    # At most one row per month of history: a small, bounded broadcast.
-    exact = (
-        months.join(F.broadcast(small), F.col("year").eqNullSafe(F.col("_y"))
-                    & F.col("month").eqNullSafe(F.col("_m")), "left_semi")
-        .filter(F.col("product").isNotNull())
-        .groupBy("year", "month", "product").agg(F.lit(1).alias("_one"))
-        .groupBy(F.col("year").alias("_ey"), F.col("month").alias("_em"))
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return estimates.join(
-        exact, F.col("year").eqNullSafe(F.col("_ey")) & F.col("month").eqNullSafe(F.col("_em")), "left"
-    ).select("year", "month", F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("products"))
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), F.col("product")), SKETCH_BITS)
+    return raw.groupBy(F.year("invoice_date").cast("int").alias("year"), F.month("invoice_date").cast("int").alias("month")).agg(
+        F.theta_sketch_estimate(sketch).cast("bigint").alias("products"))
 
 
 def approx_units_quantiles_of(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:

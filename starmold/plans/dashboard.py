@@ -97,7 +97,7 @@ def dashboard_metrics_of(model: SalesModel) -> DataFrame:
                  F.col("method_name").alias("m")),
     )
     return per_method.agg(
-        F.sum("orders").cast("bigint").alias("orders"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
         F.sum("_rev").cast("bigint").alias("revenue"),
         (F.sum("_units") / F.sum("_units_n")).cast("double").alias("avg_units_sold"),
         best.alias("_best"),

@@ -241,7 +241,9 @@ def _combined_order(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 def _member_text(*cols: str) -> Column:
-    return F.concat_ws(" | ", *[F.coalesce(F.col(c), F.lit("")) for c in cols])
+    """The member as shown, and as a key that tells NULL from an empty name."""
+    return F.struct(F.concat_ws(" | ", *[F.coalesce(F.col(c), F.lit("")) for c in cols]).alias("shown"),
+                    F.to_json(F.array(*cols)).alias("key"))
 
 
 def _dimension_members(raw: DataFrame) -> DataFrame:
@@ -273,9 +275,10 @@ def key_drift_of(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Members present in both builds whose surrogate key differs."""
     old = _dimension_members(old_rows).withColumnRenamed("id", "old_id")
     new = _dimension_members(_combined_order(old_rows, new_rows)).withColumnRenamed("id", "new_id")
-    return old.join(new, ["dimension", "member"], "inner").filter(
+    old = old.select("dimension", "member.key", "old_id")
+    return old.join(new.select("dimension", "member.key", "member.shown", "new_id"), ["dimension", "key"]).filter(
         F.col("old_id") != F.col("new_id")
-    ).select("dimension", "member", F.col("old_id").cast("int"), F.col("new_id").cast("int"))
+    ).select("dimension", F.col("shown").alias("member"), F.col("old_id").cast("int"), F.col("new_id").cast("int"))
 
 
 def key_drift_after_reload(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from starmold.plans.sales_model import (
     RAW_SCHEMA,
     SALES_MODEL_SQL,
     SalesModel,
+    build_dimensions,
     build_model,
     raw_sales,
 )
@@ -362,6 +363,25 @@ def raw_table_scan_of(raw: DataFrame, observation: Observation | None = None) ->
 
 # Queries over a tables folder ------------------------------------------------
 
+def price_change_impact_of(raw: DataFrame) -> DataFrame:
+    """Revenue per product at each row's own price and at the first-seen price that the model keeps."""
+    first = build_dimensions(raw, only=("product",)).product.select(
+        F.col("product_name"), F.col("price_per_unit").cast("int").alias("model_price"))
+    both = F.col("price_per_unit").isNotNull() & F.col("units_sold").isNotNull()
+    price, units = F.col("price_per_unit").cast("bigint"), F.col("units_sold").cast("bigint")
+    sums = raw.groupBy("product").agg(F.coalesce(F.sum(F.when(both, price * units)), F.lit(0)).alias("own_revenue"),
+                                      F.coalesce(F.sum(F.when(both, units)), F.lit(0)).alias("units"))
+    return (sums.join(first, F.col("product").eqNullSafe(F.col("product_name")))
+            .withColumn("model_revenue", F.col("model_price") * F.col("units"))
+            .select("product_name", "model_price", "own_revenue", "model_revenue",
+                    (F.col("own_revenue") - F.col("model_revenue")).alias("difference")))
+
+
+def price_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What keeping each product's first price does to its revenue."""
+    return price_change_impact_of(raw_sales(spark, tables_dir))
+
+
 def duplicate_source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows repeated in every business column, with their first occurrence."""
     return duplicate_source_rows_of(raw_sales(spark, tables_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmold.operators.dimension import (
+    SET_COL,
     FIRST_MAJOR,
     FIRST_MINOR,
     MemberSet,
@@ -95,7 +96,7 @@ class SalesModel:
     sales_method: DataFrame
     fact: DataFrame
     state_paths: DataFrame
-    dimension_rows: int
+    dimension_rows: dict[str, int]
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -124,7 +125,7 @@ class Dimensions:
     city: DataFrame
     product: DataFrame
     sales_method: DataFrame
-    rows: int
+    rows: dict[str, int]  # members of each set, cities after fan-out
 
     @property
     def state(self) -> DataFrame | None:
@@ -160,13 +161,14 @@ def build_dimensions(raw: DataFrame, only=ALL_DIMENSIONS) -> Dimensions:
     sets = [m for m in MEMBER_SETS if m.name in wanted]
     needed = sorted({c for m in sets for c in (*m.keys, *m.carry)} | {"source_file", "source_row"})
     members = first_seen_members(raw.select(*needed), sets)
-    numbered, rows = number_members(members, "_id")
+    numbered, _ = number_members(members, "_id")
+    rows = {r[SET_COL]: r["count"] for r in numbered.groupBy(SET_COL).count().collect()}  # one row a set
 
     region = state_paths = city = product = sales_method = retailer = None
     if "region" in wanted:
         region = member_frame(numbered, "region", {"region": "region_name", "_id": "region_id"})
     if "state" in wanted:
-        small_region = broadcast_if_small(region, rows)
+        small_region = broadcast_if_small(region, rows.get("region", 0))
         state_members = member_frame(
             numbered, "state",
             {"state": "state_name", "region": "region_name", "_id": "state_id",
@@ -179,7 +181,7 @@ def build_dimensions(raw: DataFrame, only=ALL_DIMENSIONS) -> Dimensions:
             state_members["state_id"],
         )
     if "city" in wanted:
-        small_states = broadcast_if_small(state_paths, rows)
+        small_states = broadcast_if_small(state_paths, rows.get("state", 0))
         city_pairs = member_frame(
             numbered, "city",
             {"city": "city_name", "state": "state_key", FIRST_MAJOR: FIRST_MAJOR,
@@ -190,7 +192,7 @@ def build_dimensions(raw: DataFrame, only=ALL_DIMENSIONS) -> Dimensions:
         ).select(
             "city_name", small_states["state_id"], FIRST_MAJOR, FIRST_MINOR,
         )
-        city_numbered, _ = dense_sequence(city_fanned, [FIRST_MAJOR, FIRST_MINOR, "state_id"], "city_id")
+        city_numbered, rows["city"] = dense_sequence(city_fanned, [FIRST_MAJOR, FIRST_MINOR, "state_id"], "city_id")
         city = city_numbered.select("city_name", "state_id", F.col("city_id").cast("int").alias("city_id"))
     if "product" in wanted:
         product = member_frame(
@@ -226,7 +228,7 @@ def build_fact(raw: DataFrame, dims: Dimensions, full_path: bool = False,
             F.col("state_name").alias("_s_name"), F.col("region_name").alias("_s_region"),
             F.col("region_id"), F.col("state_id"),
         ),
-        rows,
+        rows.get("state", 0),
     )
     src = raw.select(*MODEL_INPUT_COLUMNS)
     state_on = F.col("state").eqNullSafe(F.col("_s_name"))
@@ -237,18 +239,18 @@ def build_fact(raw: DataFrame, dims: Dimensions, full_path: bool = False,
         cities = broadcast_if_small(
             dims.city.select(F.col("city_name").alias("_c_name"), F.col("state_id").alias("_c_state"),
                              "city_id"),
-            rows,
+            rows.get("city", 0),
         )
         keyed = keyed.join(cities, F.col("city").eqNullSafe(F.col("_c_name"))
                            & F.col("state_id").eqNullSafe(F.col("_c_state")), "left")
     if "product_id" in keys:
         products = broadcast_if_small(
-            dims.product.select(F.col("product_name").alias("_p_name"), "product_id"), rows
+            dims.product.select(F.col("product_name").alias("_p_name"), "product_id"), rows.get("product", 0)
         )
         keyed = keyed.join(products, F.col("product").eqNullSafe(F.col("_p_name")), "left")
     if "sales_method_id" in keys:
         methods = broadcast_if_small(
-            dims.sales_method.select(F.col("method_name").alias("_m_name"), "sales_method_id"), rows
+            dims.sales_method.select(F.col("method_name").alias("_m_name"), "sales_method_id"), rows.get("sales_method", 0)
         )
         keyed = keyed.join(methods, F.col("sales_method").eqNullSafe(F.col("_m_name")), "left")
     present = [(c, t) for c, t in FACT_SCHEMA[1:] if c not in FACT_KEYS or c in keys]

@@ -340,6 +340,28 @@ def daily_refresh_history_of(files: DataFrame, cells: DataFrame,
 
 # Queries over a tables folder ------------------------------------------------
 
+def load_health_by_channel_of(files: DataFrame, result: LoadResult, days: int = 60) -> DataFrame:
+    """Drops, rejections, late rows and landing delay per channel. ``result`` loads every drop, replaced ones too."""
+    late = F.datediff(F.to_date("dropped_at"), F.col("invoice_date")) > days
+    rows = result.rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"), F.count("invoice_date").alias("dated"),
+                                              F.count_if(late).alias("late"))
+    delay = (F.unix_micros("dropped_at") - F.unix_micros("modified_at")) / F.lit(3.6e9)
+    per_drop = (files.select("file_id", "channel", delay.alias("delay"))
+                .join(result.files.select("file_id", "status"), "file_id").join(rows, "file_id", "left"))
+    rejected = F.count_if(F.col("status") == "rejected")
+    return per_drop.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("drops"), rejected.alias("rejected"), (rejected / F.count(F.lit(1))).alias("rejected_share"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.try_divide(F.sum("late"), F.sum("dated")).cast("double").alias("late_share"),
+        F.median("delay").alias("median_delay_hours"))
+
+
+def load_health_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival channel, how much of what it sends is rejected or late, to spot a failing sender."""
+    files, cells = _inputs(spark, tables_dir)
+    return load_health_by_channel_of(files, load_workbooks(files, cells, SALES_SHEET))
+
+
 def workbook_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Untyped first-sheet rows of every drop, keyed by header text."""
     files, cells = _inputs(spark, tables_dir)

@@ -24,7 +24,7 @@ batch's increment to a published model keyed by batch id.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmold.plans.incremental import ModelTables, model_increment
@@ -73,14 +73,14 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def current_raw_layer(spark: SparkSession, log_dir: str) -> DataFrame:
+def current_raw_layer(spark: SparkSession, log_dir: str, columns: list[str] = RAW_COLUMNS) -> DataFrame:
     """Rows of the latest logged drop of every path (none for rejected drops)."""
     files = _read_or_none(spark, f"{log_dir}/files")
     rows = _read_or_none(spark, f"{log_dir}/rows")
     if files is None or rows is None:
         raise ValueError(f"nothing has been ingested into {log_dir}")
     current = _latest_per_path(files.drop("batch")).filter(F.col("status") == "loaded")
-    return rows.join(current.select("file_id"), "file_id", "left_semi").select(*RAW_COLUMNS)
+    return rows.join(current.select("file_id"), "file_id", "left_semi").select(*columns)
 
 
 def arrival_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,18 +141,35 @@ def daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def daily_revenue_in_drop_order(rows: DataFrame, delay_days: int = 60) -> DataFrame:
+    """Revenue and rows per invoice day, without rows that were late when their workbook landed.
+
+    A workbook's watermark is the latest invoice date in all workbooks that landed before it,
+    minus ``delay_days``. So the result follows from the order of landing alone, however the
+    rows were batched or stored.
+    """
+    drops = rows.groupBy("file_id", "dropped_at", F.trunc("dropped_at", "month").alias("month")).agg(
+        F.max("invoice_date").alias("latest"))
+    in_month = Window.partitionBy("month").orderBy("dropped_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
+    months = drops.groupBy("month").agg(F.max("latest").alias("latest")).select(  # one row a month
+        "month", F.max("latest").over(Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    seen = F.greatest(F.max("latest").over(in_month), F.col("before"))
+    watermarks = drops.join(months, "month").select("file_id", F.date_sub(seen, delay_days).alias("watermark"))
+    kept = rows.join(watermarks, "file_id").filter(F.col("watermark").isNull() | (F.col("invoice_date") >= F.col("watermark")))
+    return _daily_partials(kept.filter(F.col("invoice_date").isNotNull())).select(
+        "invoice_date", "rows", F.col("revenue").cast("bigint").alias("revenue"))
+
+
 def windowed_revenue_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily revenue over streamed workbook rows; rows dated more than 60 days before the
-    latest date of earlier batches are dropped."""
+    latest date of workbooks that landed earlier are dropped."""
     files_schema = read_table(spark, tables_dir, "workbook_files").schema
     cells = read_table(spark, tables_dir, "sheet_cells")
     base = scratch_path(spark, "daily-revenue")
     run_arrival_ingest(stream_table(spark, tables_dir, "workbook_files", files_schema, 1),
                        cells, f"{base}/log", f"{base}/ingest-checkpoint")
-    row_schema = spark.read.parquet(f"{base}/log/rows").schema
-    rows = stream_folder(spark, f"{base}/log/rows", row_schema, 1)
-    run_daily_revenue(rows, f"{base}/daily", f"{base}/checkpoint")
-    return daily_revenue(spark, f"{base}/daily")
+    rows = current_raw_layer(spark, f"{base}/log", ["file_id", "dropped_at", "invoice_date", "total_sales"])
+    return daily_revenue_in_drop_order(rows)
 
 
 # Model refresh ----------------------------------------------------------------------
