@@ -8,9 +8,10 @@ running sums per region, times a month-of-year seasonal index.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmold.functions.text import fold_name
 from starmold.operators.sequence import broadcast_if_small, materialize
 from starmold.plans.dashboard import _model
 from starmold.plans.sales_model import raw_sales
@@ -56,18 +57,21 @@ def monthly_revenue_forecast_of(fact: DataFrame, region: DataFrame, horizon: int
 
     Trend: least squares of monthly revenue on the month index, per region.
     Season: revenue over trend, summed per calendar month (1 when unseen).
-    Months without sales inside a region's history count as zero.
+    All regions share one last month, the latest of the whole history. A
+    region's months without sales count as zero from its first month to that one.
     """
     observed = (
         fact.filter(F.col("invoice_date").isNotNull())
         .groupBy("region_id", (F.year("invoice_date") * 12 + F.month("invoice_date") - 1).alias("t"))
         .agg(F.coalesce(F.sum("total_sales"), F.lit(0)).cast("double").alias("y"))
     )
-    # Months without sales count as zero between a region's first and last month.
-    span = observed.groupBy("region_id").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
-    calendar = span.select("region_id", F.explode(F.sequence("t0", "t1")).alias("t"))
+    span = observed.groupBy("region_id").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))  # one row a region
+    last = F.max("t1").over(Window.partitionBy(F.lit(0)))
+    calendar = span.withColumn("last", last).select(
+        F.col("region_id").alias("_region"), F.explode(F.sequence("t0", "last")).alias("_t"))
     monthly = (
-        calendar.join(observed, ["region_id", "t"], "left")
+        calendar.join(observed, F.col("_region").eqNullSafe(F.col("region_id")) & (F.col("_t") == F.col("t")), "left")
+        .select(F.col("_region").alias("region_id"), F.col("_t").alias("t"), "y")
         .withColumn("y", F.coalesce(F.col("y"), F.lit(0.0)))
         .withColumn("month", (F.col("t") % 12 + 1).cast("int"))
         .withColumn("t", F.col("t").cast("double"))
@@ -113,52 +117,50 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Retailer segments ------------------------------------------------------------------
 
-PRODUCT_HASH_BUCKETS = 32
+METHOD_HASH_BUCKETS, PRODUCT_HASH_BUCKETS = 16, 32
 
 
-def retailer_features(raw: DataFrame, buckets: int = PRODUCT_HASH_BUCKETS) -> tuple[DataFrame, list[str]]:
-    """Per retailer: order share of each sales method and of each product hash bucket.
+def retailer_features(raw: DataFrame) -> DataFrame:
+    """Per retailer: orders, the share of each sales method, and features for clustering.
 
-    Hashing products into a fixed number of buckets keeps the feature width
-    fixed however many products there are. Returns the features and the
-    sales methods in feature order.
+    Names that differ only in case, outer spaces or Unicode form are one
+    retailer, shown in its most frequent spelling, and one method. The features
+    are order shares of hashed methods and products, so there are as many of
+    them however many names occur.
     """
-    # Distinct methods: a handful of names, collected to fix the feature order.
-    methods = [r[0] for r in raw.select("sales_method").distinct().orderBy("sales_method").collect()
-               if r[0] is not None]
-    rows = raw.filter(F.col("retailer").isNotNull()).withColumn(
-        "_b", F.pmod(F.xxhash64("product"), F.lit(buckets)).cast("int"))
-    counts = rows.groupBy("retailer").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.col("sales_method") == F.lit(m)).alias(f"_m{i}") for i, m in enumerate(methods)],
-        *[F.count_if(F.col("_b") == F.lit(b)).alias(f"_b{b}") for b in range(buckets)],
-    )
-    shares = [F.col(f"_m{i}") / F.col("_n") for i in range(len(methods))] + [
-        F.col(f"_b{b}") / F.col("_n") for b in range(buckets)]
-    out = counts.select("retailer", F.col("_n").alias("orders"), F.array(*shares).alias("features"))
-    return out, methods
+    counts = raw.filter(F.col("retailer").isNotNull()).groupBy(
+        "retailer", "sales_method", F.pmod(F.xxhash64("product"), F.lit(PRODUCT_HASH_BUCKETS)).alias("_product"),
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    folded = counts.select(fold_name("retailer").alias("_r"), "retailer", fold_name("sales_method").alias("_m"), "_product", "_n")
+    spelling = folded.groupBy("_r", "retailer").agg(F.sum("_n").alias("_n")).groupBy("_r").agg(
+        F.max_by("retailer", F.struct("_n", "retailer")).alias("retailer"))
+    methods = folded.groupBy("_r", "_m").agg(F.sum("_n").alias("_n")).groupBy("_r").agg(
+        F.collect_list(F.when(F.col("_m").isNotNull(), F.struct("_m", "_n"))).alias("_methods"))
+    method = F.pmod(F.xxhash64("_m"), F.lit(METHOD_HASH_BUCKETS))
+    sums = folded.groupBy("_r").agg(F.sum("_n").alias("orders"), F.array(
+        *[F.coalesce(F.sum(F.when(F.col("_m").isNotNull() & (method == b), F.col("_n"))), F.lit(0)) for b in range(METHOD_HASH_BUCKETS)],
+        *[F.coalesce(F.sum(F.when(F.col("_product") == b, F.col("_n"))), F.lit(0)) for b in range(PRODUCT_HASH_BUCKETS)],
+    ).alias("_sums"))
+    return sums.join(spelling, "_r").join(methods, "_r").select(
+        "retailer", "orders", F.transform("_sums", lambda n: n / F.col("orders")).alias("features"),
+        F.map_from_entries(F.transform("_methods", lambda m: F.struct(m["_m"], m["_n"] / F.col("orders")))).alias("method_shares"))
 
 
 def retailer_segments_of(raw: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Retailers grouped by sales-method and product mix with k-means (Spark ML).
 
-    One row per non-NULL retailer name: its segment, order count and the
-    share of its orders per sales method (names exact, so case variants are
-    separate methods).
+    One row per retailer with a name: its segment, order count and the share
+    of its orders per sales method.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    features, methods = retailer_features(raw)
+    features, n = materialize(retailer_features(raw))
     data = features.withColumn("vector", array_to_vector("features"))
-    n = data.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="vector", predictionCol="segment").fit(data)
-    segmented = model.transform(data)
-    return segmented.select(
-        "retailer", F.col("segment").cast("int"), F.col("orders").cast("bigint"),
-        F.map_from_arrays(F.array(*[F.lit(m) for m in methods]),
-                          F.slice("features", 1, len(methods))).alias("method_shares"),
-    )
+    if n < 2:
+        return features.select("retailer", F.lit(0).alias("segment"), F.col("orders").cast("bigint"), "method_shares")
+    model = KMeans(k=min(k, n), seed=seed, featuresCol="vector", predictionCol="segment").fit(data)
+    return model.transform(data).select("retailer", F.col("segment").cast("int"), F.col("orders").cast("bigint"), "method_shares")
 
 
 def retailer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,13 +173,13 @@ def retailer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def margin_model_of(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Learn operating margin from product, method, region and price; flag rows far off.
 
-    A linear model (Spark ML) on one-hot product, method and region and the
+    A linear model (Spark ML) on hashed product, method and region and the
     log price, fitted on rows with a margin. Every raw row gets its expected
     margin and residual; ``flagged`` marks residuals beyond ``threshold``
-    times the residual standard deviation.
+    times the residual standard deviation. Hashing keeps the model's size fixed
+    however many products there are.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher
     from pyspark.ml.regression import LinearRegression
 
     cats = ["product", "sales_method", "region"]
@@ -186,15 +188,10 @@ def margin_model_of(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
         F.log1p(F.greatest(F.coalesce(F.col("price_per_unit"), F.lit(0)), F.lit(0))).alias("log_price"),
         "operating_margin",
     )
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
-                                handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["log_price"], outputCol="x"))
-    stages.append(LinearRegression(featuresCol="x", labelCol="operating_margin", predictionCol="expected",
-                                   regParam=0.01))
-    train = prepared.filter(F.col("operating_margin").isNotNull())
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(prepared).withColumn("residual", F.col("operating_margin") - F.col("expected"))
+    hashed = FeatureHasher(inputCols=[*cats, "log_price"], outputCol="x", numFeatures=1 << 14).transform(prepared)
+    model = LinearRegression(featuresCol="x", labelCol="operating_margin", predictionCol="expected", regParam=0.01).fit(
+        hashed.filter(F.col("operating_margin").isNotNull()))
+    scored = model.transform(hashed).withColumn("residual", F.col("operating_margin") - F.col("expected"))
     sd = scored.agg(F.stddev("residual")).first()[0] or 0.0
     return scored.select(
         "source_file", "source_row", F.col("operating_margin"), F.col("expected").alias("expected_margin"),

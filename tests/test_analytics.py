@@ -67,3 +67,22 @@ def test_margin_model_learns_and_flags_planted_error(spark):
     assert sum(r.flagged for r in out.values()) <= 5
     held = [abs(r.expected_margin - (0.1 if i % 2 else 0.3)) for i, r in out.items() if i != 999]
     assert max(held) < 0.02
+
+
+def test_forecast_starts_after_the_common_last_month(spark):
+    # Made-up sales: the East stops selling a year before the West does.
+    rows = [(1, dt.date(2020 + i // 12, i % 12 + 1, 1), 100) for i in range(36)]
+    rows += [(2, dt.date(2020 + i // 12, i % 12 + 1, 1), 100) for i in range(24)]
+    fact = spark.createDataFrame(rows, "region_id int, invoice_date date, total_sales int")
+    region = spark.createDataFrame([(1, "West"), (2, "East")], "region_id int, region_name string")
+    out = analytics.monthly_revenue_forecast_of(fact, region).collect()
+    assert {(r.region_name, r.year, r.month) for r in out} == {(n, 2023, m) for n in ("West", "East") for m in (1, 2, 3)}
+    assert all(r.revenue_forecast < 100 for r in out if r.region_name == "East")
+
+
+def test_segments_fold_spellings(spark):
+    # Made-up retailer written in two ways, with two spellings of a method.
+    rows = [("Acme", "Tent", "Online", "West", 1, 0.2, "f", n) for n in range(3)]
+    rows += [("ACME ", "Cap", "online", "West", 1, 0.2, "f", 9), ("ACME ", "Cap", None, "West", 1, 0.2, "f", 10)]
+    out = [tuple(r) for r in analytics.retailer_segments_of(_sales_rows(spark, rows)).select("retailer", "orders", "method_shares").collect()]
+    assert out == [("Acme", 5, {"online": 0.8})]
