@@ -13,10 +13,12 @@ custom formats with date tokens) that mark a number as a day serial.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -35,6 +37,9 @@ PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 # Built-in number formats that display dates or times.
 BUILTIN_DATE_FORMATS = frozenset([14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47])
 
+# What reading a damaged or encrypted workbook raises.
+DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError, RuntimeError)
+
 RECORD_SCHEMA = pa.schema([
     ("record", pa.string()),
     ("path", pa.string()),
@@ -127,19 +132,34 @@ def decode_workbook(path: str, file_id: int, content: bytes, modified_micros: in
     """Records of one workbook: a catalogue record, then one record per non-empty cell.
 
     An unreadable file yields its catalogue record only (no sheets, no cells).
+    So does one with any damaged part: a first pass over all cells finds the
+    damage before a cell is passed on, without holding the cells in memory.
     """
     file_rec = dict(record="file", path=path, file_id=file_id, modified_micros=modified_micros,
                     size_bytes=size_bytes)
     try:
         book = zipfile.ZipFile(io.BytesIO(content))
         sheets, date1904 = _sheets(book)
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
+        parts = [part for _, part in sheets], _shared_strings(book), _date_styles(book), date1904
+        for _ in _cells(book, *parts):
+            pass
+    except DAMAGE:
         yield dict(file_rec, date1904=False, sheet_names=[])
         return
     yield dict(file_rec, date1904=date1904, sheet_names=[name for name, _ in sheets])
-    shared = _shared_strings(book)
-    dates = _date_styles(book)
-    for sheet_no, (_, part) in enumerate(sheets, start=1):
+    for cell in _cells(book, *parts):
+        yield dict(cell, record="cell", path=path, file_id=file_id)
+
+
+def _iso_serial(text: str, date1904: bool) -> float:
+    """An ISO date or time stamp as a day serial of the workbook's date system."""
+    start = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
+    return (dt.datetime.fromisoformat(text).replace(tzinfo=None) - start) / dt.timedelta(days=1)
+
+
+def _cells(book: zipfile.ZipFile, parts: list[str], shared: list[str], dates: set[int], date1904: bool) -> Iterator[dict]:
+    """Every non-empty cell of the sheets stored in ``parts``."""
+    for sheet_no, part in enumerate(parts, start=1):
         if part not in book.namelist():
             continue
         with book.open(part) as stream:
@@ -155,8 +175,7 @@ def decode_workbook(path: str, file_id: int, content: bytes, modified_micros: in
                 f = elem.find(_q("f"))
                 value = v.text if v is not None else None
                 formula = ("=" + f.text) if f is not None and f.text else None
-                rec = dict(record="cell", path=path, file_id=file_id, sheet_no=sheet_no,
-                           row_no=int(m.group(2)), col_no=_column_number(m.group(1)),
+                rec = dict(sheet_no=sheet_no, row_no=int(m.group(2)), col_no=_column_number(m.group(1)),
                            text=None, number=None, formula=formula)
                 if t == "inlineStr":
                     rec.update(kind="s", text=_text_of(elem))
@@ -170,6 +189,8 @@ def decode_workbook(path: str, file_id: int, content: bytes, modified_micros: in
                     rec.update(kind="b", number=float(value))
                 elif t == "e":
                     rec.update(kind="e", text=value)
+                elif t == "d":
+                    rec.update(kind="d", number=_iso_serial(value, date1904))
                 else:
                     style = int(elem.get("s", "0"))
                     rec.update(kind="d" if style in dates else "n", number=float(value))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import zipfile
 
@@ -137,3 +138,23 @@ def test_decode_and_load(spark, tmp_path):
         None, None, -3, 1, -3, None, None, dt.date(2020, 8, 23))
     blank = rows[("book_a.xlsx", 4)]
     assert all(blank[c] is None for c in SALES_SHEET.columns)
+
+
+def test_damaged_sheet_is_unreadable_and_iso_dates_are_read():
+    # Made-up workbooks: one cell with an ISO date, and one that refers to a shared string that isn't there.
+    from starmold.sources.xlsx import decode_workbook
+
+    def records(cell: str, date1904: bool = False) -> list[dict]:
+        content = io.BytesIO()
+        write_workbook(content, ["only"], [{}], date1904)
+        with zipfile.ZipFile(content) as old, zipfile.ZipFile(new := io.BytesIO(), "w") as book:
+            for part in old.namelist():
+                body = old.read(part).decode()
+                book.writestr(part, body.replace("<sheetData>", f'<sheetData><row r="1">{cell}</row>') if "sheet1" in part else body)
+        return list(decode_workbook("a.xlsx", 1, new.getvalue()))
+
+    _, cell = records('<c r="A1" t="d"><v>2020-06-03T12:00:00Z</v></c>')
+    assert (cell["kind"], cell["number"]) == ("d", 43985.5)
+    assert records('<c r="A1" t="d"><v>1904-01-02</v></c>', True)[1]["number"] == 1.0
+    damaged = records('<c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>9</v></c>')
+    assert len(damaged) == 1 and damaged[0]["sheet_names"] == []
