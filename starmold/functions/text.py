@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import sys
+import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -31,34 +30,24 @@ def fold_name(values: pd.Series) -> pd.Series:
     return values.map(fold_text, na_action="ignore")
 
 
-def deletion_variants(col: Column, max_deletions: int = 2) -> Column:
-    """All distinct strings made by deleting up to ``max_deletions`` (1 or 2) characters.
+def segment_keys(text: Column, edits: int, inside: bool = False) -> Column:
+    """Keys under which texts within ``edits`` edits of each other meet.
 
-    Two strings lie within Levenshtein distance k only if they share such a
-    variant (k deletions each at most), so joining on variants finds every
-    candidate pair without comparing all pairs.
+    A text is cut into ``edits`` + 1 segments of nearly equal length. An edit
+    changes one of them at most, so one stays whole in the other text, shifted
+    by ``edits`` characters at most. The keys are a text's own segments or, with
+    ``inside``, all its substrings that may be a segment of such another text.
     """
-    s = col
-    n = F.char_length(s)
-    one = F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, n)),
-    )
-    parts = [F.array(s), F.when(n > 0, one).otherwise(F.array())]
-    if max_deletions >= 2:
-        def drop_two(i):
-            rest = F.when(
-                i < n, F.sequence(i + 1, F.greatest(n, i + 1))
-            ).otherwise(F.array().cast("array<int>"))
-            return F.transform(
-                rest,
-                lambda j: F.concat(
-                    F.substring(s, F.lit(1), i - 1),
-                    F.substring(s, i + 1, j - i - 1),
-                    F.substring(s, j + 1, n),
-                ),
-            )
-
-        two = F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), drop_two))
-        parts.append(F.when(n > 1, two).otherwise(F.array()))
-    return F.array_distinct(F.concat(*parts))
+    n, none = F.char_length(text), F.lit(0)
+    lengths = F.sequence(F.greatest(n - edits, none), n + edits) if inside else F.array(n)
+    shifts = F.sequence(F.lit(-edits), F.lit(edits)) if inside else F.array(none)
+
+    def cut(length: Column, part: Column) -> Column:
+        start = F.floor(part * length / (edits + 1)).cast("int")
+        size = F.floor((part + 1) * length / (edits + 1)).cast("int") - start
+        return F.transform(F.filter(shifts, lambda shift: start + shift >= 0),
+                           lambda shift: F.struct(length.alias("length"), part.alias("part"),
+                                                  F.substring(text, start + shift + 1, size).alias("segment")))
+
+    parts = F.sequence(none, F.lit(edits))
+    return F.array_distinct(F.flatten(F.flatten(F.transform(lengths, lambda length: F.transform(parts, lambda part: cut(length, part))))))

@@ -14,6 +14,7 @@ applying them together.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,10 +28,11 @@ from starmold.operators.dimension import (
     member_frame,
 )
 from starmold.operators.sequence import broadcast_if_small, dense_sequence, materialize, number_in_order
-from starmold.plans.publish import Warehouse, write_counted
+from starmold.plans.publish import AuditLog, Warehouse, publish_set, write_counted
 from starmold.plans.sales_model import (
     FACT_SCHEMA,
     MODEL_INPUT_COLUMNS,
+    MODEL_TABLES,
     SalesModel,
     build_dimensions,
     raw_sales,
@@ -202,18 +204,14 @@ def model_increment(base: ModelTables, new_rows: DataFrame) -> Increment:
     )
 
 
-def append_increment(increment: Increment, warehouse: Warehouse) -> dict[str, int]:
-    """Append new members, then new fact rows, to the published tables."""
-    written = {}
-    for name, df in [("retailer", increment.retailer), ("region", increment.region),
-                     ("state", increment.state), ("city", increment.city),
-                     ("product", increment.product), ("sales_method", increment.sales_method),
-                     ("sales_transaction", increment.fact)]:
-        path = warehouse.path("processed", name)
-        staged = f"{warehouse.root.rstrip('/')}/_increments/{name}"
-        written[name] = write_counted(df, staged)
-        df.sparkSession.read.parquet(staged).write.mode("append").parquet(path)
-    return written
+def append_increment(increment: Increment, warehouse: Warehouse, batch: str | None = None) -> dict[str, int]:
+    """Add new members and fact rows to the published tables, all at once.
+
+    A named ``batch`` is added once: after a failure, the same call can be made again.
+    """
+    tables = {"retailer": increment.retailer, "region": increment.region, "state": increment.state, "city": increment.city,
+              "product": increment.product, "sales_method": increment.sales_method, "sales_transaction": increment.fact}
+    return publish_set(increment.fact.sparkSession, warehouse, "processed", tables, list(MODEL_TABLES), add_as=batch or uuid.uuid4().hex)
 
 
 def incremental_model_update(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,7 +287,11 @@ def key_drift_after_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the seven model tables built from invoice_rows; returns the published fact."""
-    warehouse = Warehouse(scratch_path(spark, "warehouse"))
-    publish_model(spark, raw_sales(spark, tables_dir), warehouse)
+    """Publish the seven model tables built from invoice_rows; returns the published fact.
+
+    The counts of rows read and written are stored beside them, as the table load_counts.
+    """
+    warehouse, audit = Warehouse(scratch_path(spark, "warehouse")), AuditLog()
+    publish_model(spark, raw_sales(spark, tables_dir), warehouse, audit)
+    write_counted(audit.to_frame(spark), warehouse.path("audit", "load_counts"))
     return warehouse.read(spark, "processed", "sales_transaction")

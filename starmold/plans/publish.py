@@ -2,11 +2,11 @@
 
 Two targets:
 
-* Folders (``publish_set``): ``<root>/raw/<table>`` and
-  ``<root>/processed/<table>``, Parquet. Every table of the set is first
-  written into a staging folder of its own run and validated there; only then
-  are the final tables replaced in order (the fact last). A failure before
-  the swap leaves the published tables untouched.
+* Folders (``publish_set``): every table of the set is written once, into a
+  folder of its own run under ``<root>/<layer>/<table>``, the fact last. After
+  they are validated, one small file names the folders that are current, for
+  all tables at once. So readers see the old set or the new one, and a failure
+  at any point leaves the published set whole.
 * Catalog tables (``publish_catalog``): every table is written once into a new
   folder of its run, validated, and the catalog table is then repointed to it
   (fact last), so nothing is copied.
@@ -20,11 +20,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 
+#: One published set: the runs whose folders make up each table, and the named batches added to it.
+VERSION = "version long, tables map<string,array<string>>, batches array<string>"
+
+
 @dataclass
 class Warehouse:
     """Folder layout of the raw and processed layers."""
@@ -34,18 +40,34 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
-    def staging(self, run_id: str, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/_staging/{run_id}/{layer}/{table}"
+    def current(self, spark: SparkSession, layer: str) -> Row:
+        """The latest published version of a layer; version 0, without tables, before the first."""
+        try:
+            latest = spark.read.schema(VERSION).parquet(self.path("versions", layer)).orderBy(F.desc("version")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            latest = None
+        return latest or Row(version=0, tables={}, batches=[])
+
+    def switch(self, spark: SparkSession, layer: str, tables: Mapping[str, list[str]], batches: list[str]) -> None:
+        """Make these runs current for their tables, all at once; the layer's other tables stay."""
+        now = self.current(spark, layer)
+        version = spark.createDataFrame([(now.version + 1, {**now.tables, **tables}, batches)], VERSION)
+        version.coalesce(1).write.mode("append").parquet(self.path("versions", layer))
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(layer, table))
+        """A published table, or one stored without versions."""
+        runs = self.current(spark, layer).tables.get(table)
+        return spark.read.parquet(*[f"{self.path(layer, table)}/{run}" for run in runs] if runs else [self.path(layer, table)])
 
 
 @dataclass
 class AuditLog:
-    """Rows and columns read and written per step."""
+    """Rows and columns read and written per step; ``tables`` holds steps that Spark counted itself."""
 
     rows: list[dict] = field(default_factory=list)
+    tables: list[DataFrame] = field(default_factory=list)
 
     def record(self, stage: str, name: str, rows_read: int | None, columns_read: int | None,
                rows_written: int | None, status: str) -> None:
@@ -54,11 +76,12 @@ class AuditLog:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         schema = "stage string, name string, rows_read bigint, columns_read int, rows_written bigint, status string"
-        return spark.createDataFrame(
+        own = spark.createDataFrame(
             [(r["stage"], r["name"], r["rows_read"], r["columns_read"], r["rows_written"], r["status"])
              for r in self.rows],
             schema,
         )
+        return reduce(DataFrame.unionByName, [*self.tables, own])
 
 
 def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
@@ -94,21 +117,32 @@ def publish_set(
     validate: Callable[[Mapping[str, DataFrame]], None] | None = None,
     audit: AuditLog | None = None,
     rows_read: int | None = None,
+    add_as: str | None = None,
 ) -> dict[str, int]:
-    """Stage, validate, then replace every table of ``tables`` in ``order``."""
-    run_id = uuid.uuid4().hex
-    staged: dict[str, DataFrame] = {}
+    """Write every table of ``tables`` in ``order``, validate them, then replace all at once.
+
+    With ``add_as``, the name of a batch, the rows are added to the published
+    tables instead. A batch that is part of them already is not added again.
+    """
+    before = warehouse.current(spark, layer)
+    if add_as is not None and add_as in before.batches:
+        return dict.fromkeys(order, 0)
+    run = uuid.uuid4().hex
+    written: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
     for name in order:
-        path = warehouse.staging(run_id, layer, name)
+        path = f"{warehouse.path(layer, name)}/{run}"
         counts[name] = write_counted(tables[name], path)
-        staged[name] = spark.read.parquet(path)
+        written[name] = spark.read.parquet(path)
     if validate is not None:
-        validate(staged)
-    for name in order:
-        staged[name].write.mode("overwrite").parquet(warehouse.path(layer, name))
-        if audit is not None:
-            audit.record("publish", name, rows_read, len(staged[name].columns), counts[name], "published")
+        validate(written)
+    if add_as is None:
+        warehouse.switch(spark, layer, {name: [run] for name in order}, [])
+    else:
+        warehouse.switch(spark, layer, {name: [*before.tables.get(name, []), run] for name in order}, [*before.batches, add_as])
+    if audit is not None:
+        for name in order:
+            audit.record("publish", name, rows_read, len(written[name].columns), counts[name], "published")
     return counts
 
 

@@ -10,12 +10,16 @@ Python (Unicode folding) apply it to distinct values only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmold.functions.conform import shortest_decimal_text
-from starmold.functions.text import deletion_variants, fold_name
+from starmold.functions.text import fold_name, segment_keys
 from starmold.operators.dimension import MemberSet, first_seen_members
+from starmold.operators.sequence import broadcast_if_small, materialize
+from starmold.plans.publish import AuditLog, write_counted
 from starmold.plans.sales_model import (
     BUSINESS_COLUMNS,
     RAW_SCHEMA,
@@ -49,9 +53,14 @@ def _first_in_source_order(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def duplicate_source_rows_of(raw: DataFrame) -> DataFrame:
-    """Groups of raw rows equal in all business columns, with their first row."""
-    groups = _first_in_source_order(raw.select(*BUSINESS_COLUMNS, "source_file", "source_row"),
-                                    list(BUSINESS_COLUMNS))
+    """Groups of raw rows equal in all business columns, with their first row.
+
+    Nearly all rows are unique, so rows are first counted by a hash of those
+    columns. Only rows whose hash repeats are grouped by the columns themselves.
+    """
+    hashed = raw.select(*BUSINESS_COLUMNS, "source_file", "source_row", F.xxhash64(*BUSINESS_COLUMNS).alias("_hash"))
+    repeated, n = materialize(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash"))
+    groups = _first_in_source_order(hashed.join(broadcast_if_small(repeated, n), "_hash", "left_semi"), list(BUSINESS_COLUMNS))
     return groups.filter(F.col("copies") > 1).select(
         F.col("_first.source_file").alias("first_file"),
         F.col("_first._row").alias("first_row"),
@@ -183,8 +192,8 @@ def name_variant_groups_of(raw: DataFrame) -> DataFrame:
 def product_name_typos_of(raw: DataFrame, max_distance: int = 2) -> DataFrame:
     """Pairs of product names whose folded forms lie 1..max_distance edits apart.
 
-    Candidates come from an equi-join on deletion variants of the folded
-    forms (exact for distance <= 2), then each candidate is verified with
+    Candidates come from an equi-join of each folded form's segments with the
+    substrings of the others; each candidate is then verified with
     ``levenshtein``.
     """
     names = (
@@ -194,10 +203,9 @@ def product_name_typos_of(raw: DataFrame, max_distance: int = 2) -> DataFrame:
         .withColumn("folded", fold_name("name"))
     )
     forms = names.select("folded").distinct()
-    variants = forms.select("folded", F.explode(deletion_variants(F.col("folded"), max_distance)).alias("v"))
-    a = variants.select(F.col("folded").alias("fa"), F.col("v"))
-    b = variants.select(F.col("folded").alias("fb"), F.col("v"))
-    candidates = a.join(b, "v").filter(F.col("fa") < F.col("fb")).select("fa", "fb").distinct()
+    a = forms.select(F.col("folded").alias("fa"), F.explode(segment_keys(F.col("folded"), max_distance)).alias("key"))
+    b = forms.select(F.col("folded").alias("fb"), F.explode(segment_keys(F.col("folded"), max_distance, inside=True)).alias("key"))
+    candidates = a.join(b, "key").filter(F.col("fa") < F.col("fb")).select("fa", "fb").distinct()
     close = candidates.withColumn("distance", F.levenshtein("fa", "fb").cast("int")).filter(
         (F.col("distance") >= 1) & (F.col("distance") <= max_distance)
     )
@@ -324,41 +332,27 @@ def _as_text(col: str, dtype: str) -> Column:
 
 
 def raw_column_profile_of(raw: DataFrame) -> DataFrame:
-    """Per raw column: rows, NULLs, exact distinct values, minimum and maximum as text."""
-    types = dict(RAW_SCHEMA)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c, t in RAW_SCHEMA:
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-            F.count_distinct(F.col(c)).alias(f"{c}__distinct"),
-            F.min(c).alias(f"{c}__min"),
-            F.max(c).alias(f"{c}__max"),
-        ]
-    wide = raw.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__nulls").cast("bigint").alias("nulls"),
-            F.col(f"{c}__distinct").cast("bigint").alias("distinct_values"),
-            _as_text(f"{c}__min", types[c]).alias("min_value"),
-            _as_text(f"{c}__max", types[c]).alias("max_value"),
-        )
-        for c, _ in RAW_SCHEMA
-    ]
-    return wide.select(F.col("_rows"), F.explode(F.array(*rows)).alias("_p")).select(
-        F.col("_p.column_name").alias("column_name"),
-        F.col("_rows").cast("bigint").alias("rows"),
-        "_p.nulls", "_p.distinct_values", "_p.min_value", "_p.max_value",
-    )
+    """Per raw column: rows, NULLs, exact distinct values, minimum and maximum as text.
+
+    Each column is read and counted by value on its own, so no row is copied per column.
+    """
+    def profile(column: str, dtype: str) -> DataFrame:
+        values = raw.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        return values.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("nulls"),
+            F.count("_v").alias("distinct_values"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        ).select(F.lit(column).alias("column_name"), "rows", "nulls", "distinct_values",
+                 _as_text("_min", dtype).alias("min_value"), _as_text("_max", dtype).alias("max_value"))
+
+    return reduce(DataFrame.unionByName, [profile(c, t) for c, t in RAW_SCHEMA])
 
 
-def raw_table_scan_of(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """Every raw row and column under the declared raw types; counts rows as it is read."""
+def raw_table_scan_of(raw: DataFrame, audit: AuditLog) -> DataFrame:
+    """Every raw row and column under the declared raw types; ``audit`` gets their numbers."""
     typed = raw.select(*[F.col(c).cast(t).alias(c) for c, t in RAW_SCHEMA])
-    if observation is None:
-        return typed
-    return typed.observe(observation, F.count(F.lit(1)).alias("rows_read"),
-                         F.lit(len(RAW_SCHEMA)).alias("columns_read"))
+    audit.record("scan", "invoice_rows", typed.count(), len(typed.columns), None, "read")
+    return typed
 
 
 # Queries over a tables folder ------------------------------------------------
@@ -454,8 +448,11 @@ def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole raw layer under its declared types."""
-    return raw_table_scan_of(raw_sales(spark, tables_dir), Observation("raw_table_scan"))
+    """The whole raw layer under its declared types; rows and columns read are stored as an audit table."""
+    audit = AuditLog()
+    rows = raw_table_scan_of(raw_sales(spark, tables_dir), audit)
+    write_counted(audit.to_frame(spark), scratch_path(spark, "scan-audit"))
+    return rows
 
 
 # Reference statements (DuckDB dialect) ---------------------------------------

@@ -25,6 +25,8 @@ from starmold.operators.dimension import (
     number_members,
 )
 from starmold.operators.sequence import broadcast_if_small, dense_sequence, number_in_order
+from starmold.plans.publish import Warehouse, publish_set
+from starmold.session import scratch_path
 from starmold.sources.tables import read_table
 
 # Raw layer: the thirteen conformed source columns, the extra promo column and lineage.
@@ -286,40 +288,50 @@ def raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Queries over a tables folder: each builds what it needs from invoice_rows.
 
+def _published(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Publish model tables in the given order and return the last one as stored."""
+    warehouse, order = Warehouse(scratch_path(spark, "warehouse")), list(tables)
+    publish_set(spark, warehouse, "processed", tables, order)
+    return warehouse.read(spark, "processed", order[-1])
+
+
+def _published_dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return _published(spark, {name: getattr(build_dimensions(raw_sales(spark, tables_dir), only=(name,)), name)})
+
+
 def region_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct regions numbered 1..n by first appearance."""
-    return build_dimensions(raw_sales(spark, tables_dir)).region
+    """Publish the distinct regions, numbered 1..n by first appearance."""
+    return _published_dimension(spark, tables_dir, "region")
 
 
 def state_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct (state, region) pairs numbered by first appearance, with the region key."""
-    return build_dimensions(raw_sales(spark, tables_dir)).state
+    """Publish the distinct (state, region) pairs, numbered by first appearance, with the region key."""
+    return _published_dimension(spark, tables_dir, "state")
 
 
 def city_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cities keyed by (name, state key); the state is matched by name alone."""
-    return build_dimensions(raw_sales(spark, tables_dir)).city
+    """Publish the cities, keyed by (name, state key); the state is matched by name alone."""
+    return _published_dimension(spark, tables_dir, "city")
 
 
 def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct products numbered by first appearance, with their first row's price."""
-    return build_dimensions(raw_sales(spark, tables_dir)).product
+    """Publish the distinct products, numbered by first appearance, with their first row's price."""
+    return _published_dimension(spark, tables_dir, "product")
 
 
 def sales_method_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct sales methods numbered by first appearance."""
-    return build_dimensions(raw_sales(spark, tables_dir)).sales_method
+    """Publish the distinct sales methods, numbered by first appearance."""
+    return _published_dimension(spark, tables_dir, "sales_method")
 
 
 def retailer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct (retailer_id, retailer_name) pairs, without a surrogate key."""
-    return build_dimensions(raw_sales(spark, tables_dir)).retailer
+    """Publish the distinct (retailer_id, retailer_name) pairs, without a surrogate key."""
+    return _published_dimension(spark, tables_dir, "retailer")
 
 
 def sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact table with name-only state lookup, numbered 1..N."""
-    raw = raw_sales(spark, tables_dir)
-    return build_fact(raw, build_dimensions(raw))
+    """Publish the dimensions, then the fact with name-only state lookup, numbered 1..N; returns the fact."""
+    return _published(spark, build_model(raw_sales(spark, tables_dir)).tables())
 
 
 def fact_full_path_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -170,9 +170,10 @@ def land_raw(result: LoadResult, warehouse: Warehouse, audit: AuditLog | None =
                                       "header_cells"),
                   warehouse.path("raw", "_load_files"))
     if audit is not None:
-        for r in result.files.orderBy("path").collect():
-            n = int(r["rows"]) if r["status"] == "loaded" else 0
-            audit.record("load", r["path"], n, int(r["header_cells"]), n, r["status"])
+        n = F.when(F.col("status") == "loaded", F.col("rows")).otherwise(F.lit(0)).cast("bigint")
+        audit.tables.append(result.files.select(
+            F.lit("load").alias("stage"), F.col("path").alias("name"), n.alias("rows_read"),
+            F.col("header_cells").cast("int").alias("columns_read"), n.alias("rows_written"), "status"))
     return written
 
 

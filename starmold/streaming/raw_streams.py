@@ -95,17 +95,8 @@ def _invoice_month() -> F.Column:
 
 def first_of_each_group(rows: DataFrame, keys=BUSINESS_COLUMNS) -> DataFrame:
     """Per group of rows equal in ``keys`` (NULL equal to NULL), the row first in source order."""
-    others = [c for c in RAW_COLUMNS if c not in keys]
-    per_file = rows.groupBy(*keys, "source_file").agg(
-        F.min_by(F.struct(*[F.col(c) for c in others if c != "source_file"]), F.col("source_row")).alias("_r")
-    )
-    firsts = per_file.groupBy(*keys).agg(
-        F.min(F.struct(F.col("source_file"), F.col("_r.source_row").alias("source_row"), F.col("_r"))).alias("_f")
-    )
-    return firsts.select(
-        *keys, F.col("_f._r.promo_code").alias("promo_code"),
-        F.col("_f.source_file").alias("source_file"), F.col("_f.source_row").alias("source_row"),
-    )
+    firsts = rows.groupBy(*keys).agg(F.min(F.struct("source_file", "source_row", "promo_code")).alias("_f"))
+    return firsts.select(*keys, "_f.promo_code", "_f.source_file", "_f.source_row")
 
 
 def merge_first_rows(batch: DataFrame, result_path: str, staging_path: str, exists: bool) -> None:
@@ -130,7 +121,9 @@ def run_row_dedup(rows: DataFrame, result_path: str, work_dir: str, available_no
         try:
             spark.read.parquet(result_path)
             exists = True
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             exists = False
         merge_first_rows(batch, result_path, f"{work_dir}/staging/{batch_id}", exists)
 

@@ -126,3 +126,24 @@ def test_scan_keeps_first_column_of_a_repeated_header(spark):
     ], "file_id bigint, sheet_no int, row_no int, col_no int, kind string, text string, number double")
     rows = {r.source_row: r.cells for r in scan_workbooks(files, cells).collect()}
     assert rows == {2: {"Region": "West", "Units": "4", "Day": "2020-06-03"}, 3: {}, 4: {"Units": "2.5"}}
+
+
+def test_a_set_is_switched_at_once_and_a_batch_added_once(spark, scratch_dir):
+    from starmold.plans.publish import publish_set
+
+    wh = workbooks.Warehouse(scratch_dir)
+
+    def ids(table):
+        return sorted(r[0] for r in wh.read(spark, "processed", table).collect())
+
+    old = {"a": spark.range(3), "b": spark.range(3)}
+    publish_set(spark, wh, "processed", old, ["a", "b"])
+    broken = {"a": spark.range(5), "b": spark.range(5).select(F.raise_error(F.lit("lost")).alias("id"))}
+    with pytest.raises(Exception, match="lost"):
+        publish_set(spark, wh, "processed", broken, ["a", "b"])
+    assert ids("a") == ids("b") == [0, 1, 2]
+    for _ in range(2):
+        publish_set(spark, wh, "processed", {"a": spark.range(7, 8)}, ["a"], add_as="second")
+    assert ids("a") == [0, 1, 2, 7] and ids("b") == [0, 1, 2]
+    publish_set(spark, wh, "processed", {"b": spark.range(1)}, ["b"])
+    assert ids("a") == [0, 1, 2, 7] and ids("b") == [0]
