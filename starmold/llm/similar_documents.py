@@ -44,6 +44,9 @@ RANK_BITS, RANK_ROW = 20, 1 << 14
 #: Classes of one posting list that an R-tree takes, and pairs with one text that a task verifies.
 TILE, PAIRS = 2_000, 2_000
 
+#: Points of lists with the same lowest class that go to one task.
+TASK_POINTS = 10_000
+
 #: Rows up to which a table of ids is broadcast, at about 24 bytes a row.
 SMALL = 2_000_000
 
@@ -197,12 +200,20 @@ def _verified(spark: SparkSession, docs: DataFrame, points: DataFrame, pairs: Da
 
 
 def _open_lists(shared: DataFrame, component: DataFrame, points: DataFrame) -> DataFrame:
-    """Posting lists that hold several components, each set of classes once, cut into pairs of tiles."""
+    """Posting lists that hold several components, each set of classes once, cut into pairs of tiles.
+
+    The lists of a lowest class (``lead``) are dealt into as many parts as their size asks for.
+    """
     lists = (shared.select("key", "class").distinct().join(component, F.col("class") == F.col("node"), "left")
              .select("key", "class", F.coalesce("component", "class").alias("component")))
     kept = (lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.min("class").alias("lead"),
                                      F.bit_xor(F.xxhash64("class")).alias("members"))
-            .where("low != high").groupBy("members", "n").agg(F.min("key").alias("key"), F.first("lead").alias("lead")).select("key", "lead"))
+            .where("low != high").groupBy("members", "n").agg(F.min("key").alias("key"), F.first("lead").alias("lead")))
+    stored = scratch_path(shared.sparkSession, "lists")
+    kept.write.parquet(stored)
+    kept = shared.sparkSession.read.schema("n long, key long, lead long").parquet(stored)
+    meetings = F.col("n") * F.ceil(F.col("n") / TILE)  # a tile meets every other one
+    kept = kept.join(kept.groupBy("lead").agg(F.ceil(F.sum(meetings) / TASK_POINTS).alias("parts")), "lead").select("key", "lead", "parts")
     number = F.row_number().over(Window.partitionBy("key").orderBy("component", "class"))
     tiled = lists.join(kept, "key").withColumn("tile", F.floor((number - 1) / TILE))
     tiles = tiled.groupBy("key", "tile").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -210,14 +221,15 @@ def _open_lists(shared: DataFrame, component: DataFrame, points: DataFrame) -> D
     several = F.least("low", "low_b") != F.greatest("high", "high_b")
     blocks = (tiles.join(other, "key").where((F.col("tile") <= F.col("tile_b")) & several)
               .select("key", F.col("tile").alias("i"), F.col("tile_b").alias("j"), F.explode(F.array_distinct(F.array("tile", "tile_b"))).alias("tile")))
-    return tiled.join(blocks, ["key", "tile"]).join(points, "class").select("lead", "key", "i", "j", "class", "component", "n", "counts")
+    part = F.pmod(F.xxhash64("key", "i", "j"), "parts").alias("part")
+    return tiled.join(blocks, ["key", "tile"]).join(points, "class").select("lead", part, "key", "i", "j", "class", "component", "n", "counts")
 
 
 def _tree_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of classes in different components that an R-tree for each list can't rule out.
 
-    Near copies meet in many lists, mostly with the same lowest class (``lead``). These lists
-    go to one task, which keeps each pair once.
+    Near copies meet in many lists, mostly with the same lowest class (``lead``). A task takes
+    one part of these lists and keeps each pair once.
     """
 
     def pairs(names: np.ndarray, part: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -227,22 +239,22 @@ def _tree_pairs(lists: DataFrame, percent: int) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, head, rows = [np.zeros((0, 2), np.int64)], (None,), []
         for batch in chain(batches, [None]):
-            heads = [(None,)] if batch is None else list(zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True))
-            points = [None] if batch is None else zip(*(batch.column(k).to_numpy(zero_copy_only=False) for k in range(4, 8)), strict=True)
+            heads = [(None,)] if batch is None else list(zip(*(batch.column(k).to_pylist() for k in range(5)), strict=True))
+            points = [None] if batch is None else zip(*(batch.column(k).to_numpy(zero_copy_only=False) for k in range(5, 9)), strict=True)
             for new, point in zip(heads, points, strict=True):
                 if new != head and rows:
                     found.append(pairs(*(np.array(x) for x in zip(*rows, strict=True))))
                     rows = []
-                if new[0] != head[0] or len(found) > 500:
+                if new[:2] != head[:2] or len(found) > 500:
                     once = np.unique(np.concatenate(found), axis=0)
                     found = [once]
-                    if new[0] != head[0] or len(once) > 1_000_000:
+                    if new[:2] != head[:2] or len(once) > 1_000_000:
                         yield pa.record_batch(list(map(pa.array, once.T)), ["a", "b"])
                         found = [once[:0]]
                 head = new
                 rows.append(point)
 
-    return lists.repartition("lead").sortWithinPartitions("lead", "key", "i", "j").mapInArrow(join, "a long, b long").distinct()
+    return lists.repartition("lead", "part").sortWithinPartitions("lead", "part", "key", "i", "j").mapInArrow(join, "a long, b long").distinct()
 
 
 def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = 80, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

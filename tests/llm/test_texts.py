@@ -75,6 +75,7 @@ def test_repeated_text(spark, docs, rows):
 def test_similar_documents(spark, docs, rows, monkeypatch):
     monkeypatch.setattr(similar_documents, "TILE", 7)
     monkeypatch.setattr(similar_documents, "PAIRS", 5)
+    monkeypatch.setattr(similar_documents, "TASK_POINTS", 20)
     sets = {}
     for i, text, *_ in rows:
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", _lower(text or "")) if w]
