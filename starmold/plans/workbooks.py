@@ -59,7 +59,9 @@ def source_bucket(col: str = "source_file"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(RAW_BUCKETS)).cast("int")
 
 
-RAW_TABLE_DDL = ", ".join(f"{c} {t}" for c, t in RAW_SCHEMA) + f", {BUCKET_COLUMN} int"
+# Columns of a workbook that the sales sheet doesn't declare, by header; null where rows came without them.
+OTHER_COLUMNS = "other_columns"
+RAW_TABLE_DDL = ", ".join(f"{c} {t}" for c, t in RAW_SCHEMA) + f", {OTHER_COLUMNS} map<string,string>, {BUCKET_COLUMN} int"
 
 
 def _raw_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -74,10 +76,13 @@ def read_raw(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 def write_raw(rows: DataFrame, path: str, touched_only: bool = False) -> int:
     """Write raw rows partitioned by source bucket; ``touched_only`` replaces just the
-    buckets present in ``rows`` (dynamic partition overwrite), else the whole table."""
-    writer_df = rows.select(*RAW_COLUMNS).withColumn(BUCKET_COLUMN, source_bucket())
-    obs_rows = write_counted_partitioned(writer_df, path, BUCKET_COLUMN, touched_only)
-    return obs_rows
+    buckets present in ``rows`` (dynamic partition overwrite), else the whole table.
+
+    Rebalancing gathers small buckets and splits large ones, so the number of files follows the data.
+    """
+    other = F.col(OTHER_COLUMNS) if OTHER_COLUMNS in rows.columns else F.lit(None).cast("map<string,string>")
+    bucketed = rows.select(*RAW_COLUMNS, other.alias(OTHER_COLUMNS)).withColumn(BUCKET_COLUMN, source_bucket())
+    return write_counted_partitioned(bucketed.hint("rebalance", F.col(BUCKET_COLUMN)), path, BUCKET_COLUMN, touched_only)
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -89,11 +94,6 @@ def load_current(files: DataFrame, cells: DataFrame, schema: SheetSchema = SALES
     return load_workbooks(current_drops(files), cells, schema)
 
 
-def raw_rows(result: LoadResult) -> DataFrame:
-    """Loaded rows in raw-layer shape (declared columns, promo_code, lineage)."""
-    return result.rows.select(*RAW_COLUMNS)
-
-
 # Catalogue and drift ------------------------------------------------------------
 
 def file_arrival_catalog_of(files: DataFrame) -> DataFrame:
@@ -164,8 +164,7 @@ def late_invoice_rows_of(result: LoadResult, days: int = 60) -> DataFrame:
 
 def land_raw(result: LoadResult, warehouse: Warehouse, audit: AuditLog | None = None) -> int:
     """Replace the raw table with the loaded rows, as a whole; record per-file counts."""
-    rows = raw_rows(result)
-    written = write_raw(rows, warehouse.path("raw", RAW_TABLE))
+    written = write_raw(result.rows, warehouse.path("raw", RAW_TABLE))
     write_counted(result.files.select("file_id", "path", "status", "reasons", "bad_cells", "rows",
                                       "header_cells"),
                   warehouse.path("raw", "_load_files"))
@@ -209,10 +208,10 @@ def full_refresh_into(spark: SparkSession, files: DataFrame, cells: DataFrame,
 
 def upsert_raw(existing: DataFrame, result: LoadResult) -> DataFrame:
     """Existing rows of paths without a loaded new drop, plus all loaded new rows."""
-    new_rows = raw_rows(result)
+    columns = [*RAW_COLUMNS, *[c for c in existing.columns if c == OTHER_COLUMNS]]
     loaded_paths = result.files.filter(F.col("status") == "loaded").select(F.col("path").alias("_p"))
     kept = existing.join(loaded_paths, existing["source_file"] == F.col("_p"), "left_anti")
-    return kept.select(*RAW_COLUMNS).unionByName(new_rows)
+    return kept.select(*columns).unionByName(result.rows.select(*columns))
 
 
 def upsert_raw_table(spark: SparkSession, warehouse: Warehouse, result: LoadResult) -> int:
@@ -236,7 +235,7 @@ def upsert_raw_table(spark: SparkSession, warehouse: Warehouse, result: LoadResu
 def read_raw_buckets(spark: SparkSession, warehouse: Warehouse, buckets: list[int]) -> DataFrame:
     """Raw rows of the given source buckets only (partition pruning)."""
     table = _raw_table(spark, warehouse)
-    return table.filter(F.col(BUCKET_COLUMN).isin(*buckets)).select(*RAW_COLUMNS)
+    return table.filter(F.col(BUCKET_COLUMN).isin(*buckets)).select(*RAW_COLUMNS, OTHER_COLUMNS)
 
 
 def _daily_drops(files: DataFrame) -> DataFrame:

@@ -69,14 +69,15 @@ def _row_frame(last_rows: DataFrame) -> DataFrame:
     )
 
 
-def file_stats(cells: DataFrame) -> DataFrame:
-    """Per file with cells: cell count, header cells and the last data row with a non-z cell."""
+def file_stats(cells: DataFrame, *more: Column) -> DataFrame:
+    """Per file with cells: cell count, header cells, the last data row with a non-z cell, and ``more`` aggregates."""
     sheet1 = F.col("sheet_no") == DATA_SHEET
     real = F.col("kind") != "z"
     return cells.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count_if(sheet1 & (F.col("row_no") == HEADER_ROW) & real).cast("int").alias("header_cells"),
         F.max(F.when(sheet1 & (F.col("row_no") > HEADER_ROW) & real, F.col("row_no"))).alias("last_row"),
+        *more,
     )
 
 
@@ -204,7 +205,7 @@ def _cast_back(value: Column, dtype: str) -> Column:
 class LoadResult:
     """Typed rows of loaded files plus per-file status and quarantined cells."""
 
-    rows: DataFrame  # schema columns + source_file, source_row (+ file_id)
+    rows: DataFrame  # schema columns + other_columns, source_file, source_row (+ file_id)
     files: DataFrame  # file_id, path, dropped_at, status, reasons, bad_cells, rows, header_cells
     rejected_cells: DataFrame  # file_id, row_no, col_no, column, kind, text
 
@@ -213,52 +214,53 @@ def load_workbooks(drops: DataFrame, cells: DataFrame, schema: SheetSchema) -> L
     """Type the first sheet of each given drop under ``schema``.
 
     A file is rejected, loading no rows, when it has no cells, lacks a required
-    column, or holds a cell that cannot take its column's type. The per-file
-    status (one row per drop) is checkpointed once; the typed rows stay lazy
-    and are computed by whoever writes them.
+    column, or holds a cell that cannot take its column's type. Columns that the
+    schema doesn't know are kept as text in ``other_columns``, by header as written.
+
+    The header map and the per-file status are checkpointed once. The cells of the
+    drops' files are read for the headers, for the status, and by whoever writes the
+    rows, which stay lazy.
     """
     meta, n = materialize(drops.select("file_id", "path", "dropped_at", "date1904"))
-    in_scope = cells.select(*CELL_COLUMNS).join(
-        broadcast_if_small(meta.select("file_id"), n), "file_id", "inner"
+    first, last = meta.agg(F.min("file_id"), F.max("file_id")).first()
+    in_scope = _with_date_system(
+        cells.select(*CELL_COLUMNS).filter(F.col("file_id").between(F.lit(first), F.lit(last))), meta, n
     )
-    stats = file_stats(in_scope)
-    sheet = _with_date_system(in_scope.filter(F.col("sheet_no") == DATA_SHEET), meta, n)
 
-    headers = header_cells(sheet, F.col("date1904")).withColumn(
-        "column", target_column(conform_header_col(F.col("header")), schema)
-    ).filter(F.col("column").isNotNull())
+    # A header that the schema doesn't know never equals one of its column names.
+    headers = header_cells(in_scope, F.col("date1904")).withColumn(
+        "column", F.coalesce(target_column(conform_header_col(F.col("header")), schema), F.col("header"))
+    )
     first_col = Window.partitionBy("file_id", "column").orderBy("col_no")
     type_of = F.create_map(*[x for c in schema.columns for x in (F.lit(c), F.lit(schema.types[c]))])
-    col_map = headers.withColumn("_k", F.row_number().over(first_col)).filter("_k = 1").select(
-        "file_id", "col_no", "column", type_of[F.col("column")].alias("_dtype")
-    )
+    col_map, columns = materialize(headers.withColumn("_k", F.row_number().over(first_col)).filter("_k = 1").select(
+        "file_id", "col_no", "column", F.coalesce(type_of[F.col("column")], F.lit("string")).alias("_dtype")
+    ))
     present = col_map.groupBy("file_id").agg(F.collect_set("column").alias("_present"))
     missing = F.array_except(
         F.array(*[F.lit(c) for c in schema.required]), F.coalesce(F.col("_present"), F.array())
     )
 
-    data = sheet.filter((F.col("row_no") > HEADER_ROW) & (F.col("kind") != "z")).join(
-        broadcast_if_small(col_map, n * 64), ["file_id", "col_no"], "inner"
-    )
+    is_data = (F.col("sheet_no") == DATA_SHEET) & (F.col("row_no") > HEADER_ROW) & (F.col("kind") != "z")
+    placed = in_scope.join(broadcast_if_small(col_map, columns), ["file_id", "col_no"], "left")
     value: Column = F.lit(None).cast("string")
     bad: Column = F.lit(False)
     for dtype in sorted(set(schema.types[c] for c in schema.columns)):
         v, b = _typed_value(dtype)
         value = F.when(F.col("_dtype") == F.lit(dtype), v).otherwise(value)
         bad = F.when(F.col("_dtype") == F.lit(dtype), b).otherwise(bad)
-    typed = _parse_cells(data).withColumn("_value", value).withColumn("_bad", F.coalesce(bad, F.lit(False)))
+    typed = _parse_cells(placed).withColumn("_value", value).withColumn("_bad", is_data & F.coalesce(bad, F.lit(False)))
+    stats = file_stats(typed, F.count_if("_bad").alias("bad_cells"))
 
     rejected_cells = typed.filter("_bad").select(
         "file_id", "row_no", "col_no", "column", "kind",
         F.when(F.col("kind").isin("s", "e"), F.col("text"))
         .otherwise(shortest_decimal_text(F.col("number"))).alias("text"),
     )
-    bad_counts = rejected_cells.groupBy("file_id").agg(F.count(F.lit(1)).alias("bad_cells"))
 
     status = (
         meta.join(stats, "file_id", "left")
         .join(present, "file_id", "left")
-        .join(bad_counts, "file_id", "left")
         .withColumn("bad_cells", F.coalesce(F.col("bad_cells"), F.lit(0)).cast("bigint"))
         .withColumn("unreadable", F.coalesce(F.col("cells"), F.lit(0)) == 0)
         .withColumn("missing", F.when(F.col("unreadable"), F.array().cast("array<string>")).otherwise(missing))
@@ -284,15 +286,17 @@ def load_workbooks(drops: DataFrame, cells: DataFrame, schema: SheetSchema) -> L
 
     loaded = status.filter(F.col("status") == "loaded").select("file_id", "path", "dropped_at", "last_row")
     frame = _row_frame(loaded)
-    entries = typed.filter(F.col("_value").isNotNull()).select(
+    entries = typed.filter(is_data & F.col("column").isNotNull() & F.col("_value").isNotNull()).select(
         "file_id", "row_no", F.struct(F.col("column").alias("key"), F.col("_value").alias("value")).alias("_e")
     )
     per_row = entries.groupBy("file_id", "row_no").agg(F.map_from_entries(F.collect_list("_e")).alias("_m"))
+    others = F.map_filter("_m", lambda name, _: ~name.isin(*schema.columns))
     rows = (
         frame.join(per_row, ["file_id", "row_no"], "left")
         .join(broadcast_if_small(loaded.select("file_id", "path", "dropped_at"), n), "file_id", "inner")
         .select(
             *[_cast_back(F.col("_m").getItem(c), schema.types[c]).alias(c) for c in schema.columns],
+            F.coalesce(others, F.create_map().cast("map<string,string>")).alias("other_columns"),
             F.col("path").alias("source_file"),
             F.col("row_no").cast("int").alias("source_row"),
             "file_id",

@@ -147,3 +147,21 @@ def test_a_set_is_switched_at_once_and_a_batch_added_once(spark, scratch_dir):
     assert ids("a") == [0, 1, 2, 7] and ids("b") == [0, 1, 2]
     publish_set(spark, wh, "processed", {"b": spark.range(1)}, ["b"])
     assert ids("a") == [0, 1, 2, 7] and ids("b") == [0]
+
+
+def test_landing_keeps_columns_the_sheet_does_not_declare(spark, scratch_dir):
+    import datetime as dt
+
+    # A made-up workbook with every declared column and two unknown ones, the second empty in row 3.
+    files = spark.createDataFrame([(1, "a.xlsx", dt.datetime(2024, 1, 2), False)], "file_id bigint, path string, dropped_at timestamp, date1904 boolean")
+    headers = [*workbooks.SALES_SHEET.declared, "Store Manager", "Shelf"]
+    cells = [(1, 1, 1, c, "s", h, None) for c, h in enumerate(headers, 1)]
+    cells += [(1, 1, row, c, "n", None, 7.0) for row in (2, 3) for c in range(1, len(headers) + (row == 2))]
+    cells = spark.createDataFrame(cells, "file_id bigint, sheet_no int, row_no int, col_no int, kind string, text string, number double")
+    wh = workbooks.Warehouse(scratch_dir)
+    result = workbooks.load_current(files, cells)
+    workbooks.land_raw(result, wh)
+    workbooks.upsert_raw_table(spark, wh, result)
+    landed = spark.read.parquet(wh.path("raw", workbooks.RAW_TABLE))
+    assert {r.source_row: r.other_columns for r in landed.collect()} == {2: {"Store Manager": "7", "Shelf": "7"}, 3: {"Store Manager": "7"}}
+    assert workbooks.read_raw(spark, wh).columns == workbooks.RAW_COLUMNS
