@@ -18,7 +18,8 @@ latest drop was rejected has no rows.
 Downstream, the row log is itself a file stream: daily revenue that drops
 rows older than a watermark (applied explicitly, since Spark's own watermark
 only guarantees to keep rows within it), and model refresh that appends each
-batch's increment to a published model keyed by batch id.
+batch's increment to a published model keyed by batch id. When a path is dropped
+again, the increments from the replaced drop on are withdrawn and made anew.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmold.plans.incremental import ModelTables, model_increment
+from starmold.plans.incremental import ModelTables, arrival_key, model_increment
 from starmold.plans.publish import Warehouse
-from starmold.plans.sales_model import FACT_SCHEMA, RAW_COLUMNS
+from starmold.plans.sales_model import FACT_SCHEMA, MODEL_TABLES, RAW_COLUMNS
 from starmold.plans.workbooks import SALES_SHEET, publish_model
 from starmold.session import scratch_path
 from starmold.sources.tables import read_table
@@ -174,55 +175,80 @@ def windowed_revenue_with_watermark(spark: SparkSession, tables_dir: str) -> Dat
 
 # Model refresh ----------------------------------------------------------------------
 
-def _model_as_of(spark: SparkSession, warehouse: Warehouse, batch_id: int) -> ModelTables:
-    """Published tables including only increments of batches before ``batch_id``."""
-    def table(name: str) -> DataFrame:
-        df = spark.read.parquet(warehouse.path("processed", name))
-        return df.filter(F.col("batch") < F.lit(batch_id)).drop("batch")
-    names = ("retailer", "region", "state", "city", "product", "sales_method", "sales_transaction")
-    return ModelTables(*[table(n) for n in names])
+BASE = -1
+DROP_COLUMNS = ["file_id", "path", "dropped_at", "date1904"]
 
 
-def _newer_than_applied(spark: SparkSession, drops: DataFrame, warehouse: Warehouse,
-                        batch_id: int) -> DataFrame:
-    """Drops of this batch that are newer than every drop already applied at their path."""
-    latest = _latest_per_path(drops)
+def live_batches(spark: SparkSession, warehouse: Warehouse, before: int | None = None) -> list[int]:
+    """Batches (before a given one) whose increments make up the model, the base first.
+
+    Each applied batch names the first batch that it replaces, or itself.
+    """
+    log = _read_or_none(spark, warehouse.path("processed", "_applied_batches"))
+    live = [BASE]
+    for row in [] if log is None else log.orderBy("batch").collect():  # one small row a batch
+        if before is None or row.batch < before:
+            while live[-1] >= row.replaces_from:
+                live.pop()
+            live.append(row.batch)
+    return live
+
+
+def refreshed_table(spark: SparkSession, warehouse: Warehouse, name: str, batches: list[int] | None = None) -> DataFrame:
+    """A table of the refreshed model, as of the given batches or of all that are live."""
+    batches = live_batches(spark, warehouse) if batches is None else batches
+    return spark.read.parquet(warehouse.path("processed", name)).filter(F.col("batch").isin(batches)).drop("batch")
+
+
+def _drops_to_apply(spark: SparkSession, drops: DataFrame, warehouse: Warehouse, batch_id: int,
+                    live: list[int]) -> tuple[DataFrame, int]:
+    """The drops that a batch applies, and the first earlier batch that they replace (or its own id).
+
+    New are those newer than what is applied at their path. Drops apply in order of arrival, so the
+    batches from the first replaced or later drop on are withdrawn, and what else they held is applied again.
+    """
+    latest = _latest_per_path(drops).select(*DROP_COLUMNS)
     applied = _read_or_none(spark, warehouse.path("processed", "_applied_drops"))
     if applied is None:
-        return latest
-    seen = applied.filter(F.col("batch") < F.lit(batch_id)).groupBy(F.col("path").alias("_p")).agg(
-        F.max(F.struct("dropped_at", "file_id")).alias("_last"))
-    newer = F.col("_last").isNull() | (F.struct("dropped_at", "file_id") > F.col("_last"))
-    return latest.join(seen, F.col("path") == F.col("_p"), "left").filter(newer).drop("_p", "_last")
+        return latest, batch_id
+    key = arrival_key(F.col("dropped_at"), F.col("file_id"))
+    applied = applied.filter(F.col("batch").isin(live)).withColumn("_key", key)
+    seen = applied.select("path", F.col("_key").alias("_seen"))
+    new = latest.withColumn("_key", key).join(seen, "path", "left").filter(F.col("_seen").isNull() | (F.col("_key") > F.col("_seen")))
+    first = new.agg(F.min("_key")).first()[0]
+    replaced = applied.join(new.select("path", F.lit(True).alias("_new")), "path", "left").filter(F.col("_new") | (F.col("_key") > F.lit(first)))
+    replaces_from = replaced.agg(F.coalesce(F.min("batch").cast("long"), F.lit(batch_id).cast("long"))).first()[0]
+    again = applied.filter(F.col("batch") >= replaces_from).join(new.select("path"), "path", "left_anti")
+    return new.select(*DROP_COLUMNS).unionByName(again.select(*DROP_COLUMNS)), replaces_from
 
 
 def refresh_batch(spark: SparkSession, drops: DataFrame, cells: DataFrame, warehouse: Warehouse,
                   batch_id: int) -> None:
     """Apply one batch of drops to the published model, written under its batch id.
 
-    A drop not newer than one already applied at its path is skipped, so a
-    late-arriving older drop never reaches the model.
+    The result is that of applying the current drop of every path to the base, whatever the
+    batches. The batch counts from its last write on, so a failed one can be run again.
     """
-    todo = _newer_than_applied(spark, drops, warehouse, batch_id)
-    rows = load_workbooks(todo, cells, SALES_SHEET).rows
-    inc = model_increment(_model_as_of(spark, warehouse, batch_id), rows)
-    for name, df in [("retailer", inc.retailer), ("region", inc.region), ("state", inc.state),
-                     ("city", inc.city), ("product", inc.product), ("sales_method", inc.sales_method),
-                     ("sales_transaction", inc.fact)]:
+    live = live_batches(spark, warehouse, batch_id)
+    todo, replaces_from = _drops_to_apply(spark, drops, warehouse, batch_id, live)
+    kept = [b for b in live if b < replaces_from]
+    model = ModelTables(*[refreshed_table(spark, warehouse, name, kept) for name in MODEL_TABLES])
+    inc = model_increment(model, load_workbooks(todo, cells, SALES_SHEET).rows)
+    for name, df in zip(MODEL_TABLES, [inc.retailer, inc.region, inc.state, inc.city, inc.product, inc.sales_method, inc.fact], strict=True):
         (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(warehouse.path("processed", name)))
-    (todo.select("file_id", "path", "dropped_at").withColumn("batch", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-     .parquet(warehouse.path("processed", "_applied_drops")))
+    todo.write.mode("overwrite").parquet(f"{warehouse.path('processed', '_applied_drops')}/batch={batch_id}")
+    (spark.range(1).select(F.lit(replaces_from).cast("long").alias("replaces_from")).write.mode("overwrite")
+     .parquet(f"{warehouse.path('processed', '_applied_batches')}/batch={batch_id}"))
 
 
 def publish_base_for_stream(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -> None:
     """Publish the base model with every table partitioned as batch -1."""
     staging = Warehouse(f"{warehouse.root.rstrip('/')}/_base")
     publish_model(spark, raw, staging)
-    for name in ("retailer", "region", "state", "city", "product", "sales_method", "sales_transaction"):
-        (staging.read(spark, "processed", name).withColumn("batch", F.lit(-1).cast("long"))
+    for name in MODEL_TABLES:
+        (staging.read(spark, "processed", name).withColumn("batch", F.lit(BASE).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(warehouse.path("processed", name)))
 
@@ -245,4 +271,4 @@ def streaming_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     publish_base_for_stream(spark, read_table(spark, tables_dir, "invoice_rows"), warehouse)
     run_model_refresh(stream_table(spark, tables_dir, "workbook_files", files_schema),
                       cells, warehouse, f"{base}/checkpoint")
-    return warehouse.read(spark, "processed", "sales_transaction").select(*[c for c, _ in FACT_SCHEMA])
+    return refreshed_table(spark, warehouse, "sales_transaction").select(*[c for c, _ in FACT_SCHEMA])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -114,6 +115,30 @@ def test_model_refresh_stream_equals_incremental_update(spark, medium_dir, tmp_p
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
 
 
+@pytest.mark.parametrize("batch", ["file_id % 3", "int(dropped_at < '2023-01-01')"], ids=["mixed", "late first"])
+def test_paths_dropped_again_replace_their_rows_in_the_model(spark, small_dir, large_dir, tmp_path, batch):
+    from starmold.plans import incremental
+    from starmold.plans.publish import Warehouse
+
+    raw = spark.read.parquet(f"{small_dir}/invoice_rows.parquet")
+    cells = spark.read.parquet(f"{large_dir}/sheet_cells.parquet")
+    files = spark.read.parquet(f"{large_dir}/workbook_files.parquet")
+    assert files.select("path").distinct().count() < files.count()
+
+    whole = Warehouse(str(tmp_path / "whole"))
+    workbooks.publish_model(spark, raw, whole)
+    base = incremental.ModelTables.read(spark, whole)
+    incremental.append_increment(incremental.model_increment(base, workbooks.load_current(files, cells).rows), whole)
+    expected = whole.read(spark, "processed", "sales_transaction")
+
+    streamed = Warehouse(str(tmp_path / "streamed"))
+    arrival.publish_base_for_stream(spark, raw, streamed)
+    for k in (0, 1, 1, 2):  # one batch is run again, as after a failure
+        arrival.refresh_batch(spark, files.filter(F.expr(batch) == k), cells, streamed, k)
+    fact = arrival.refreshed_table(spark, streamed, "sales_transaction")
+    assert fact.exceptAll(expected).count() == 0 and expected.exceptAll(fact).count() == 0
+
+
 def test_watermark_drops_rows_older_than_it(spark, tmp_path):
     import datetime as dt
 
