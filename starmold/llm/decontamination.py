@@ -7,7 +7,8 @@ items that score above a threshold are retrieved, not a top few. As in WAND, upp
 decide what is scored: a passage needs a word that lifts it over what common words can reach
 together, then a block of items whose best weights add up to the threshold, and only then are
 the items of that block scored. A retrieved item counts as found when the document repeats
-enough of the five-word runs of its question and of its answer.
+enough of the five-word runs of its question and of its answer. A part of fewer words is one run,
+which the document must hold as it is.
 
 Items without id or words can't be found; an item listed twice is reported once. Documents
 without an id are left out; a repeated one is reported for each row. Null texts hold nothing.
@@ -49,8 +50,8 @@ class BenchmarkIndex:
     block_at: np.ndarray
     block: np.ndarray
     block_weight: np.ndarray
-    questions: list[np.ndarray]
-    answers: list[np.ndarray]
+    questions: list[tuple[int, np.ndarray]]
+    answers: list[tuple[int, np.ndarray]]
     ids: np.ndarray
     longest: int
 
@@ -59,8 +60,14 @@ def _text_words(text: str) -> np.ndarray:
     return next(words_of(pa.array([text]), NOT_ALNUM))[1]
 
 
-def _runs(words: np.ndarray) -> np.ndarray:
-    return np.unique(shingles(words, np.array([0, len(words)]), RUN)[0])
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    return np.unique(shingles(words, np.array([0, len(words)]), size)[0])
+
+
+def _part(words: np.ndarray) -> tuple[int, np.ndarray]:
+    """The words in a run and the runs of a question or answer."""
+    size = min(RUN, len(words))
+    return size, _runs(words, size)
 
 
 def _answer_words(text: str, words: int) -> int:
@@ -98,8 +105,8 @@ def build_index(items: list[tuple[int, str]], threshold: float, k1: float = 1.2,
     return BenchmarkIndex(
         terms, essential, np.searchsorted(term, np.arange(len(terms) + 1)), item, weight,
         np.searchsorted(pair // (len(kept) // BLOCK + 1), np.arange(len(terms) + 1)), pair % (len(kept) // BLOCK + 1), most,
-        [_runs(w[:c]) if c else _runs(w) for (*_, w), c in zip(kept, cut, strict=True)],
-        [_runs(w[c:]) for (*_, w), c in zip(kept, cut, strict=True)], np.array([i for i, *_ in kept], np.int64), int(lengths.max()))
+        [_part(w[:c] if c else w) for (*_, w), c in zip(kept, cut, strict=True)],
+        [_part(w[c:]) for (*_, w), c in zip(kept, cut, strict=True)], np.array([i for i, *_ in kept], np.int64), int(lengths.max()))
 
 
 def _sums(query: np.ndarray, term: np.ndarray, at: np.ndarray, target: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -166,8 +173,9 @@ def find_benchmark_items(spark: SparkSession, docs: DataFrame, benchmark: DataFr
                 out: list[tuple[int, int, float, float, float]] = []
                 for first, words, at in words_of(batch.column(1), NOT_ALNUM) if index else ():
                     for row, item, score in zip(*search(index, words, at, threshold), strict=True):
-                        runs = _runs(words[at[row]:at[row + 1]])
-                        shares = [float(np.isin(part[item], runs).mean()) for part in (index.questions, index.answers)]
+                        parts = index.questions[item], index.answers[item]
+                        runs = {size: _runs(words[at[row]:at[row + 1]], size) for size in {size for size, _ in parts}}
+                        shares = [float(np.isin(part, runs[size]).mean()) for size, part in parts]
                         if min(shares) >= overlap:
                             out.append((first + int(row), int(index.ids[item]), float(score), *shares))
                 columns = list(zip(*out, strict=True)) or [[]] * 5

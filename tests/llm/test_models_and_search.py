@@ -106,6 +106,15 @@ def test_benchmark_search(spark):
         assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(100 + i, i) for i in range(30)]
 
 
+def test_benchmark_items_with_short_parts(spark):
+    rng = random.Random(6)
+    text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 6))) for _ in range(n))
+    items = [(0, f"{text(2)}. {text(12)}."), (1, text(4)), (2, f"{text(1)}? {text(5)}"), (3, f"{text(20)}. {text(8)}.")]
+    docs = [(i, f"{text(60)} {t} {text(40)}") for i, t in items] + [(10, items[1][1]), (11, " ".join(items[1][1].split()[::-1])), (12, text(90))]
+    found = decontamination.find_benchmark_items(spark, spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.question_overlap, r.answer_overlap) for r in found.collect()) == [(i, i, 1, 1) for i in range(4)] + [(10, 1, 1, 1)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(5, "http://B.example/x?b=2&a=1#f", "WARC/1.1\r\n\r\n" * 20), (3, "https://www.a.example/", "WARC/1.1\r\n\r\n" * 20), (9, None, None), (7, "http://a.example", "short"), (8, "http://a.example", "short")]
     rows = warc.archive_pages(spark, spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w"), F.current_timestamp()).collect()
