@@ -17,8 +17,9 @@ A shard's texts lie in a temporary file that is mapped into memory, so a shard m
 than memory. Documents with equal texts are one document in all this: the one with the smallest
 id is judged, and of the others every byte is removed, if there are ``length`` or more.
 
-Rows without an id are left out; null texts are empty. Rows that repeat id and text are each
-returned with the same result. Other columns are ignored.
+Rows without an id are left out; null texts are empty. Rows that repeat id and text are one
+document, and each is returned with the same result. Different texts with one id are documents
+of their own, in the order of their hashes. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -112,22 +113,24 @@ def _surroundings(texts: DataFrame, length: int) -> DataFrame:
     """The windows around the anchors in ``keys``: as text, with the bytes before the anchor."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int]] = set()
         for batch in batches:
-            ids, keys = batch.column(0).to_numpy(), batch.column(2)
+            ids, keys, names = batch.column(0).to_numpy(), batch.column(2), batch.column(3).to_numpy()
             for a, data, offsets in _chunks(batch.column(1)):
                 row, key, place, first, last = anchors(data, offsets, length)
                 wanted = np.zeros(len(row), bool)
                 at = np.searchsorted(row, np.arange(len(offsets)))
                 for k, (i, j) in enumerate(zip(at[:-1], at[1:], strict=True)):
-                    if i < j:
+                    if i < j and (own := (int(ids[a + k]), int(names[a + k]))) not in seen:
+                        seen.add(own)
                         wanted[i:j] = np.isin(key[i:j], keys[a + k].values.to_numpy())
                 row, key, place, first, last = (x[wanted] for x in (row, key, place, first, last))
                 whole = data.tobytes()
                 around = [whole[i:j] for i, j in zip(first.tolist(), (last + length).tolist(), strict=True)]
-                yield pa.record_batch([pa.array(key), pa.array(ids[a + row]), pa.array(first - offsets[row]), pa.array(place - first), pa.array(around, pa.binary())],
-                                      ["key", "doc_id", "start", "before", "around"])
+                yield pa.record_batch([pa.array(key), pa.array(ids[a + row]), pa.array(first - offsets[row]), pa.array(place - first), pa.array(around, pa.binary()), pa.array(names[a + row])],
+                                      ["key", "doc_id", "start", "before", "around", "hash"])
 
-    return texts.mapInArrow(read, "key long, doc_id long, start long, before long, around binary")
+    return texts.mapInArrow(read, "key long, doc_id long, start long, before long, around binary, hash long")
 
 
 def later_windows(doc: np.ndarray, start: np.ndarray, before: np.ndarray, size: np.ndarray, left: np.ndarray, right: np.ndarray,
@@ -160,41 +163,47 @@ def later_windows(doc: np.ndarray, start: np.ndarray, before: np.ndarray, size:
 
 
 def _later_spans(around: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, end): the bytes of windows that equal an earlier one, as spans by anchor shard."""
+    """(doc_id, hash, start, end): the bytes of windows that equal an earlier one, as spans by anchor shard."""
     reach = length - ANCHOR
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with tempfile.TemporaryFile() as left_file, tempfile.TemporaryFile() as right_file:
-            columns = [[np.zeros(0, np.int64)] for _ in range(4)]
+            columns = [[np.zeros(0, np.int64)] for _ in range(5)]
             for batch in batches:
                 if batch.num_rows:
-                    doc, start, before = (batch.column(k).to_numpy() for k in (1, 2, 3))
+                    doc, start, before, name = (batch.column(k).to_numpy() for k in (1, 2, 3, 5))
                     data, offsets = buffer_bytes(batch.column(4))
                     size, anchor = np.diff(offsets), offsets[:-1] + before
                     at = anchor[:, None] + np.arange(length)
                     np.where(at < offsets[1:, None], data[np.minimum(at, len(data) - 1)], 0).astype(np.uint8).tofile(right_file)
                     at = anchor[:, None] - 1 - np.arange(reach)
                     np.where(at >= offsets[:-1, None], data[np.maximum(at, 0)], 0).astype(np.uint8).tofile(left_file)
-                    for column, values in zip(columns, (doc, start, before, size), strict=True):
+                    for column, values in zip(columns, (doc, start, before, size, name), strict=True):
                         column.append(values)
-            doc, start, before, size = map(np.concatenate, columns)
+            doc, start, before, size, name = map(np.concatenate, columns)
             if not len(doc):
                 return
             left_file.flush()
             right_file.flush()
             right = np.memmap(right_file, np.uint8, "r", shape=(len(doc), length))
             left = np.memmap(left_file, np.uint8, "r", shape=(len(doc), reach))
-            order = np.lexsort((start, doc))
-            found = list(later_windows(doc[order], start[order], before[order], size[order], left[order], right[order], length))
-        doc, start = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.lexsort((start, doc))
-        doc, start = doc[order], start[order]
-        new = np.ones(len(doc), bool)
-        new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + length)
-        last = np.append(np.flatnonzero(new)[1:], len(doc)) - 1 if len(doc) else np.zeros(0, np.int64)
-        yield pa.record_batch([pa.array(doc[new]), pa.array(start[new]), pa.array(start[last] + length)], ["doc_id", "start", "end"])
-
-    return around.repartition("key").mapInArrow(read, "doc_id long, start long, end long")
+            order = np.lexsort((start, name, doc))
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(doc[order]) != 0) | (np.diff(name[order]) != 0)
+            text, ids, names = np.cumsum(new) - 1, doc[order][new], name[order][new]
+            new[1:] |= np.diff(start[order]) != 0  # a repeated row has the same anchors again
+            text, order = text[new], order[new]
+            found = list(later_windows(text, start[order], before[order], size[order], left[order], right[order], length))
+        text, start = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((start, text))
+        text, start = text[order], start[order]
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (start[1:] > start[:-1] + length)
+        last = np.append(np.flatnonzero(new)[1:], len(text)) - 1 if len(text) else np.zeros(0, np.int64)
+        yield pa.record_batch([pa.array(ids[text[new]]), pa.array(names[text[new]]), pa.array(start[new]), pa.array(start[last] + length)],
+                              ["doc_id", "hash", "start", "end"])
+
+    return around.repartition("key").mapInArrow(read, "doc_id long, hash long, start long, end long")
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,20 +215,20 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, length: int = 100
     if length <= ANCHOR:
         raise ValueError(f"length must be over {ANCHOR}")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")).where("doc_id is not null")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("hash")).where("doc_id is not null")
     folder = scratch_path(spark, "repeated")
-    texts.select("doc_id", F.xxhash64("text").alias("hash"), F.unhex(F.md5("text")).alias("digest"), F.octet_length("text").alias("size")).write.parquet(f"{folder}/texts")
+    texts.select("doc_id", "hash", F.unhex(F.md5("text")).alias("digest"), F.octet_length("text").alias("size")).write.parquet(f"{folder}/texts")
     known = spark.read.parquet(f"{folder}/texts").where(F.col("size") >= length)
     originals = known.groupBy("digest", "hash").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
     copies = (known.join(originals.where("n > 1"), ["digest", "hash"]).where("doc_id != original")
-              .select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end")))
+              .select("doc_id", "hash", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end")))
 
-    _repeated_anchors(texts.withColumn("hash", F.xxhash64("text")), length).write.parquet(f"{folder}/anchors")
-    keys = spark.read.schema("hash long, keys array<long>").parquet(f"{folder}/anchors").join(originals, "hash").select(F.col("original").alias("doc_id"), "keys")
-    around = _surroundings(texts.join(keys, "doc_id").select("doc_id", "text", "keys"), length)
+    _repeated_anchors(texts, length).write.parquet(f"{folder}/anchors")
+    keys = spark.read.schema("hash long, keys array<long>").parquet(f"{folder}/anchors").join(originals, "hash").select(F.col("original").alias("doc_id"), "hash", "keys")
+    around = _surroundings(texts.join(keys, ["doc_id", "hash"]).select("doc_id", "text", "keys", "hash"), length)
     _later_spans(around, length).unionByName(copies).write.parquet(f"{folder}/spans")
-    spans = spark.read.schema("doc_id long, start long, end long").parquet(f"{folder}/spans")
-    spans = spans.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    spans = spark.read.schema("doc_id long, hash long, start long, end long").parquet(f"{folder}/spans")
+    spans = spans.groupBy("doc_id", "hash").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,4 +247,4 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, length: int = 100
             yield pa.record_batch([batch.column(0), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(n_spans, pa.int64())],
                                   ["doc_id", "kept", "n_bytes", "n_spans"])
 
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_spans long")
+    return texts.join(spans, ["doc_id", "hash"], "left").select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_spans long")

@@ -72,6 +72,17 @@ def test_repeated_text(spark, docs, rows):
     assert got == expected
 
 
+def test_repeated_rows_keep_their_text(spark):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared, passage, own = text(400), text(300), [text(150) for _ in range(3)]
+    part = lambda *rows: spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    docs = part((1, shared), (5, passage + own[0])).union(part((1, shared), (2, shared + own[1]), (5, passage + own[2])))
+    got = sorted((r.doc_id, bytes(r.kept).decode(), r.n_spans) for r in repeated_text.remove_repeated_text(spark, docs).collect())
+    assert got[:3] == [(1, shared, 0), (1, shared, 0), (2, own[1], 1)]
+    assert got[3:] in (sorted([(5, passage + own[i], 0), (5, own[j], 1)]) for i, j in ((0, 2), (2, 0)))
+
+
 def test_similar_documents(spark, docs, rows, monkeypatch):
     monkeypatch.setattr(similar_documents, "TILE", 7)
     monkeypatch.setattr(similar_documents, "PAIRS", 5)
