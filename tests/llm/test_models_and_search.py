@@ -39,6 +39,15 @@ def test_toxicity_learns_inflected_words(spark):
     assert _held_out_accuracy(scores.select("doc_id", "score", held).collect(), truth) > 0.95
 
 
+def test_toxicity_learns_from_all_but_copies():
+    rng = np.random.default_rng(2)
+    own = [np.append(rng.choice(np.arange(50, 5000), 60, replace=False), [1, 2, 0]) for _ in range(80)]  # all share two common words
+    near = np.append(own[0][1:], 7000)
+    texts = [np.repeat(x[:, None], 3, axis=1).astype(np.int32) for x in [*own, own[3], near, near]]
+    y = np.array([k % 2 for k in range(80)] + [1, 0, 1], float)
+    assert toxicity._copies(texts, y, np.arange(len(y))).tolist() == [80, 81]
+
+
 def test_quality_learns_statistics(spark):
     docs, labels, truth = _labelled(spark, lambda words, rng: [w.upper() + "!!" for w in words])
     held = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out")
