@@ -18,8 +18,9 @@ or one that repeats another. Other columns are ignored.
 from __future__ import annotations
 
 import json
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -59,7 +60,7 @@ def _breaks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _ranks(tokenizer_json: str) -> dict[bytes, int]:
+def byte_vocabulary(tokenizer_json: str) -> dict[bytes, int]:
     """The vocabulary of a byte-level BPE definition, by the bytes of each token.
 
     Token ids must be in the order of the merges, as they are in vocabularies trained that way.
@@ -73,14 +74,37 @@ def _ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in token): n for token, n in model["vocab"].items() if all(c in byte for c in token)}
 
 
-class FastTokens:
-    """Token ids of whole texts; repeated stretches of text are tokenized once.
+def added_tokens(tokenizer_json: str) -> dict[str, int]:
+    """Strings that the definition takes as one token wherever they stand in a text, with their ids."""
+    added = json.loads(tokenizer_json).get("added_tokens") or []
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in added):
+        raise ValueError("added tokens that hold or take in white space, or stand as whole words only, are not supported")
+    return {t["content"]: t["id"] for t in added}
+
+
+#: Takes texts to the ids of them all in turn, and how many each has.
+Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+
+
+def merging_encoder(tokenizer_json: str) -> Encode:
+    """Token ids by merging pairs in the order of their ranks."""
+    added = added_tokens(tokenizer_json)
+    tokenizer = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=byte_vocabulary(tokenizer_json), special_tokens=added)
+    has_added = re.compile("|".join(map(re.escape, added)) or "(?!)").search
+
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [tokenizer.encode(x, allowed_special="all") if has_added(x) else tokenizer.encode_ordinary(x) for x in texts]
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(count.sum())), count
+
+    return encode
 
-    Strings of special tokens are ordinary text.
-    """
 
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=_ranks(tokenizer_json), special_tokens={})
+class FastTokens:
+    """Token ids of whole texts; repeated stretches of text are tokenized once."""
+
+    def __init__(self, encode: Encode, remembered: int = REMEMBERED):
+        self.encode, self.remembered = encode, remembered
         self._forget()
 
     def _forget(self) -> None:
@@ -88,10 +112,9 @@ class FastTokens:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        found = list(map(self.tokenizer.encode_ordinary, texts))
-        count = np.fromiter(map(len, found), np.int64, len(found))
+        ids, count = self.encode(texts)
         first = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(count.sum()))])
+        self.ids = np.concatenate([self.ids, ids])
         order = np.argsort(all_keys := np.concatenate([self.keys, keys]), kind="stable")
         self.keys = all_keys[order]
         self.first, self.count = np.concatenate([self.first, first])[order], np.concatenate([self.count, count])[order]
@@ -103,7 +126,7 @@ class FastTokens:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts[1:], len(data))
         keys, one, which = np.unique(piece_hashes(data, starts, ends, match_case=True), return_index=True, return_inverse=True)
-        if len(self.keys) > REMEMBERED:
+        if len(self.keys) > self.remembered:
             self._forget()
         at = np.searchsorted(self.keys, keys)
         new = np.ones(len(keys), bool)
@@ -121,7 +144,7 @@ class FastTokens:
 @lru_cache(maxsize=1)
 def _tokens(tokenizer_json: str) -> FastTokens:
     """One for all tasks of a Python worker."""
-    return FastTokens(tokenizer_json)
+    return FastTokens(merging_encoder(tokenizer_json))
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int = 2, with_ids: bool = True,

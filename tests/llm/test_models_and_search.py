@@ -61,7 +61,6 @@ def test_packing(spark):
     docs = spark.createDataFrame([*enumerate(texts), (None, None), (0, texts[0])], "doc_id long, text string")
     rows = packing.pack_documents(spark, docs, byte_bpe(), capacity=128).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i in range(1, 300):
         ids = [t for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece) for t in r.ids]
         assert ids == [*tokenizer.encode(texts[i], add_special_tokens=False).ids, 2]
