@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmold.llm import decontamination, line_dedup, packing, quality, repeated_text, sharding, toxicity, vector_search, warc
+from starmold.llm import byte_pairs, decontamination, line_dedup, packing, quality, repeated_text, sharding, toxicity, vector_search, warc
 from starmold.llm import similar_documents as similar
 from starmold.llm.learning import held_out
 from starmold.session import scratch_path
@@ -86,3 +86,9 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that each document contains."""
     return decontamination.find_benchmark_items(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number and hash of each document's token ids, and the hash of the text decoded from them."""
+    encoded = byte_pairs.encode_documents(_table(spark, tables_dir, "documents"), byte_bpe(), with_ids=False, with_text=True)
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
