@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmold.llm import byte_pairs, decontamination, line_dedup, packing, quality, repeated_text, sharding, toxicity, vector_search, warc
+from starmold.llm import byte_pairs, decontamination, line_dedup, packing, quality, repeated_text, sharding, toxicity, vector_search, warc, whitening
 from starmold.llm import similar_documents as similar
 from starmold.llm.learning import held_out
 from starmold.session import scratch_path
@@ -92,3 +92,12 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number and hash of each document's token ids, and the hash of the text decoded from them."""
     encoded = byte_pairs.encode_documents(_table(spark, tables_dir, "documents"), byte_bpe(), with_ids=False, with_text=True)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 32 whitened components of every embedding, one to a row."""
+    vectors, model = whitening.whiten(_table(spark, tables_dir, "embeddings"), most=32)
+    explained = F.array(*map(F.lit, model.explained.tolist() if model else [])).cast("array<double>")
+    return (vectors.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode(F.arrays_zip("whitened", explained.alias("explained"))).alias("place", "own"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count if model else 0).cast("long").alias("n"), "deviation",
+                    "own.whitened", "own.explained", F.lit(model.identity_error if model else 0.0).alias("identity_error")))
