@@ -5,7 +5,8 @@ the one with the smallest id keeps its payload (a response record); the others a
 records that refer to it. Spark's text writer produces the files: a WARC record ends in
 \r\n\r\n, which is the line separator here, so a task that is lost is simply run again.
 
-``read_archives`` parses such files by their content lengths. ``capture_history`` orders all
+``read_archives`` parses such files by their content lengths, one record at a time, so neither long
+pages nor large archives fill a task's memory. ``capture_history`` orders all
 captures by URL key and time: every archive's captures form a locally sorted run; the runs are
 cut at common range bounds, and each range is merged from its runs with a loser tree.
 
@@ -17,8 +18,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 from urllib.parse import parse_qsl, urlencode, urlsplit
 
 import pyarrow as pa
@@ -37,6 +39,7 @@ RECORDS_A_FILE = 5_000
 CAPTURES_A_RANGE = 200_000
 
 _END = "\r\n"
+_BREAK = b"\r\n\r\n"
 CAPTURES = ("page_id long, url string, url_key string, captured_at string, record_type string, refers_to long, "
             "payload_bytes long, payload_digest string, archive string, record int")
 
@@ -73,22 +76,26 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column, id_col: str
      .write.option("lineSep", _END * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_A_FILE).text(path))
 
 
-def records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of every record of a WARC file, gzipped (as a whole or by record) or not."""
-    while content[:2] == b"\x1f\x8b":
-        plain = []
-        while content:
-            member = zlib.decompressobj(31)
-            plain.append(member.decompress(content))
-            content = member.unused_data
-        content = b"".join(plain)
-    at = 0
-    while (end := content.find(b"\r\n\r\n", at)) >= 0:
-        fields = [line.partition(": ") for line in content[at:end].decode().split(_END)[1:]]
-        head = {name.lower(): value for name, _, value in fields}
-        size = int(head["content-length"])
-        yield head, content[end + 4:end + 4 + size]
-        at = end + 4 + size + 4
+def records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of every WARC record in a stream that is cut wherever an empty line ends."""
+    buffer, head, body, end = bytearray(), None, 0, 0
+    for piece in pieces:
+        buffer += piece + _BREAK
+        while True:
+            if head is None:
+                if (body := buffer.find(_BREAK) + len(_BREAK)) < len(_BREAK):
+                    break
+                fields = [line.partition(": ") for line in buffer[:body - len(_BREAK)].decode().split(_END) if ": " in line]
+                if not fields:  # empty lines between records
+                    del buffer[:body]
+                    continue
+                head = {name.lower(): value for name, _, value in fields}
+                end = body + int(head["content-length"])
+            if len(buffer) < end + len(_BREAK):
+                break
+            yield head, bytes(buffer[body:end])
+            del buffer[:end + len(_BREAK)]
+            head = None
 
 
 def url_key(url: str) -> str:
@@ -103,32 +110,35 @@ def url_key(url: str) -> str:
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:
-    """The captures in all archives below ``path``, each archive's sorted by URL key, time and page.
+    """The captures in all gzipped archives below ``path``.
 
-    A response's size and digest are taken from its payload, a revisit's from its headers.
+    Each archive's are sorted by URL key, time and page; with payloads they stay in the order
+    stored. A response's size and digest are taken from its payload, a revisit's from its headers.
     """
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch.column(0), batch.column(1), strict=True):
-                run = []
-                for n, (head, block) in enumerate(records(content.as_py())):
-                    http, _, payload = block.partition(b"\r\n\r\n")
-                    revisit = head["warc-type"] == "revisit"
-                    refers = re.search(r"-?\d+", head.get("warc-refers-to", ""))
-                    size = int(re.search(rb"(?i)content-length: (\d+)", http)[1]) if revisit else len(payload)
-                    digest = head["warc-payload-digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest()
-                    run.append((int(re.search(r"-?\d+", head["warc-record-id"])[0]), head["warc-target-uri"], url_key(head["warc-target-uri"]), head["warc-date"],
-                                head["warc-type"], int(refers[0]) if refers else None, size, digest, name.as_py(), n, *[payload] * with_payload))
-                run.sort(key=_order)
-                for i in range(0, len(run), 500 if with_payload else len(run)):
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*run[i:i + (500 if with_payload else len(run))], strict=True), types, strict=True)], names)
-
     schema = CAPTURES + ", payload binary" * with_payload
     names = [x.split()[0] for x in schema.split(", ")]
     types = [{"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}[x.split()[1]] for x in schema.split(", ")]
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt*").load(path).select("path", "content")
-    return files.mapInArrow(read, schema)
+
+    def captures(archive: str, pieces: Iterable[bytes]) -> Iterator[tuple]:
+        for n, (head, block) in enumerate(records(pieces)):
+            http, _, payload = block.partition(_BREAK)
+            revisit = head["warc-type"] == "revisit"
+            refers = re.search(r"-?\d+", head.get("warc-refers-to", ""))
+            size = int(re.search(rb"(?i)content-length: (\d+)", http)[1]) if revisit else len(payload)
+            digest = head["warc-payload-digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest()
+            yield (int(re.search(r"-?\d+", head["warc-record-id"])[0]), head["warc-target-uri"], url_key(head["warc-target-uri"]), head["warc-date"],
+                   head["warc-type"], int(refers[0]) if refers else None, size, digest, archive, n, *[payload] * with_payload)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream = ((name.as_py(), piece.as_py()) for batch in batches for name, piece in zip(batch.column(0), batch.column(1), strict=True))
+        for archive, rows in groupby(stream, key=itemgetter(0)):
+            run = captures(archive, map(itemgetter(1), rows))
+            for part in batched(run if with_payload else sorted(run, key=_order), 20 if with_payload else 5000):
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*part, strict=True), types, strict=True)], names)
+
+    # A gzipped file is read from its start by one task, in order.
+    files = spark.read.option("lineSep", _BREAK.decode()).option("pathGlobFilter", "*.gz").text(path)
+    return files.select("_metadata.file_path", F.col("value").cast("binary")).mapInArrow(read, schema)
 
 
 def _order(capture: tuple) -> tuple:

@@ -133,6 +133,20 @@ def test_archives_round_trip(spark, tmp_path):
     assert [r.url_key for r in rows] == sorted(r.url_key for r in rows)
 
 
+def test_archives_of_few_empty_and_long_pages(spark, tmp_path):
+    schema = "page_id long, url string, html string"
+    long_pages = [(i, f"http://a.example/{i}", f"{i}\r\n\r\n\r\n" * 700_000) for i in range(3)]  # several MB each
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that empty partitions stay, and empty files with them
+    try:
+        for k, pages in enumerate(([], [(1, "x", "y" * 200)], [(i, "x", "y" * 200) for i in range(3)], long_pages)):
+            rows = warc.archive_pages(spark, spark.createDataFrame(pages, schema).repartition(5), str(tmp_path / str(k)), F.current_timestamp()).collect()
+            assert {(r.page_id, r.payload_digest) for r in rows} == {(i, hashlib.sha256(html.encode()).hexdigest()) for i, _, html in pages}
+        payloads = {r.page_id: bytes(r.payload).decode() for r in warc.read_archives(spark, str(tmp_path / "3"), with_payload=True).collect()}
+        assert payloads == {i: html for i, _, html in long_pages}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = random.Random(1)
     for k in (0, 1, 2, 3, 7):
