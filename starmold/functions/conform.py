@@ -101,12 +101,21 @@ def text_date(col: Column) -> Column:
     )
 
 
+#: 0001-01-01 and 9999-12-31 as days since 1970-01-01.
+FIRST_DAY, LAST_DAY = -719162, 2932896
+#: Day 0 of the two date systems, 1904-01-01 and 1899-12-30, as days since 1970-01-01.
+DAY_ZERO_1904, DAY_ZERO_1900 = -24107, -25569
+
+
 def serial_to_date(serial: Column, date1904: Column) -> Column:
-    """A spreadsheet day serial to a date, in the 1900 or the 1904 date system."""
-    days = F.floor(serial).cast("int")
-    return F.when(date1904, F.date_add(F.lit("1904-01-01").cast("date"), days)).otherwise(
-        F.date_add(F.lit("1899-12-30").cast("date"), days)
-    )
+    """A spreadsheet day serial to a date, in the 1900 or the 1904 date system; NULL outside the years 1 to 9999."""
+    day = F.floor(serial).cast("double") + F.when(date1904, DAY_ZERO_1904).otherwise(DAY_ZERO_1900)
+    return F.when(serial.between(-1e7, 1e7) & day.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(day.cast("int")))
+
+
+def utc_date(moment: Column) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
 
 
 def shortest_decimal_text(col: Column) -> Column:

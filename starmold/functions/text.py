@@ -17,11 +17,14 @@ from pyspark.sql.types import StringType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def tidy_text(value: str | None) -> str | None:
+    """Unicode NFC without surrounding white space."""
+    return None if value is None else unicodedata.normalize("NFC", value).strip()
+
+
 def fold_text(value: str | None) -> str | None:
     """Unicode NFC, trimmed, then case-folded; the key under which name variants meet."""
-    if value is None:
-        return None
-    return unicodedata.normalize("NFC", value).strip().casefold()
+    return None if value is None else tidy_text(value).casefold()
 
 
 @pandas_udf(StringType())
@@ -30,6 +33,12 @@ def fold_name(values: pd.Series) -> pd.Series:
     return values.map(fold_text, na_action="ignore")
 
 
+@pandas_udf(StringType())
+def tidy_name(values: pd.Series) -> pd.Series:
+    """Vectorised :func:`tidy_text`; apply it to distinct values, not to every row."""
+    return values.map(tidy_text, na_action="ignore")
+
+
 def segment_keys(text: Column, edits: int, inside: bool = False) -> Column:
     """Keys under which texts within ``edits`` edits of each other meet.
 

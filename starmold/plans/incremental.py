@@ -174,18 +174,19 @@ def model_increment(base: ModelTables, new_rows: DataFrame) -> Increment:
         (F.col("_seq") + F.lit(_max_id(base.city, "city_id"))).cast("int").alias("city_id"),
     )
     city_all, city_rows = materialize(base.city.unionByName(city_new))
-    product_all = base.product.select("product_name", "product_id").unionByName(
-        product_new.select("product_name", "product_id"))
-    method_all = base.sales_method.unionByName(method_new.select("method_name", "sales_method_id"))
+    product_all = broadcast_if_small(*materialize(base.product.select("product_name", "product_id").unionByName(
+        product_new.select("product_name", "product_id"))))
+    method_all = broadcast_if_small(*materialize(
+        base.sales_method.unionByName(method_new.select("method_name", "sales_method_id"))))
 
     keyed = (
         fanned.join(
             broadcast_if_small(city_all.select(F.col("city_name").alias("_c_name"),
                                                F.col("state_id").alias("_c_state"), "city_id"), city_rows),
             F.col("city").eqNullSafe(F.col("_c_name")) & (F.col("state_id") == F.col("_c_state")), "left")
-        .join(F.broadcast(product_all.withColumnRenamed("product_name", "_p_name")),
+        .join(product_all.withColumnRenamed("product_name", "_p_name"),
               F.col("product").eqNullSafe(F.col("_p_name")), "left")
-        .join(F.broadcast(method_all.withColumnRenamed("method_name", "_m_name")),
+        .join(method_all.withColumnRenamed("method_name", "_m_name"),
               F.col("sales_method").eqNullSafe(F.col("_m_name")), "left")
     )
     base_tid = _max_id(base.fact, "transaction_id")

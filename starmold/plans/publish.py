@@ -125,7 +125,8 @@ def publish_set(
     tables instead. A batch that is part of them already is not added again.
     """
     before = warehouse.current(spark, layer)
-    if add_as is not None and add_as in before.batches:
+    batch = f"{order[-1]}/{add_as}"  # batches belong to the set that ends with this table
+    if add_as is not None and batch in before.batches:
         return dict.fromkeys(order, 0)
     run = uuid.uuid4().hex
     written: dict[str, DataFrame] = {}
@@ -137,9 +138,10 @@ def publish_set(
     if validate is not None:
         validate(written)
     if add_as is None:
-        warehouse.switch(spark, layer, {name: [run] for name in order}, [])
+        kept = [b for b in before.batches if b.partition("/")[0] not in order]
+        warehouse.switch(spark, layer, {name: [run] for name in order}, kept)
     else:
-        warehouse.switch(spark, layer, {name: [*before.tables.get(name, []), run] for name in order}, [*before.batches, add_as])
+        warehouse.switch(spark, layer, {name: [*before.tables.get(name, []), run] for name in order}, [*before.batches, batch])
     if audit is not None:
         for name in order:
             audit.record("publish", name, rows_read, len(written[name].columns), counts[name], "published")

@@ -160,23 +160,16 @@ def city_name_collisions_of(raw: DataFrame) -> DataFrame:
     )
 
 
-def _name_values(raw: DataFrame, attributes=NAME_ATTRIBUTES) -> DataFrame:
-    """(attribute, value, rows) for every non-NULL value of the name columns."""
-    stacked = raw.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes])
-        ).alias("_av")
-    ).select("_av.attribute", "_av.value")
-    return (
-        stacked.filter(F.col("value").isNotNull())
-        .groupBy("attribute", "value")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+def name_values(raw: DataFrame, attributes=NAME_ATTRIBUTES) -> DataFrame:
+    """(attribute, value, rows) for every non-NULL value of the name columns, each column counted on its own."""
+    counts = [raw.filter(F.col(a).isNotNull()).groupBy(F.lit(a).alias("attribute"), F.col(a).alias("value"))
+              .agg(F.count(F.lit(1)).alias("rows")) for a in attributes]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def name_variant_groups_of(raw: DataFrame) -> DataFrame:
     """Names that differ only in case, surrounding space or Unicode form."""
-    values = _name_values(raw).withColumn("folded", fold_name("value"))
+    values = name_values(raw).withColumn("folded", fold_name("value"))
     return (
         values.groupBy("attribute", "folded")
         .agg(
@@ -309,7 +302,7 @@ def arithmetic_flags(raw: DataFrame) -> DataFrame:
 
 
 def write_arithmetic_split(raw: DataFrame, flagged_path: str, clean_path: str) -> None:
-    """Write rows breaking a rule apart from clean rows, from one pass over the input."""
+    """Write rows breaking a rule apart from clean rows. The input is read once for each."""
     flags = arithmetic_flags(raw).withColumn(
         "_flagged", F.col("total_mismatch") | F.col("profit_mismatch")
     )

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmold.functions.conform import SALES_HEADERS, conform_header_col
+from starmold.functions.conform import SALES_HEADERS, conform_header_col, utc_date
 from starmold.plans.publish import (
     AuditLog,
     Warehouse,
@@ -154,7 +154,7 @@ def rejected_workbooks_of(result: LoadResult) -> DataFrame:
 
 def late_invoice_rows_of(result: LoadResult, days: int = 60) -> DataFrame:
     """Loaded rows whose invoice date lies more than ``days`` before their drop's date."""
-    late = F.datediff(F.to_date("dropped_at"), F.col("invoice_date"))
+    late = F.datediff(utc_date(F.col("dropped_at")), F.col("invoice_date"))
     return result.rows.filter(late > days).select(
         "source_file", "source_row", "invoice_date", "dropped_at", late.cast("int").alias("days_late")
     )
@@ -243,7 +243,7 @@ def _daily_drops(files: DataFrame) -> DataFrame:
     by_path = Window.partitionBy("path").orderBy("dropped_at", "file_id")
     return (
         files.select("file_id", "path", "dropped_at", "date1904")
-        .withColumn("day", F.to_date("dropped_at"))
+        .withColumn("day", utc_date(F.col("dropped_at")))
         .withColumn("next_day", F.lead("day").over(by_path))
     )
 
@@ -263,7 +263,7 @@ def daily_refresh_history_of(files: DataFrame, cells: DataFrame,
     result = load_workbooks(drops, cells, schema)
     loaded = result.files.filter(F.col("status") == "loaded").select("file_id")
     active = drops.join(loaded, "file_id", "inner").select("file_id", "day", "next_day")
-    days = files.select(F.to_date("dropped_at").alias("day")).distinct()
+    days = files.select(utc_date(F.col("dropped_at")).alias("day")).distinct()
 
     per_file = result.rows.groupBy("file_id", "state", "region").agg(
         F.count(F.lit(1)).alias("n"),
@@ -342,7 +342,7 @@ def daily_refresh_history_of(files: DataFrame, cells: DataFrame,
 
 def load_health_by_channel_of(files: DataFrame, result: LoadResult, days: int = 60) -> DataFrame:
     """Drops, rejections, late rows and landing delay per channel. ``result`` loads every drop, replaced ones too."""
-    late = F.datediff(F.to_date("dropped_at"), F.col("invoice_date")) > days
+    late = F.datediff(utc_date(F.col("dropped_at")), F.col("invoice_date")) > days
     rows = result.rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"), F.count("invoice_date").alias("dated"),
                                               F.count_if(late).alias("late"))
     delay = (F.unix_micros("dropped_at") - F.unix_micros("modified_at")) / F.lit(3.6e9)

@@ -48,11 +48,11 @@ def current_drops(files: DataFrame) -> DataFrame:
 
 def render_cell(kind: Column, text: Column, number: Column, date1904: Column) -> Column:
     """A cell's value as text: s/e text, numbers in shortest decimal form, d as ISO
-    dates, b as TRUE/FALSE; NULL for z cells."""
+    dates (as numbers where there is no such date), b as TRUE/FALSE; NULL for z cells."""
     return (
         F.when(kind.isin("s", "e"), text)
         .when(kind == "n", shortest_decimal_text(number))
-        .when(kind == "d", F.date_format(serial_to_date(number, date1904), "yyyy-MM-dd"))
+        .when(kind == "d", F.coalesce(F.date_format(serial_to_date(number, date1904), "yyyy-MM-dd"), shortest_decimal_text(number)))
         .when(kind == "b", F.when(number != 0, F.lit("TRUE")).otherwise(F.lit("FALSE")))
     )
 
@@ -107,7 +107,7 @@ def scan_workbooks(files: DataFrame, cells: DataFrame, broadcast_rows: int | Non
     headers = header_cells(sheet, F.col("date1904"))
     first_col = Window.partitionBy("file_id", "header").orderBy("col_no")
     headers = headers.withColumn("_k", F.row_number().over(first_col)).filter("_k = 1").drop("_k")
-    headers = broadcast_if_small(headers, n * 64)
+    headers = broadcast_if_small(*materialize(headers))
     data = sheet.filter((F.col("row_no") > HEADER_ROW) & (F.col("kind") != "z")).join(
         headers, ["file_id", "col_no"], "inner"
     )

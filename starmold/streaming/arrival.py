@@ -70,7 +70,9 @@ def run_arrival_ingest(drops: DataFrame, cells: DataFrame, log_dir: str, checkpo
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
