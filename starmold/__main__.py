@@ -11,12 +11,12 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from starmold.plans import analytics, approx, dashboard, incremental, quality, sales_model, workbooks
+from starmold.plans import analytics, approx, dashboard, history, incremental, processed, quality, sales_model, workbooks
 from starmold.plans.publish import Warehouse
 from starmold.sources.tables import read_table
 from starmold.sources.xlsx import land_workbooks
 
-MODULES = (sales_model, dashboard, quality, workbooks, incremental, approx, analytics)
+MODULES = (sales_model, dashboard, quality, workbooks, incremental, approx, analytics, processed, history)
 
 
 def _query(name: str):

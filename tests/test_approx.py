@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 from starmold.plans import approx
+from starmold.plans.publish import Warehouse
 from tests.oracle import assert_same_rows, duckdb_rows
 
 
@@ -68,3 +69,26 @@ def test_distinct_products_sketch_and_exact_branches(spark):
            for r in approx.approx_distinct_products_by_month_of(big.unionByName(small).unionByName(none)).collect()}
     assert abs(got[(2024, 1)] - 3000) <= round(0.05 * 3000)
     assert got[(2024, 2)] == 40 and got[(None, None)] == 1
+
+
+def test_points_of_every_period_are_close(spark, medium_dir):
+    got = approx.distribution_points_by_period(spark, medium_dir).toPandas()
+    rows = spark.read.parquet(f"{medium_dir}/invoice_rows.parquet").toPandas().dropna(subset=["invoice_date"])
+    rows["month"] = rows.invoice_date.map(lambda d: d.replace(day=1))
+    months = sorted(rows.month.unique())
+    assert len(got) == len(months) * (len(months) + 1) // 2
+    for r in got.iloc[:: 37].itertuples():
+        own = rows[(rows.month >= r.from_month) & (rows.month <= r.to_month)]
+        exact = len(own[list(approx.POINT_COLUMNS)].drop_duplicates())
+        assert r.rows == len(own) and abs(r.points - exact) <= max(2, 0.05 * exact)
+
+
+def test_stored_months_are_left_alone(spark, small_dir, scratch_dir):
+    raw = spark.read.parquet(f"{small_dir}/invoice_rows.parquet")
+    warehouse = Warehouse(scratch_dir)
+    first = approx.summarise_months(spark, warehouse, raw.filter("invoice_date < '2022-01-01'"))
+    before = warehouse.read(spark, "processed", approx.MONTHLY_POINTS).inputFiles()
+    second = approx.summarise_months(spark, warehouse, raw)
+    after = warehouse.read(spark, "processed", approx.MONTHLY_POINTS)
+    assert first > 0 and second > 0 and set(before) < set(after.inputFiles()) and approx.summarise_months(spark, warehouse, raw) == 0
+    assert after.count() == first + second == raw.selectExpr("trunc(invoice_date, 'month')").dropna().distinct().count()
