@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmold.functions.conform import utc_date
+from starmold.operators.intervals import join_in_force
 from starmold.operators.sequence import broadcast_if_small, materialize
 from starmold.plans.publish import Warehouse, publish_set
 from starmold.plans.sales_model import RAW_COLUMNS
@@ -120,17 +121,32 @@ def revenue_as_known_of(history: DataFrame, files: DataFrame) -> DataFrame:
     return filled.select("year", "month", "as_of", F.sum("rows").over(upto).alias("rows"), F.sum("change").over(upto).alias("revenue"), "change")
 
 
+def version_at_closing_of(spark: SparkSession, warehouse: Warehouse, months: int = 1) -> DataFrame:
+    """Per current row, the workbook version that was valid when the books of its month were closed.
+
+    They close ``months`` months after the invoice month ends, at 00:00 UTC. closed_file_id is NULL if
+    the workbook hadn't landed by then, and differs from file_id if it was sent again later.
+    """
+    drops = drops_of(spark, warehouse).select(F.col("path").alias("source_file"), F.col("file_id").alias("closed_file_id"), "valid_from", "valid_to")
+    closing = F.add_months(F.trunc("invoice_date", "month"), 1 + months)
+    rows = history_of(spark, warehouse).filter("valid_to IS NULL").select(
+        "source_file", "source_row", "file_id", "invoice_date", closing.alias("closing_date"),
+        F.timestamp_seconds(F.unix_date(closing).cast("bigint") * 86400).alias("closing_at"))
+    return join_in_force(rows, drops, ["source_file"], "closing_at", "valid_from", "valid_to").select(
+        "source_file", "source_row", "file_id", "invoice_date", "closing_date", "closed_file_id")
+
+
 # Queries over a tables folder ------------------------------------------------
 
-def _history(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    files, warehouse = read_table(spark, tables_dir, "workbook_files"), Warehouse(scratch_path(spark, "warehouse"))
-    add_to_history(spark, warehouse, files, read_table(spark, tables_dir, "sheet_cells"))
-    return history_of(spark, warehouse), files
+def _kept_history(spark: SparkSession, tables_dir: str) -> Warehouse:
+    warehouse = Warehouse(scratch_path(spark, "warehouse"))
+    add_to_history(spark, warehouse, read_table(spark, tables_dir, "workbook_files"), read_table(spark, tables_dir, "sheet_cells"))
+    return warehouse
 
 
 def raw_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every workbook ever dropped, with the time for which they were the current ones."""
-    return _history(spark, tables_dir)[0]
+    return history_of(spark, _kept_history(spark, tables_dir))
 
 
 def resend_revenue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +156,12 @@ def resend_revenue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What revenue of each sales month was known at every later month-end."""
-    return revenue_as_known_of(*_history(spark, tables_dir))
+    return revenue_as_known_of(raw_audit_trail(spark, tables_dir), read_table(spark, tables_dir, "workbook_files"))
+
+
+def version_at_closing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The workbook version on which each row's month was closed, to find months that changed afterwards."""
+    return version_at_closing_of(spark, _kept_history(spark, tables_dir))
 
 
 # Reference statements (DuckDB dialect): the load's, over every drop instead of the current ones -----------
@@ -185,3 +206,9 @@ filled AS (
 SELECT year, month, as_of::DATE AS as_of, n::BIGINT AS rows, revenue::BIGINT AS revenue,
        (revenue - COALESCE(LAG(revenue) OVER (PARTITION BY year, month ORDER BY as_of), 0))::BIGINT AS change
 FROM filled"""
+VERSION_AT_CLOSING_SQL = _HISTORY + """,
+rows AS (SELECT *, (date_trunc('month', invoice_date) + INTERVAL 2 MONTH)::DATE AS closing_date FROM history WHERE valid_to IS NULL)
+SELECT r.source_file, r.source_row, r.file_id, r.invoice_date, r.closing_date,
+       (SELECT s.file_id FROM spans s WHERE s.path = r.source_file AND s.valid_from AT TIME ZONE 'UTC' <= r.closing_date
+        AND (s.valid_to IS NULL OR s.valid_to AT TIME ZONE 'UTC' > r.closing_date)) AS closed_file_id
+FROM rows r"""

@@ -24,7 +24,7 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Ship this module's functions by value, so executors need not have the package installed.
@@ -214,33 +214,44 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], rows_per_batch: int = 50_
         yield pa.RecordBatch.from_pylist([{k: r.get(k) for k in names} for r in buffer], schema=RECORD_SCHEMA)
 
 
-def workbook_records(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """Decode every workbook under ``folder`` into catalogue and cell records.
+BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+
+
+def decode_files(files: DataFrame, workbook_path: Column | None = None) -> DataFrame:
+    """Catalogue and cell records of workbooks read as binary files.
 
-    file_id is a hash of the path and modification time, so a workbook dropped
-    again at the same path gets a new id.
+    ``workbook_path`` says which workbook a file is a drop of, if that isn't its own path. file_id is a
+    hash of the file's path and modification time, so a workbook dropped again gets a new id.
     """
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "content", F.abs(F.xxhash64("path", "modificationTime")).alias("file_id"),
-                F.unix_micros("modificationTime").alias("modified_micros"),
-                F.col("length").alias("size_bytes"))
-    )
-    return files.mapInArrow(_decode_batches, RECORD_DDL)
+    named = files.select(
+        (F.col("path") if workbook_path is None else workbook_path).alias("path"), "content",
+        F.abs(F.xxhash64("path", "modificationTime")).alias("file_id"),
+        F.unix_micros("modificationTime").alias("modified_micros"), F.col("length").alias("size_bytes"))
+    return named.mapInArrow(_decode_batches, RECORD_DDL)
 
 
-def land_workbooks(spark: SparkSession, folder: str, out_dir: str, glob: str = "*.xlsx") -> tuple[DataFrame, DataFrame]:
-    """Decode once into ``out_dir`` and return (drop catalogue, cells) as the loader reads them."""
-    workbook_records(spark, folder, glob).write.mode("overwrite").partitionBy("record").parquet(out_dir)
-    records = spark.read.parquet(out_dir)
-    catalogue = records.filter(F.col("record") == "file").select(
+def workbook_records(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """Decode every workbook under ``folder`` into catalogue and cell records."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder)
+    return decode_files(files)
+
+
+def store_records(records: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write decoded records to ``out_dir`` and return (drop catalogue, cells) as the loader reads them."""
+    records.write.mode("overwrite").partitionBy("record").parquet(out_dir)
+    stored = records.sparkSession.read.schema(records.schema).parquet(out_dir)
+    catalogue = stored.filter(F.col("record") == "file").select(
         "file_id", "path", F.element_at(F.split("path", "/"), -1).alias("file_name"),
         F.timestamp_micros("modified_micros").alias("dropped_at"),
         F.timestamp_micros("modified_micros").alias("modified_at"),
         "size_bytes", "date1904", "sheet_names",
     )
-    cells = records.filter(F.col("record") == "cell").select(
+    cells = stored.filter(F.col("record") == "cell").select(
         "file_id", "sheet_no", "row_no", "col_no", "kind", "text", "number", "formula"
     )
     return catalogue, cells
+
+
+def land_workbooks(spark: SparkSession, folder: str, out_dir: str, glob: str = "*.xlsx") -> tuple[DataFrame, DataFrame]:
+    """Decode all workbooks under ``folder`` once into ``out_dir`` and return (drop catalogue, cells)."""
+    return store_records(workbook_records(spark, folder, glob), out_dir)

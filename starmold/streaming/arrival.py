@@ -25,7 +25,7 @@ again, the increments from the replaced drop on are withdrawn and made anew.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmold.plans.incremental import ModelTables, arrival_key, model_increment
@@ -35,6 +35,7 @@ from starmold.plans.workbooks import SALES_SHEET, publish_model
 from starmold.session import scratch_path
 from starmold.sources.tables import read_table
 from starmold.sources.workbook_cells import SheetSchema, load_workbooks
+from starmold.sources.xlsx import BINARY_FILES, decode_files, store_records
 from starmold.streaming.raw_streams import _run, stream_folder, stream_table
 
 STATUS_COLUMNS = ["file_id", "path", "dropped_at", "status", "reasons", "bad_cells", "rows", "header_cells"]
@@ -67,6 +68,25 @@ def run_arrival_ingest(drops: DataFrame, cells: DataFrame, log_dir: str, checkpo
     return _run(writer, available_now)
 
 
+def run_workbook_ingest(spark: SparkSession, landing: str, log_dir: str, checkpoint: str, workbook_path: Column | None = None,
+                        files_per_batch: int | None = None, glob: str = "*.xlsx", available_now: bool = True):
+    """Stream .xlsx files that land below ``landing`` into the row and status logs.
+
+    Each batch decodes its files once, into ``decoded/batch=<id>``. Spark's file streams take a path
+    only once, so a workbook that is sent again must land as a new file, such as one in a folder for
+    each delivery; ``workbook_path`` then makes the workbook's own path out of the file's ``path``.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        drops, cells = store_records(decode_files(batch, workbook_path), f"{log_dir}/decoded/batch={batch_id:012d}")
+        ingest_batch(drops, cells, log_dir, batch_id)
+
+    return _run(reader.load(landing).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -10,7 +10,7 @@ from starmold.plans.publish import Warehouse
 from tests.made_up_workbooks import utc, workbooks_of
 from tests.oracle import assert_same_rows
 
-QUERIES = ["raw_audit_trail", "resend_revenue_changes", "revenue_as_known"]
+QUERIES = ["raw_audit_trail", "resend_revenue_changes", "revenue_as_known", "version_at_closing"]
 
 
 @pytest.mark.parametrize("name", QUERIES)

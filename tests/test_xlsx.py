@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmold.plans.workbooks import SALES_SHEET
 from starmold.sources.workbook_cells import load_workbooks
 from starmold.sources.xlsx import land_workbooks
+from starmold.streaming.arrival import current_raw_layer, run_workbook_ingest
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -158,3 +159,21 @@ def test_damaged_sheet_is_unreadable_and_iso_dates_are_read():
     assert records('<c r="A1" t="d"><v>1904-01-02</v></c>', True)[1]["number"] == 1.0
     damaged = records('<c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>9</v></c>')
     assert len(damaged) == 1 and damaged[0]["sheet_names"] == []
+
+
+def test_workbooks_stream_in_across_restarts(spark, tmp_path):
+    landing, log, checkpoint = tmp_path / "landing", str(tmp_path / "log"), str(tmp_path / "checkpoint")
+    own_path = F.regexp_extract("path", "landing/[^/]+/(.*)", 1)  # one folder for each delivery
+    expected = {}
+    for delivery, name, date1904 in (("1", "a.xlsx", False), ("2", "b.xlsx", False), ("3", "a.xlsx", True), ("4", "broken.xlsx", False)):
+        (landing / delivery).mkdir(parents=True)
+        if name == "broken.xlsx":
+            (landing / delivery / name).write_bytes(b"not a zip")
+        else:
+            _sales_book(str(landing / delivery / name), date1904)
+            expected[name] = dt.date(2024, 6, 4) if date1904 else dt.date(2020, 6, 3)
+        os.utime(landing / delivery / name, (1_700_000_000 + int(delivery),) * 2)
+        for _ in range(2):  # the second start finds nothing new
+            run_workbook_ingest(spark, str(landing), log, checkpoint, own_path)
+        rows = current_raw_layer(spark, log).collect()
+        assert {r.source_file: r.invoice_date for r in rows if r.source_row == 2} == expected and len(rows) == 4 * len(expected)
