@@ -36,8 +36,8 @@ from starmold.session import scratch_path
 #: Distinct stretches of text whose token ids a Python worker remembers.
 REMEMBERED = 500_000
 
-#: Chunks in which pieces of one length are numbered.
-CHUNKS = 64
+#: Pieces of one length that are numbered together, about.
+CHUNK_ROWS = 10_000
 
 
 def _breaks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -234,23 +234,29 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int
 def pack(spark: SparkSession, pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """``pieces`` with the sequence_id and offset of each.
 
-    ``pieces`` has the columns of ``token_pieces`` and is read three times, so it should be
-    a stored table.
+    ``pieces`` has the columns of ``token_pieces`` and is read several times, so it should be a stored
+    table. Full pieces need no partner and get sequences of their own, with numbers below 0. Those of
+    one other length are numbered in chunks, as many as their count asks for.
     """
-    chunked = pieces.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(CHUNKS)))
-    counts = chunked.groupBy("length", "chunk").agg(F.count("*").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("chunk")) - F.col("n")
-    per_length = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # at most one row a length
+    full = F.col("length") == capacity
+    alone = pieces.where(full).select(*pieces.columns, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    per_length = {r.length: r.n for r in pieces.where(~full).groupBy("length").agg(F.count("*").alias("n")).collect()}  # at most one row a length
+    chunks = spark.createDataFrame([(length, 1 + n // CHUNK_ROWS) for length, n in per_length.items()], "length long, chunks long")
     runs = spark.createDataFrame(plan(per_length, capacity),
                                  "run_length long, lowest long, pieces long, sequence long, each long, run_offset long")
+    chunked = (pieces.where(~full).join(F.broadcast(chunks), "length")
+               .withColumn("chunk", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), "chunks")).drop("chunks"))
+    counts = chunked.groupBy("length", "chunk").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("chunk")) - F.col("n")
     order = Window.partitionBy("length", "chunk").orderBy("doc_id", "piece", "start", "ids_crc32")
     numbered = (chunked.withColumn("row", F.row_number().over(order))
-                .join(F.broadcast(counts.withColumn("before", before).drop("n")), ["length", "chunk"])  # at most capacity x CHUNKS rows
+                .join(F.broadcast(counts.withColumn("before", before).drop("n")), ["length", "chunk"])  # a row for each length and CHUNK_ROWS pieces
                 .withColumn("number", F.col("before") + F.col("row") - 1))
     nth = F.col("number") - F.col("lowest")
-    return (numbered.join(F.broadcast(runs), (F.col("length") == F.col("run_length")) & (nth >= 0) & (nth < F.col("pieces")))
-            .select(*pieces.columns, (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
-                    (F.col("run_offset") + nth % F.col("each") * F.col("length")).alias("offset")))
+    shared = (numbered.join(F.broadcast(runs), (F.col("length") == F.col("run_length")) & (nth >= 0) & (nth < F.col("pieces")))
+              .select(*pieces.columns, (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
+                      (F.col("run_offset") + nth % F.col("each") * F.col("length")).alias("offset")))
+    return shared.unionByName(alone)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int = 2,

@@ -55,7 +55,8 @@ def test_quality_learns_statistics(spark):
     assert _held_out_accuracy(docs.select("doc_id", quality.quality_score(model, F.col("text")).alias("score"), held).collect(), truth) > 0.97
 
 
-def test_packing(spark):
+def test_packing(spark, monkeypatch):
+    monkeypatch.setattr(packing, "CHUNK_ROWS", 3)
     rng = random.Random(2)
     texts = [" ".join(rng.choice(["It's", "été", "  two", "\n\n", "x1y2", "...", "日本語", "<|endoftext|>", " "]) for _ in range(rng.choice([0, 3, 40, 90]))) for _ in range(300)]
     docs = spark.createDataFrame([*enumerate(texts), (None, None), (0, texts[0])], "doc_id long, text string")
