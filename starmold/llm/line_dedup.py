@@ -1,10 +1,12 @@
 r"""Removal of lines that many documents share.
 
 What a corpus has in lines is kept as levelled sorted runs, like a log-structured store:
-each batch of documents adds one run of (line key, documents that hold it), sorted by key,
-and ``fanout`` runs of a level are merged into one run of the next. A line is common once
-the runs count it in ``min_docs`` documents; the documents are then anti-joined with the
-common keys. New batches cost a run of their own and the merges, not a recount.
+each batch of documents is merge-joined with the runs before it. Lines that are common already
+(``min_docs`` documents hold them) drop out, those that become common with this batch go to a list
+of their own, and the rest are added as one more run of (line key, documents that hold it), sorted
+by key. ``fanout`` runs of a level are merged into one run of the next, without what is common by
+then. So the lines that nearly all documents share are counted once, and a new batch costs its own
+run and the merges, not a recount. In the end every document is rid of the common lines.
 
 A line's key is a 64-bit hash of the line without white space at both ends and with A-Z in
 lower case. Lines with fewer than ``min_chars`` characters left are never common.
@@ -26,6 +28,9 @@ from pyspark.sql import types as T
 from starmold.llm.hashing import line_bounds, piece_hashes, row_chunks, strip, text_bytes
 from starmold.session import scratch_path
 
+#: Common keys up to which they are broadcast, at about 8 bytes each.
+BROADCAST_KEYS = 2_000_000
+
 
 def _line_keys(data: np.ndarray, offsets: np.ndarray, min_chars: int) -> tuple[np.ndarray, ...]:
     starts, ends, row_at = line_bounds(data, offsets)
@@ -52,40 +57,47 @@ def document_lines(docs: DataFrame, min_chars: int = 1, id_col: str = "doc_id",
 
 
 class LineRuns:
-    """Levelled sorted runs of line counts, each a Parquet folder below ``path``."""
+    """Levelled sorted runs of line counts below ``path``, and the keys that ``min_docs`` documents hold."""
 
-    def __init__(self, spark: SparkSession, path: str, fanout: int = 4):
-        self.spark, self.path, self.fanout = spark, path.rstrip("/"), fanout
+    def __init__(self, spark: SparkSession, path: str, min_docs: int, fanout: int = 4):
+        self.spark, self.path, self.min_docs, self.fanout = spark, path.rstrip("/"), min_docs, fanout
         self.levels: list[list[str]] = [[]]
+        self.common_keys: list[str] = []
         self._written = 0
 
-    def _write(self, counts: DataFrame, level: int) -> None:
+    def _write(self, rows: DataFrame) -> str:
         run = f"{self.path}/run-{self._written:05d}"
         self._written += 1
-        counts.sortWithinPartitions("key").write.parquet(run)
-        while len(self.levels) <= level:
-            self.levels.append([])
-        self.levels[level].append(run)
+        rows.sortWithinPartitions("key").write.parquet(run)
+        return run
 
     def _counts(self, runs: list[str]) -> DataFrame:
+        """(key, docs) over ``runs``."""
+        if not runs:
+            return self.spark.createDataFrame([], "key long, docs long")
         return self.spark.read.schema("key long, docs long").parquet(*runs).groupBy("key").agg(F.sum("docs").alias("docs"))
 
     def add(self, lines: DataFrame) -> None:
-        """Add a batch of ``document_lines`` as a run, then merge the levels that are full."""
-        keys = lines.select("doc_id", F.explode("keys").alias("key"))
-        self._write(keys.groupBy("key").agg(F.count("*").alias("docs")), 0)
+        """Add a batch of ``document_lines``, then merge the levels that are full."""
+        batch = lines.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("docs"))
+        batch = batch.join(self.common(), "key", "left_anti")
+        earlier = self._counts([run for level in self.levels for run in level]).withColumnRenamed("docs", "earlier")
+        counted = f"{self.path}/batch-{self._written:05d}"
+        total = F.col("docs") + F.coalesce("earlier", F.lit(0))
+        (batch.join(earlier, "key", "left").select("key", "docs", (total >= self.min_docs).alias("common")).write.partitionBy("common").parquet(counted))
+        counted = self.spark.read.schema("key long, docs long, common boolean").parquet(counted)
+        self.common_keys.append(self._write(counted.where("common").select("key")))
+        self.levels[0].append(self._write(counted.where("not common").select("key", "docs")))
         level = 0
         while len(self.levels[level]) >= self.fanout:
             full, self.levels[level] = self.levels[level], []
-            self._write(self._counts(full), level + 1)
+            self.levels += [[]] * (level + 1 == len(self.levels))
+            self.levels[level + 1].append(self._write(self._counts(full).join(self.common(), "key", "left_anti")))
             level += 1
 
-    def common(self, min_docs: int) -> DataFrame:
-        """Keys that the batches so far hold in ``min_docs`` documents or more."""
-        runs = [run for level in self.levels for run in level]
-        if not runs:
-            return self.spark.createDataFrame([], "key long")
-        return self._counts(runs).where(F.col("docs") >= min_docs).select("key")
+    def common(self) -> DataFrame:
+        """Keys that the batches so far hold in ``min_docs`` documents or more, each once."""
+        return self.spark.read.schema("key long").parquet(*self.common_keys) if self.common_keys else self.spark.createDataFrame([], "key long")
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame, common: DataFrame, min_chars: int = 1,
@@ -95,6 +107,7 @@ def drop_lines(docs: DataFrame, lines: DataFrame, common: DataFrame, min_chars:
     ``lines`` are the documents' ``document_lines``. Lines that stay are joined by \n;
     n_lines counts those before dropping. ``carry`` names a column to pass through as ``carried``.
     """
+    common = F.broadcast(common) if common.count() <= BROADCAST_KEYS else common
     found = (lines.select("doc_id", F.explode("keys").alias("key")).join(common, "key", "left_semi")
              .groupBy("doc_id").agg(F.collect_set("key").alias("drop")))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
@@ -135,10 +148,11 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 10
     The documents' line keys are written once; they enter the runs in ``batches`` by id.
     """
     folder = scratch_path(spark, "lines")
-    document_lines(docs, min_chars, id_col, text_col).write.parquet(f"{folder}/keys")
-    lines = spark.read.parquet(f"{folder}/keys").groupBy("doc_id").agg(
-        F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys"))
-    runs = LineRuns(spark, f"{folder}/runs", fanout=batches)
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch")
+    document_lines(docs, min_chars, id_col, text_col).groupBy("doc_id").agg(
+        F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys")).select("doc_id", "keys", batch).write.partitionBy("batch").parquet(f"{folder}/keys")
+    lines = spark.read.schema("doc_id long, keys array<long>, batch int").parquet(f"{folder}/keys")
+    runs = LineRuns(spark, f"{folder}/runs", min_docs, fanout=batches)
     for k in range(batches):
-        runs.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k))
-    return drop_lines(docs, lines, runs.common(min_docs), min_chars, id_col, text_col, carry)
+        runs.add(lines.where(F.col("batch") == k))
+    return drop_lines(docs, lines, runs.common(), min_chars, id_col, text_col, carry)

@@ -13,8 +13,8 @@ sorting the suffixes of the whole corpus:
    until all windows are covered; windows are equal where the common prefix is long enough.
 3. In each class of equal windows, all but the first are removed.
 
-A shard's texts lie in a temporary file that is mapped into memory, so a shard may be larger
-than memory. Documents with equal texts are one document in all this: the one with the smallest
+A task settles equal surroundings that it meets itself before they are sent, so what a shard
+compares in memory grows with the tasks, not with the documents that share a passage. Documents with equal texts are one document in all this: the one with the smallest
 id is judged, and of the others every byte is removed, if there are ``length`` or more.
 
 Rows without an id are left out; null texts are empty. Rows that repeat id and text are one
@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ from starmold.session import scratch_path
 #: Bytes of an anchor.
 ANCHOR = 32
 
+#: Different surroundings of anchors that a task remembers.
+REMEMBERED = 100_000
 
 #: Rows of a shard whose texts are compared at a time.
 ROWS_AT_ONCE = 100_000
@@ -110,10 +113,16 @@ def _repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _surroundings(texts: DataFrame, length: int) -> DataFrame:
-    """The windows around the anchors in ``keys``: as text, with the bytes before the anchor."""
+    """The windows around the anchors in ``keys``: as text, with the bytes before the anchor.
+
+    Where a task has met the same surroundings earlier in the order of documents, all their bytes
+    occur earlier. Such a row has no text but the span's ``end``, so a passage that very many
+    documents share reaches the comparison a few times only.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
+        earliest: dict[tuple[int, bytes], tuple[int, int, int]] = {}
         for batch in batches:
             ids, keys, names = batch.column(0).to_numpy(), batch.column(2), batch.column(3).to_numpy()
             for a, data, offsets in _chunks(batch.column(1)):
@@ -126,11 +135,19 @@ def _surroundings(texts: DataFrame, length: int) -> DataFrame:
                         wanted[i:j] = np.isin(key[i:j], keys[a + k].values.to_numpy())
                 row, key, place, first, last = (x[wanted] for x in (row, key, place, first, last))
                 whole = data.tobytes()
-                around = [whole[i:j] for i, j in zip(first.tolist(), (last + length).tolist(), strict=True)]
-                yield pa.record_batch([pa.array(key), pa.array(ids[a + row]), pa.array(first - offsets[row]), pa.array(place - first), pa.array(around, pa.binary()), pa.array(names[a + row])],
-                                      ["key", "doc_id", "start", "before", "around", "hash"])
+                around: list[bytes | None] = [whole[i:j] for i, j in zip(first.tolist(), (last + length).tolist(), strict=True)]
+                before, start, end = place - first, first - offsets[row], last + length - offsets[row]
+                known = np.zeros(len(row), bool)
+                for n, at_here in enumerate(zip(ids[a + row].tolist(), names[a + row].tolist(), start.tolist(), strict=True)):
+                    same = int(before[n]), around[n]
+                    if (other := earliest.get(same)) is not None and other < at_here:
+                        around[n], known[n] = None, True
+                    elif other is not None or len(earliest) < REMEMBERED:
+                        earliest[same] = at_here
+                yield pa.record_batch([pa.array(key), pa.array(ids[a + row]), pa.array(start), pa.array(before), pa.array(around, pa.binary()), pa.array(names[a + row]),
+                                       pa.array(end, mask=~known)], ["key", "doc_id", "start", "before", "around", "hash", "end"])
 
-    return texts.mapInArrow(read, "key long, doc_id long, start long, before long, around binary, hash long")
+    return texts.mapInArrow(read, "key long, doc_id long, start long, before long, around binary, hash long, end long")
 
 
 def later_windows(doc: np.ndarray, start: np.ndarray, before: np.ndarray, size: np.ndarray, left: np.ndarray, right: np.ndarray,
@@ -170,6 +187,10 @@ def _later_spans(around: DataFrame, length: int) -> DataFrame:
         with tempfile.TemporaryFile() as left_file, tempfile.TemporaryFile() as right_file:
             columns = [[np.zeros(0, np.int64)] for _ in range(5)]
             for batch in batches:
+                known = batch.column(6).is_valid()
+                if known.true_count:
+                    yield pa.record_batch([batch.column(k).filter(known) for k in (1, 5, 2, 6)], ["doc_id", "hash", "start", "end"])
+                    batch = batch.filter(pc.invert(known))
                 if batch.num_rows:
                     doc, start, before, name = (batch.column(k).to_numpy() for k in (1, 2, 3, 5))
                     data, offsets = buffer_bytes(batch.column(4))
@@ -203,7 +224,8 @@ def _later_spans(around: DataFrame, length: int) -> DataFrame:
         yield pa.record_batch([pa.array(ids[text[new]]), pa.array(names[text[new]]), pa.array(start[new]), pa.array(start[last] + length)],
                               ["doc_id", "hash", "start", "end"])
 
-    return around.repartition("key").mapInArrow(read, "doc_id long, hash long, start long, end long")
+    spread = F.when(F.col("end").isNotNull(), F.xxhash64("doc_id", "start"))  # what needs no comparison goes anywhere
+    return around.repartition("key", spread).mapInArrow(read, "doc_id long, hash long, start long, end long")
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

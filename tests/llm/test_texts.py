@@ -51,25 +51,43 @@ def test_common_lines(spark, docs, rows):
 
 
 def test_runs_count_across_batches_and_merges(spark, tmp_path):
-    runs = line_dedup.LineRuns(spark, str(tmp_path), fanout=2)
+    rng = random.Random(4)
+    runs, held = line_dedup.LineRuns(spark, str(tmp_path), min_docs=5, fanout=2), collections.Counter()
     for k in range(5):
-        runs.add(spark.createDataFrame([(k, [1, 10 + k])], "doc_id long, keys array<long>"))
-    assert [r.key for r in runs.common(5).collect()] == [1]
+        batch = [(10 * k + n, sorted({1, rng.randint(2, 9), rng.randint(2, 30), 100 + k})) for n in range(3)]
+        held.update(key for _, keys in batch for key in keys)
+        runs.add(spark.createDataFrame(batch, "doc_id long, keys array<long>"))
+        assert sorted(r.key for r in runs.common().collect()) == sorted(key for key, n in held.items() if n >= 5)
     assert [len(level) for level in runs.levels] == [1, 0, 1]
+    assert not {1} & {r.key for r in spark.read.parquet(runs.levels[2][0]).collect()}  # common lines leave the runs
 
 
-def test_repeated_text(spark, docs, rows):
-    seen, expected = set(), {}
-    for i, text, *_ in sorted(rows, key=lambda r: r[0]):
-        whole = (text or "").encode()
+def _without_repeats(texts: dict[int, str | None]) -> dict[int, tuple[bytes, int]]:
+    """What a plain loop over all strings of 100 bytes leaves of each text, and the number of removed runs."""
+    seen, out = set(), {}
+    for i in sorted(texts):
+        whole = (texts[i] or "").encode()
         gone = bytearray(len(whole))
         for k in range(len(whole) - 99):
             if whole[k:k + 100] in seen:
                 gone[k:k + 100] = b"\1" * 100
             seen.add(whole[k:k + 100])
-        expected[i] = bytes(b for b, g in zip(whole, gone, strict=True) if not g), len(re.findall(b"\1+", bytes(gone)))
+        out[i] = bytes(b for b, g in zip(whole, gone, strict=True) if not g), len(re.findall(b"\1+", bytes(gone)))
+    return out
+
+
+def test_repeated_text(spark, docs, rows):
     got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in repeated_text.remove_repeated_text(spark, docs).collect()}
-    assert got == expected
+    assert got == _without_repeats({i: text for i, text, *_ in rows})
+
+
+def test_a_passage_in_most_documents(spark):
+    rng = random.Random(12)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared = text(1000)
+    texts = {i: text(60) + shared + text(30) for i in range(299, -1, -1)}
+    got = repeated_text.remove_repeated_text(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in got} == _without_repeats(texts)
 
 
 def test_repeated_rows_keep_their_text(spark):
