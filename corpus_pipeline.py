@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir), works on all documents that the one before kept, and
 returns a DataFrame that is stored before the next one reads it. All but the last return the
-columns of the documents. Rows without an id go in the second stage.
+columns of the documents. Stages judge rows, not ids: where ids repeat or are missing, the rows get
+keys of their own, so a clean text stays even if another with its id goes, and of equal rows one stays.
 """
 
 from __future__ import annotations
@@ -19,11 +20,22 @@ from starmold.session import scratch_path
 SMALL = 2_000_000
 
 
-def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame) -> DataFrame:
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a column row_key that tells all rows apart: the id if it does, else a number stored with the row."""
+    unclear = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if unclear.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id").cast("long"))
+    path = scratch_path(spark, "keyed")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _without(spark: SparkSession, keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key isn't in the only column of ``rejected``, without their keys."""
     path = scratch_path(spark, "rejected")
-    rejected.select("doc_id").distinct().write.parquet(path)
-    rejected = spark.read.schema("doc_id long").parquet(path)
-    return docs.join(F.broadcast(rejected) if rejected.count() <= SMALL else rejected, "doc_id", "left_anti").select(docs.columns)
+    rejected.toDF("row_key").distinct().write.parquet(path)
+    rejected = spark.read.schema("row_key long").parquet(path)
+    return keyed.join(F.broadcast(rejected) if rejected.count() <= SMALL else rejected, "row_key", "left_anti").drop("row_key")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,20 +46,24 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines found in ten or more documents; n_chars follows."""
-    whole = docs.select("doc_id", "text", F.struct(*docs.columns).dropFields("text").alias("rest"))
-    kept = line_dedup.remove_common_lines(spark, whole, min_docs=10, carry="rest")
+    whole = _keyed(spark, docs).select("row_key", "text", F.struct(*docs.columns).dropFields("text").alias("rest"))
+    kept = line_dedup.remove_common_lines(spark, whole, min_docs=10, id_col="row_key", carry="rest")
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return kept.select(*(new.get(c, F.col("carried")[c]).alias(c) for c in docs.columns))
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    return _without(spark, docs, similar.similar_documents(spark, docs).where("component_id != doc_id"))
+    """Keep the document with the smallest id (or key) of each group of similar ones."""
+    keyed = _keyed(spark, docs)
+    groups = similar.similar_documents(spark, keyed, id_col="row_key")
+    return _without(spark, keyed, groups.where("component_id != doc_id").select("doc_id"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(spark, docs, decontamination.find_benchmark_items(spark, docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")))
+    keyed = _keyed(spark, docs)
+    found = decontamination.find_benchmark_items(spark, keyed, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col="row_key")
+    return _without(spark, keyed, found.select("doc_id"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
