@@ -301,14 +301,14 @@ def arithmetic_flags(raw: DataFrame) -> DataFrame:
     return raw.withColumn("total_mismatch", total_bad).withColumn("profit_mismatch", profit_bad)
 
 
-def write_arithmetic_split(raw: DataFrame, flagged_path: str, clean_path: str) -> None:
-    """Write rows breaking a rule apart from clean rows. The input is read once for each."""
-    flags = arithmetic_flags(raw).withColumn(
-        "_flagged", F.col("total_mismatch") | F.col("profit_mismatch")
-    )
-    flags.filter("_flagged").drop("_flagged").write.mode("overwrite").parquet(flagged_path)
-    flags.filter(~F.col("_flagged")).drop("_flagged", "total_mismatch", "profit_mismatch") \
-        .write.mode("overwrite").parquet(clean_path)
+def write_arithmetic_split(raw: DataFrame, path: str) -> DataFrame:
+    """Write rows breaking a rule apart from clean rows, in one pass, and return all as stored.
+
+    Below the new folder ``path`` they lie in folders of their own, by the column has_mismatch.
+    """
+    flags = arithmetic_flags(raw).withColumn("has_mismatch", F.col("total_mismatch") | F.col("profit_mismatch"))
+    flags.write.partitionBy("has_mismatch").parquet(path)
+    return raw.sparkSession.read.schema(flags.schema).parquet(path)
 
 
 def sales_arithmetic_check_of(raw: DataFrame) -> DataFrame:
@@ -427,12 +427,8 @@ def sales_arithmetic_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     Flagged and clean rows are written apart under the session's shared
     checkpoint folder; the flagged rows are returned.
     """
-    raw = raw_sales(spark, tables_dir)
-    base = scratch_path(spark, "arithmetic-check")
-    write_arithmetic_split(raw, f"{base}/flagged", f"{base}/clean")
-    return spark.read.parquet(f"{base}/flagged").select(
-        "source_file", "source_row", "total_mismatch", "profit_mismatch"
-    )
+    split = write_arithmetic_split(raw_sales(spark, tables_dir), scratch_path(spark, "arithmetic-check"))
+    return split.filter("has_mismatch").select("source_file", "source_row", "total_mismatch", "profit_mismatch")
 
 
 def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,18 @@ def test_matches_reference_sql(spark, odd_dir, name):
     assert_same_rows(df, odd_dir, getattr(quality, name.upper() + "_SQL"))
 
 
+def test_rows_with_wrong_sums_are_stored_apart(spark, scratch_dir):
+    # Made-up rows: right, wrong sales, wrong profit, and no price to compare with.
+    rows = [(1, 5, 2, 10, 3, 0.3), (2, 5, 2, 11, 3, 0.3), (3, 5, 2, 10, 9, 0.3), (4, None, 2, 10, 3, 0.3)]
+    raw = spark.createDataFrame(rows, "source_row int, price_per_unit int, units_sold int, total_sales int, operating_profit int, operating_margin double")
+    for name, own, expected in (("some", raw, [2, 3]), ("clean", raw.filter("source_row = 1"), []), ("none", raw.filter("false"), [])):
+        split = quality.write_arithmetic_split(own, f"{scratch_dir}/{name}")
+        assert sorted(r.source_row for r in split.filter("has_mismatch").collect()) == expected
+        assert split.count() == own.count()
+    stored = spark.read.parquet(f"{scratch_dir}/some/has_mismatch=true")
+    assert {(r.source_row, r.total_mismatch, r.profit_mismatch) for r in stored.collect()} == {(2, True, False), (3, False, True)}
+
+
 def _levenshtein(a: str, b: str) -> int:
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
