@@ -23,13 +23,17 @@ from pyspark.sql.types import StructType
 
 from starmold.plans.sales_model import BUSINESS_COLUMNS, RAW_COLUMNS
 from starmold.session import scratch_path
+from starmold.sources.tables import table_path
 
 DEDUP_PARTITION = "_invoice_month"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table in a tables folder (``<name>.parquet``)."""
+    """Stream the Parquet files of one table in a tables folder: ``<name>.parquet``, a file or a folder of files."""
+    path = table_path(tables_dir, name)
+    if all(f"/{name}.parquet/" in file for file in spark.read.schema(schema).parquet(path).inputFiles()):
+        return stream_folder(spark, path, schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

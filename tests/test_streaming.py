@@ -162,3 +162,15 @@ def test_watermark_drops_rows_older_than_it(spark, tmp_path):
     assert dt.date(2024, 1, 15) not in out
     assert out[dt.date(2024, 6, 1)] == (1, 10) and out[dt.date(2024, 7, 1)] == (1, 20)
     assert len([d for d in out if d.month == 6]) == 30 and out[dt.date(2024, 12, 31)] == (1, 30)
+
+
+def _tables_in_several_files(spark, tables: str, folder: str, *names: str) -> str:
+    """Copies of the tables, each a folder of several Parquet files."""
+    for name in names:
+        spark.read.parquet(f"{tables}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_arrival_ingest_reads_tables_of_several_files(spark, small_dir, scratch_dir):
+    tables = _tables_in_several_files(spark, small_dir, scratch_dir, "workbook_files", "sheet_cells")
+    assert_same_rows(arrival.arrival_ingest(spark, tables), small_dir, workbooks.WORKBOOK_LOAD_SQL)
