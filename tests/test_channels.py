@@ -51,3 +51,8 @@ def test_alarms_are_raised_once_in_any_batches(spark, scratch_dir):
         assert len(raised) == len(_plain(drops)) and utc_rows((r.channel, r.silent_since) for r in raised) == {r[:2] for r in _plain(drops)}
         if run:
             assert any(r.resumed_at is None and r.channel == "a" for r in raised)  # while the channel was still silent
+
+
+def test_reads_a_catalogue_of_several_files(spark, large_dir, scratch_dir):
+    spark.read.parquet(f"{large_dir}/workbook_files.parquet").repartition(3).write.parquet(f"{scratch_dir}/workbook_files.parquet")
+    assert_same_rows(channels.silent_channel_alarms(spark, scratch_dir), large_dir, channels.SILENT_CHANNEL_ALARMS_SQL)
