@@ -174,3 +174,8 @@ def _tables_in_several_files(spark, tables: str, folder: str, *names: str) -> st
 def test_arrival_ingest_reads_tables_of_several_files(spark, small_dir, scratch_dir):
     tables = _tables_in_several_files(spark, small_dir, scratch_dir, "workbook_files", "sheet_cells")
     assert_same_rows(arrival.arrival_ingest(spark, tables), small_dir, workbooks.WORKBOOK_LOAD_SQL)
+
+
+def test_monthly_revenue_reads_a_table_of_several_files(spark, small_dir, scratch_dir):
+    tables = _tables_in_several_files(spark, small_dir, scratch_dir, "invoice_rows")
+    assert_same_rows(raw_streams.streaming_revenue_by_month(spark, tables), small_dir, raw_streams.STREAMING_REVENUE_BY_MONTH_SQL)
