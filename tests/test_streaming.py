@@ -179,3 +179,8 @@ def test_arrival_ingest_reads_tables_of_several_files(spark, small_dir, scratch_
 def test_monthly_revenue_reads_a_table_of_several_files(spark, small_dir, scratch_dir):
     tables = _tables_in_several_files(spark, small_dir, scratch_dir, "invoice_rows")
     assert_same_rows(raw_streams.streaming_revenue_by_month(spark, tables), small_dir, raw_streams.STREAMING_REVENUE_BY_MONTH_SQL)
+
+
+def test_dedup_reads_a_table_of_several_files(spark, small_dir, scratch_dir):
+    tables = _tables_in_several_files(spark, small_dir, scratch_dir, "invoice_rows")
+    assert_same_rows(raw_streams.streaming_row_dedup(spark, tables), small_dir, raw_streams.STREAMING_ROW_DEDUP_SQL)
