@@ -189,7 +189,7 @@ def windowed_revenue_with_watermark(spark: SparkSession, tables_dir: str) -> Dat
     files_schema = read_table(spark, tables_dir, "workbook_files").schema
     cells = read_table(spark, tables_dir, "sheet_cells")
     base = scratch_path(spark, "daily-revenue")
-    run_arrival_ingest(stream_table(spark, tables_dir, "workbook_files", files_schema, 1),
+    run_arrival_ingest(stream_table(spark, tables_dir, "workbook_files", files_schema),
                        cells, f"{base}/log", f"{base}/ingest-checkpoint")
     rows = current_raw_layer(spark, f"{base}/log", ["file_id", "dropped_at", "invoice_date", "total_sales"])
     return daily_revenue_in_drop_order(rows)

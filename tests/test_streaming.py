@@ -184,3 +184,9 @@ def test_monthly_revenue_reads_a_table_of_several_files(spark, small_dir, scratc
 def test_dedup_reads_a_table_of_several_files(spark, small_dir, scratch_dir):
     tables = _tables_in_several_files(spark, small_dir, scratch_dir, "invoice_rows")
     assert_same_rows(raw_streams.streaming_row_dedup(spark, tables), small_dir, raw_streams.STREAMING_ROW_DEDUP_SQL)
+
+
+def test_daily_revenue_reads_tables_of_several_files(spark, small_dir, scratch_dir):
+    tables = _tables_in_several_files(spark, small_dir, scratch_dir, "workbook_files", "sheet_cells")
+    found = arrival.windowed_revenue_with_watermark(spark, tables).collect()
+    assert found and sorted(found) == sorted(arrival.windowed_revenue_with_watermark(spark, small_dir).collect())
