@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -39,6 +40,17 @@ def test_toxicity_learns_inflected_words(spark):
     assert _held_out_accuracy(scores.select("doc_id", "score", held).collect(), truth) > 0.95
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TASK_ROWS", 200)  # so that several tasks train
+    docs, labels, _ = _labelled(spark, lambda words, rng: [*words, "grobian"])
+    stored, tasks = toxicity._prepare(docs, labels, "label")
+    learnt_from = sum(zlib.crc32(str(i).encode()) % 5 != 0 for i in range(900))
+    assert stored.count() == learnt_from and tasks == 1 + learnt_from // 200
+    own = toxicity.learn_toxicity(docs, labels, "label")
+    rows = toxicity.score_toxicity(docs, own).join(labels, "doc_id").where("label is not null").collect()
+    assert len(rows) == 900 and np.mean([(r.score >= 0.5) == r.label for r in rows]) > 0.95
+
+
 def test_toxicity_learns_from_all_but_copies():
     rng = np.random.default_rng(2)
     own = [np.append(rng.choice(np.arange(50, 5000), 60, replace=False), [1, 2, 0]) for _ in range(80)]  # all share two common words
