@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,3 +167,15 @@ def test_landing_keeps_columns_the_sheet_does_not_declare(spark, scratch_dir):
     landed = spark.read.parquet(wh.path("raw", workbooks.RAW_TABLE))
     assert {r.source_row: r.other_columns for r in landed.collect()} == {2: {"Store Manager": "7", "Shelf": "7"}, 3: {"Store Manager": "7"}}
     assert workbooks.read_raw(spark, wh).columns == workbooks.RAW_COLUMNS
+
+
+@pytest.mark.parametrize("most_files", [8, 0])
+def test_upsert_writes_merged_rows_once(spark, small_dir, scratch_dir, monkeypatch, most_files):
+    monkeypatch.setattr(workbooks, "MOST_FILES", most_files)  # 0: gathers all files anew
+    files, cells = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("workbook_files", "sheet_cells"))
+    warehouse, result = workbooks.Warehouse(scratch_dir), workbooks.load_current(files, cells)
+    workbooks.write_raw(spark.read.parquet(f"{small_dir}/invoice_rows.parquet"), warehouse.path("raw", workbooks.RAW_TABLE))
+    for _ in range(2):
+        workbooks.upsert_raw_table(spark, warehouse, result)
+        assert_same_rows(workbooks.read_raw(spark, warehouse), small_dir, workbooks.RAW_UPSERT_BY_PATH_SQL)
+    assert os.listdir(scratch_dir) == ["raw"]  # no second copy
