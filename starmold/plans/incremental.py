@@ -105,10 +105,16 @@ class Increment:
 
 
 def model_increment(base: ModelTables, new_rows: DataFrame) -> Increment:
-    """Members and fact rows contributed by ``new_rows`` (which carry file_id and dropped_at)."""
-    rows = new_rows.withColumn("_batch", arrival_key(F.col("dropped_at"), F.col("file_id"))).select(
+    """Members and fact rows contributed by ``new_rows`` (which carry file_id and dropped_at).
+
+    Several jobs read the new rows, so they are stored first: rows typed from cells are typed once.
+    """
+    spark = new_rows.sparkSession
+    stored = scratch_path(spark, "new-rows")
+    new_rows.withColumn("_batch", arrival_key(F.col("dropped_at"), F.col("file_id"))).select(
         *[c for c in MODEL_INPUT_COLUMNS if c != "source_file"], "_batch",
-    )
+    ).write.parquet(stored)
+    rows = spark.read.parquet(stored)
     sets = (
         MemberSet("region", ("region",)),
         MemberSet("state", ("state", "region")),

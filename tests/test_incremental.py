@@ -85,3 +85,20 @@ def test_key_drift_when_a_state_gains_a_region(spark):
     drift = {tuple(r) for r in incremental.key_drift_of(old, new).collect()}
     # Cities of S fan out over both S rows in the rebuild, shifting later city keys.
     assert drift == {("city", "C2 | S | R1", 2, 3), ("city", "C3 | T | R2", 3, 5)}
+
+
+def test_an_increment_computes_its_new_rows_once(spark, scratch_dir):
+    wh = Warehouse(scratch_dir)
+    workbooks.publish_model(spark, _rows(spark, [(1, "R1", "S", "C1"), (2, "R2", "T", "C2")]), wh)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    new = _rows(spark, [(1, "R1", "S", "C1"), (2, "R3", "U", "C3"), (3, "R1", "S", "C4")], with_drop=True)
+    incremental.append_increment(model_increment(ModelTables.read(spark, wh), new.mapInArrow(counted, new.schema)), wh)
+    fact = ModelTables.read(spark, wh).fact
+    assert sorted(tuple(r) for r in fact.select("transaction_id", "city_id").collect()) == [(1, 1), (2, 2), (3, 1), (4, 3), (5, 4)]
+    assert computed.value == 3
